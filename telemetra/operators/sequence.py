@@ -1,0 +1,64 @@
+"""Ordered neighbours within a device's history, without hot-key skew.
+
+Gaps, sessions, jumps and resampling need each row's previous and next row
+of the same device in time order. A window partitioned by device alone puts
+a device's whole history in one task, and one shared id can carry a third of
+all rows. Here rows are first split into time buckets (an hour of device time
+by default): the window runs per (device, bucket), and each bucket's edge
+rows are linked to the neighbouring non-empty buckets through a summary with
+one row per bucket. Task size is bounded by one device-bucket, and the
+summary window per device holds one row per bucket.
+
+One shuffle of the data by (device, bucket) serves the window and the join
+with the summary; the summary is small and AQE may broadcast it after
+measuring it.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_neighbours(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    values: list[str],
+    bucket: Column,
+) -> DataFrame:
+    """Add ``prev`` and ``next`` structs and a 1-based ``rank`` to every row.
+
+    ``prev``/``next`` hold the ``order`` and ``values`` columns of the
+    neighbouring rows of the same key in ``order`` (null at either end), and
+    ``rank`` is the row's position in its key's sequence. ``order`` must be a
+    total order within a key and ``bucket`` must not decrease along it. Keys
+    must be non-null.
+    """
+    cols = list(dict.fromkeys(order + values))
+    row = F.struct(*[F.col(c) for c in cols])
+    x = df.withColumn("_b", bucket).withColumn("_row", row)
+    w = Window.partitionBy(*keys, "_b").orderBy(*[F.col(c).asc() for c in order])
+    x = (
+        x.withColumn("_lprev", F.lag("_row").over(w))
+        .withColumn("_lnext", F.lead("_row").over(w))
+        .withColumn("_rn", F.row_number().over(w))
+    )
+    edges = x.filter(F.col("_lprev").isNull() | F.col("_lnext").isNull())
+    summary = edges.groupBy(*keys, "_b").agg(
+        F.min("_row").alias("_first"), F.max("_row").alias("_last"), F.max("_rn").alias("_cnt")
+    )
+    wb = Window.partitionBy(*keys).orderBy("_b")
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        *keys,
+        "_b",
+        F.lag("_last").over(wb).alias("_bprev"),
+        F.lead("_first").over(wb).alias("_bnext"),
+        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
+    )
+    out = x.join(summary, on=[*keys, "_b"], how="inner")
+    return out.select(
+        *[c for c in df.columns],
+        F.coalesce("_lprev", "_bprev").alias("prev"),
+        F.coalesce("_lnext", "_bnext").alias("next"),
+        (F.col("_offset") + F.col("_rn")).alias("rank"),
+    )
