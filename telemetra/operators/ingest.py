@@ -58,7 +58,8 @@ def parse_readings(df: DataFrame, payload: str = "payload") -> DataFrame:
     )
     # A one-row generator: filters on the result stay above it instead of
     # being pushed below and re-running the decode, split and casts.
-    return staged.select(*df.columns, F.inline(F.array(result)))
+    carried = [c for c in df.columns if c not in ("reject_reason", *READING_COLUMNS)]
+    return staged.select(*carried, F.inline(F.array(result)))
 
 
 def conform_readings(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -33,7 +33,7 @@ def _word_sql(col: str) -> str:
 def _frame_ok_sql(col: str) -> str:
     """DuckDB text of the CRC-8 check (parity form, masks from the polynomial)."""
     word = _word_sql(col)
-    crc = " | ".join(f"((bit_count({word} & {k}) & 1) << {j})" for j, k in enumerate(CRC_BIT_MASKS))
+    crc = " | ".join(f"((bit_count({word} & {k})::INTEGER & 1) << {j})" for j, k in enumerate(CRC_BIT_MASKS))
     check = f"('0x' || substr(hex({col}), 5, 2))::INTEGER"
     return f"(CASE WHEN {col} IS NULL THEN NULL WHEN octet_length({col}) <> 3 THEN false ELSE ({crc}) = {check} END)"
 

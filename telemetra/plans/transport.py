@@ -39,7 +39,7 @@ def publish_retry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PUBLISH_RETRY_AUDIT_SQL = """
 SELECT body, min(posted_at) AS first_posted_at, max(posted_at) AS last_posted_at, count(*) AS attempts,
-       arg_max(status, (posted_at, attempt)) AS last_status,
+       arg_max_null(status, (posted_at, attempt)) AS last_status,
        CASE WHEN bool_or(status = 200) THEN 'delivered'
             WHEN bool_or(status IN (401, 403)) THEN 'refused' ELSE 'failed' END AS outcome
 FROM publish_requests WHERE body IS NOT NULL GROUP BY body
