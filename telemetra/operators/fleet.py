@@ -87,10 +87,11 @@ def approx_distinct_by_day(df: DataFrame, day, source: str, lg_k: int = 14) -> D
     One HLL sketch per day is built in a single pass; the all-days figure
     unions those sketches instead of rescanning. With 2^14 buckets the
     relative standard error is under 1 %, and small counts stay in the
-    sketch's exact list mode.
+    sketch's exact list mode. The sketch skips empty strings, so ids are
+    prefixed with one character to count the empty id too.
     """
     daily = df.filter(F.col("pi_id").isNotNull()).groupBy(day.alias("day")).agg(
-        F.hll_sketch_agg("pi_id", lg_k).alias("_sk")
+        F.hll_sketch_agg(F.concat(F.lit("#"), F.col("pi_id")), lg_k).alias("_sk")
     )
     total = daily.agg(F.hll_union_agg("_sk").alias("_sk")).select(F.lit(None).cast("date").alias("day"), "_sk")
     both = daily.unionByName(total)

@@ -8,7 +8,7 @@ outage). Posts are logged at the broker's edge with their HTTP status.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.functions.timecols import instant_seconds, utc_date, utc_hour, wall_as_utc_seconds
+from telemetra.functions.timecols import utc_date, utc_hour, wall_micros
 
 
 def repost_rate_by_device(accepted: DataFrame) -> DataFrame:
@@ -46,19 +46,12 @@ def delivery_latency_quantiles(messages: DataFrame, accuracy: int = 10000) -> Da
     first = first_delivery(messages)
     lat = first.select(
         utc_date(F.col("publish_time")).alias("publish_date"),
-        (instant_seconds(F.col("received_at")) - instant_seconds(F.col("publish_time"))).alias("latency_s"),
+        ((F.unix_micros("received_at") - F.unix_micros("publish_time")) / F.lit(1e6)).alias("latency_s"),
     )
-    q = F.percentile_approx("latency_s", [0.5, 0.9, 0.99], accuracy)
-    out = lat.groupBy("publish_date").agg(
-        F.count(F.lit(1)).alias("messages"), q.alias("_q"), F.max("latency_s").alias("max_s")
-    )
-    return out.select(
-        "publish_date",
-        "messages",
-        F.col("_q")[0].alias("p50_s"),
-        F.col("_q")[1].alias("p90_s"),
-        F.col("_q")[2].alias("p99_s"),
-        "max_s",
+    q = quantiles(lat, ["publish_date"], "latency_s", [0.5, 0.9, 0.99], ["p50_s", "p90_s", "p99_s"], accuracy)
+    top = lat.groupBy("publish_date").agg(F.max("latency_s").alias("max_s"))
+    return q.join(top, "publish_date").select(
+        "publish_date", F.col("n").alias("messages"), "p50_s", "p90_s", "p99_s", "max_s"
     )
 
 
@@ -97,6 +90,43 @@ def exact_lower_median(df: DataFrame, keys: list[str], value: str, accuracy: int
     )
 
 
+def quantiles(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    probs: list[float],
+    names: list[str],
+    accuracy: int = 10000,
+    exact_below: int = 100,
+) -> DataFrame:
+    """Quantiles per key: value at rank ceil(q * n), within 1 % of n in rank.
+
+    ``percentile_approx`` errs by up to ceil(n / accuracy) ranks, which is
+    never below one rank, so groups smaller than ``exact_below`` are answered
+    exactly from their (at most ``exact_below``) values; larger groups keep
+    the mergeable approximate summary. Also returns ``n``.
+    """
+    approx = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, list(probs), accuracy).alias("_q")
+    )
+    small = approx.filter(F.col("n") < exact_below).select(*keys, "n")
+    vals = df.select(*keys, value).join(small, on=keys, how="inner")
+    exact = vals.groupBy(*keys).agg(F.first("n").alias("_n"), F.array_sort(F.collect_list(value)).alias("_v"))
+    exact = exact.select(
+        *keys,
+        *[
+            F.element_at("_v", F.greatest(F.lit(1), F.ceil(F.lit(q) * F.col("_n"))).cast("int")).alias(f"_e{i}")
+            for i, q in enumerate(probs)
+        ],
+    )
+    out = approx.join(exact, on=keys, how="left")
+    return out.select(
+        *keys,
+        "n",
+        *[F.coalesce(F.col(f"_e{i}"), F.col("_q")[i]).alias(name) for i, name in enumerate(names)],
+    )
+
+
 def device_clock_skew(accepted: DataFrame, unset_below_s: float = -31536000.0) -> DataFrame:
     """How far each device's clock is from the broker's.
 
@@ -108,7 +138,7 @@ def device_clock_skew(accepted: DataFrame, unset_below_s: float = -31536000.0) -
     )
     skew = first.select(
         F.col("_r.pi_id").alias("pi_id"),
-        (wall_as_utc_seconds(F.col("_r.datetime_fetched")) - instant_seconds(F.col("_r.publish_time"))).alias("skew_s"),
+        ((wall_micros(F.col("_r.datetime_fetched")) - F.unix_micros("_r.publish_time")) / F.lit(1e6)).alias("skew_s"),
     )
     med = exact_lower_median(skew, ["pi_id"], "skew_s")
     rest = skew.groupBy("pi_id").agg(

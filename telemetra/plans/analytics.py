@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import utc_date, wall_date
-from telemetra.operators import fleet, quality, timeseries
+from telemetra.operators import fleet, quality, timeseries, transport
 from telemetra.plans.common import accepted_messages, write_and_read
 from telemetra.sources.tables import read_table
 
@@ -83,6 +83,16 @@ def latest_reading_per_device(spark: SparkSession, tables_dir: str) -> DataFrame
     return fleet.latest_reading_per_device(_readings(spark, tables_dir))
 
 
+LATEST_READING_PER_DEVICE_SQL = """
+SELECT pi_id, datetime_fetched, temperature, humidity, readings FROM (
+  SELECT *, count(*) OVER (PARTITION BY pi_id) AS readings,
+         row_number() OVER (PARTITION BY pi_id ORDER BY datetime_fetched DESC,
+                            temperature DESC NULLS LAST, humidity DESC NULLS LAST) AS rn
+  FROM readings WHERE pi_id IS NOT NULL AND datetime_fetched IS NOT NULL)
+WHERE rn = 1
+"""
+
+
 def reporting_gaps(spark: SparkSession, tables_dir: str, gap_s: int = 300) -> DataFrame:
     """Intervals longer than ``gap_s`` seconds without a reading, per device."""
     return timeseries.reporting_gaps(_readings(spark, tables_dir), gap_s)
@@ -151,16 +161,10 @@ def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     """Approximate temperature and humidity percentiles per device."""
     clean = _clean(spark, tables_dir)
     probs = [0.05, 0.5, 0.95]
-    q = clean.groupBy("pi_id").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.percentile_approx("temperature", probs, 10000).alias("_t"),
-        F.percentile_approx("humidity", probs, 10000).alias("_h"),
-    )
-    return q.select(
-        "pi_id",
-        "readings",
-        *[F.col("_t")[i].alias(n) for i, n in enumerate(["p05_f", "p50_f", "p95_f"])],
-        *[F.col("_h")[i].alias(n) for i, n in enumerate(["p05_rh", "p50_rh", "p95_rh"])],
+    t = transport.quantiles(clean, ["pi_id"], "temperature", probs, ["p05_f", "p50_f", "p95_f"])
+    h = transport.quantiles(clean, ["pi_id"], "humidity", probs, ["p05_rh", "p50_rh", "p95_rh"]).drop("n")
+    return t.join(h, "pi_id").select(
+        "pi_id", F.col("n").alias("readings"), "p05_f", "p50_f", "p95_f", "p05_rh", "p50_rh", "p95_rh"
     )
 
 
