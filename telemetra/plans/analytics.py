@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import utc_date, wall_date
-from telemetra.operators import fleet, quality, timeseries, transport
+from telemetra.operators import fleet, models, quality, timeseries, transport
 from telemetra.plans.common import accepted_messages, write_and_read
 from telemetra.sources.tables import read_table
 
@@ -194,3 +194,13 @@ def top_devices_by_mean_temperature(
 def resample_minute_grid(spark: SparkSession, tables_dir: str, max_fill_min: int = 10) -> DataFrame:
     """Each device's clean readings on a regular one-minute grid."""
     return timeseries.resample_minute_grid(_clean(spark, tables_dir), max_fill_min)
+
+
+def forecast_device_temperature(spark: SparkSession, tables_dir: str, history_days: int = 14) -> DataFrame:
+    """Each device's hourly mean temperature forecast for the day after its last reading."""
+    return models.forecast_next_day(_clean(spark, tables_dir), history_days)
+
+
+def detect_sensor_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device-days flagged as faulty from readings and raw frames, with kind and score."""
+    return models.detect_faults(_readings(spark, tables_dir), read_table(spark, tables_dir, "sensor_frames"))
