@@ -41,14 +41,23 @@ def _crc_bit_masks(poly: int = POLYNOMIAL) -> list[int]:
 CRC_BIT_MASKS = _crc_bit_masks()
 
 
+def _byte(frame: Column, pos: int) -> Column:
+    """The unsigned value of byte ``pos`` (1-based) of a binary column.
+
+    Decoding as ISO-8859-1 maps each byte to the character with the same code,
+    which ``ascii`` returns; no hex text is built or parsed.
+    """
+    return F.ascii(F.substring(F.decode(frame, "ISO-8859-1"), pos, 1))
+
+
 def frame_word(frame: Column) -> Column:
     """The first two bytes of a frame as a big-endian integer (0-65535)."""
-    return F.conv(F.substring(F.hex(frame), 1, 4), 16, 10).cast("int")
+    return F.shiftleft(_byte(frame, 1), 8).bitwiseOR(_byte(frame, 2))
 
 
 def frame_check_byte(frame: Column) -> Column:
     """The third byte of a frame, the transmitted CRC."""
-    return F.conv(F.substring(F.hex(frame), 5, 2), 16, 10).cast("int")
+    return _byte(frame, 3)
 
 
 def crc8_of_word(word: Column) -> Column:

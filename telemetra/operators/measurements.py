@@ -15,19 +15,29 @@ def validate_frames(df: DataFrame, frame_cols=("temp_frame", "rh_frame"), suffix
     """Add ``<name>_ok`` per frame column: true when intact, false when corrupt
     or not three bytes long, null for a null frame.
 
-    Default names are ``temp_ok`` and ``rh_ok``.
+    Default names are ``temp_ok`` and ``rh_ok``. The word and check byte get
+    their own projection, so each is extracted once per frame rather than once
+    per CRC bit.
     """
     names = suffix_map or {"temp_frame": "temp_ok", "rh_frame": "rh_ok"}
     for c in frame_cols:
-        df = df.withColumn(names.get(c, f"{c}_ok"), crc.frame_ok(F.col(c)))
+        f = F.col(c)
+        staged = df.withColumn("_w", crc.frame_word(f)).withColumn("_k", crc.frame_check_byte(f))
+        ok = F.when(f.isNull(), F.lit(None).cast("boolean")).otherwise(
+            (F.octet_length(f) == 3) & F.coalesce(crc.crc8_of_word(F.col("_w")) == F.col("_k"), F.lit(False))
+        )
+        df = staged.withColumn(names.get(c, f"{c}_ok"), ok).drop("_w", "_k")
     return df
 
 
-def _word_if(frame, check_crc: bool):
-    w = crc.frame_word(frame)
-    if check_crc:
-        return F.when(crc.frame_ok(frame), w)
-    return F.when(F.octet_length(frame) == 3, w)
+def _word_if(df: DataFrame, frame: str, check_crc: bool, ok_col: str):
+    f = F.col(frame)
+    w = crc.frame_word(f)
+    if not check_crc:
+        return df, F.when(F.octet_length(f) == 3, w)
+    if ok_col not in df.columns:
+        df = validate_frames(df, (frame,), {frame: ok_col})
+    return df, F.when(F.col(ok_col), w)
 
 
 def calibrate_temperature(
@@ -36,19 +46,25 @@ def calibrate_temperature(
     """Add ``temp_c``: degrees Celsius from the temperature frame.
 
     Null when the frame fails its CRC (unless ``check_crc`` is off, which still
-    needs exactly three bytes) or the resolution is null or outside 0-3.
+    needs exactly three bytes) or the resolution is null or outside 0-3. A
+    ``temp_ok`` column from ``validate_frames`` is reused when present.
     """
-    word = _word_if(F.col(frame), check_crc)
+    had = set(df.columns)
+    df, word = _word_if(df, frame, check_crc, "temp_ok")
     res = F.col(resolution) if isinstance(resolution, str) else F.lit(resolution)
-    return df.withColumn("temp_c", ps.celsius_from_word(word, res))
+    out = df.withColumn("temp_c", ps.celsius_from_word(word, res))
+    return out.drop(*[c for c in ("temp_ok",) if c not in had and c in out.columns])
 
 
 def calibrate_humidity(df: DataFrame, resolution: str = "resolution", frame: str = "rh_frame") -> DataFrame:
     """Add ``rh``: relative humidity in percent from the humidity frame,
-    clamped to 0-100; null for a corrupt frame or a bad resolution."""
-    word = _word_if(F.col(frame), True)
+    clamped to 0-100; null for a corrupt frame or a bad resolution. An
+    ``rh_ok`` column from ``validate_frames`` is reused when present."""
+    had = set(df.columns)
+    df, word = _word_if(df, frame, True, "rh_ok")
     res = F.col(resolution) if isinstance(resolution, str) else F.lit(resolution)
-    return df.withColumn("rh", ps.humidity_from_word(word, res))
+    out = df.withColumn("rh", ps.humidity_from_word(word, res))
+    return out.drop(*[c for c in ("rh_ok",) if c not in had and c in out.columns])
 
 
 def convert_temperature(df: DataFrame, to: str = "C", source: str = "temperature", target: str | None = None) -> DataFrame:

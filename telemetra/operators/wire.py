@@ -13,6 +13,7 @@ from telemetra.functions import payload as wire
 from telemetra.functions import psychrometry as ps
 from telemetra.functions.base64 import with_unbase64
 from telemetra.operators import measurements as m
+from telemetra.operators.settle import settle
 
 # Positions in the board clock tuple: year, month, day, (weekday), hour, minute, second.
 CLOCK_FIELDS = (0, 1, 2, 4, 5, 6)
@@ -110,7 +111,7 @@ def frames_to_messages(df: DataFrame, keep: tuple[str, ...] = ("sample_id",)) ->
     """Producer logic over raw samples: one reading and wire payload per sample
     whose time, temperature and humidity are all known and whose id has no
     comma; other samples give nothing."""
-    cal = calibrate_frames(df)
+    cal = settle(calibrate_frames(df))
     ok = (
         F.col("sampled_at").isNotNull()
         & F.col("temp_c").isNotNull()
