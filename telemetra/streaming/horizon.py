@@ -61,7 +61,7 @@ def drop_repeats(rows: DataFrame, keys: list[str], time_col: str, within_s: floa
     return keep_first_within(rows, keys, time_col, within_s)[0]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -85,7 +85,9 @@ def drop_repeats_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _read_or_none(spark, f"{state_root}/batch={batch_id - 1}")
+        # The batch feeds several writes; keep it rather than re-reading the source.
+        batch = batch.persist()
+        prev = read_or_none(spark, f"{state_root}/batch={batch_id - 1}")
         if prev is not None:
             prev = prev.select(*keys, _LAST)
         kept, last = keep_first_within(batch, keys, time_col, within_s, prev)
@@ -97,6 +99,7 @@ def drop_repeats_stream(
         if newest is not None:
             last = last.filter(F.col(_LAST) >= F.lit(newest - within_us))
         last.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
+        batch.unpersist()
 
     return (
         source.writeStream.option("checkpointLocation", checkpoint)

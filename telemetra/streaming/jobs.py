@@ -16,7 +16,7 @@ from telemetra.operators import ingest
 from telemetra.schema import READING_COLUMNS, READINGS, REJECTS
 from telemetra.sources.connectors import append_readings, ensure_table
 from telemetra.streaming.horizon import drop_repeats_stream
-from telemetra.streaming.state import silences
+from telemetra.streaming.state import silences_stream
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -152,10 +152,11 @@ def device_last_seen(source: DataFrame) -> DataFrame:
     )
 
 
-def silent_devices(source: DataFrame, silence_s: float = 600.0) -> DataFrame:
-    """Intervals longer than ``silence_s`` without an accepted message, per device."""
+def silent_devices(source: DataFrame, out_path: str, checkpoint: str, silence_s: float = 600.0, trigger: dict | None = None) -> StreamingQuery:
+    """Start the alert query for intervals longer than ``silence_s`` without an
+    accepted message from a device; alerts land under ``out_path``."""
     acc = ingest.conform_readings(ingest.parse_readings(source), keep=("received_at",))
-    return silences(acc, silence_s)
+    return silences_stream(acc, silence_s, out_path, checkpoint, trigger=trigger)
 
 
 __all__ = ["instant_seconds"]

@@ -1,78 +1,61 @@
-"""Per-device stream state for silence alerts.
-
-The state per device is one timestamp (its last arrival) with an event-time
-timeout, so Spark drops a device's state once the watermark passes its
-time-to-live. Within a micro-batch a device's rows are taken in time order;
-across batches the order is the arrival order of the source. Groups are
-devices, so the number of Python calls per batch is bounded by the fleet
-size, not by the data volume.
+"""Per-device silence alerts over a stream, computed in the JVM per micro-batch.
+
+Each micro-batch is handled as a batch job (``foreachBatch``): the batch's
+distinct arrival times per device, preceded by the device's last arrival from
+the previous batch's state, are paired with their predecessors by the
+skew-safe neighbour helper, and pairs further apart than the threshold are
+written. The state (last arrival per device) is written next to the output
+under the batch id, so a replayed batch rewrites exactly its own files;
+devices silent for longer than ``ttl_s`` are dropped from it (the timeout).
+Across micro-batches a device's arrivals are taken in arrival order: times
+older than the device's last arrival are ignored.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
-
-_US = "_t_us"
-
+from pyspark.sql.streaming import StreamingQuery
 
-# The per-group step functions below are nested and reference only pandas and
-# literals, so they are shipped to executors by value and need no import of
-# this package there.
+from telemetra.operators.timeseries import consecutive_silences
+from telemetra.streaming.horizon import read_or_none
 
+DEFAULT_TTL_S = 400 * 86400
 
-SILENCE_SCHEMA = StructType(
-    [
-        StructField("pi_id", StringType()),
-        StructField("silent_from", TimestampType()),
-        StructField("silent_until", TimestampType()),
-        StructField("silence_s", DoubleType()),
-    ]
-)
 
-
-def silences(accepted: DataFrame, silence_s: float, time_col: str = "received_at", ttl_s: float = 400 * 86400) -> DataFrame:
-    """Per device, consecutive distinct arrival times more than ``silence_s`` apart.
-
-    State per device is its last arrival time, dropped after ``ttl_s`` of
-    event time without news; a silence still open at the end is not reported.
-    """
-    limit_us = int(silence_s * 1_000_000)
-    time_us = _US
-    staged = accepted.select("pi_id", F.col(time_col).alias("_t"), F.unix_micros(F.col(time_col)).alias(_US))
-    staged = staged.filter(F.col("pi_id").isNotNull())
-    if accepted.isStreaming:
-        staged = staged.withWatermark("_t", f"{int(silence_s)} seconds")
+def silences_stream(
+    accepted: DataFrame,
+    silence_s: float,
+    out_path: str,
+    checkpoint: str,
+    time_col: str = "received_at",
+    ttl_s: float = DEFAULT_TTL_S,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start the silence-alert query; alerts land in ``out_path/batch=<id>``."""
+    state_root = f"{checkpoint}/last_seen"
     ttl_us = int(ttl_s * 1_000_000)
 
-    def step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if pdf.empty:
-            return
-        times = sorted(set(pdf[time_us].tolist()))
-        last = state.get[0] if state.exists else None
-        if last is not None:
-            times = [last] + [t for t in times if t > last]
-        out = []
-        for a, b in zip(times, times[1:]):
-            if b - a > limit_us:
-                out.append((key[0], a, b, (b - a) / 1_000_000))
-        newest = times[-1]
-        state.update((int(newest),))
-        due_ms = (int(newest) + ttl_us) // 1000 + 1
-        state.setTimeoutTimestamp(max(due_ms, state.getCurrentWatermarkMs() + 1))
-        if out:
-            res = pd.DataFrame(out, columns=["pi_id", "a", "b", "silence_s"])
-            res["silent_from"] = pd.to_datetime(res["a"], unit="us", utc=True)
-            res["silent_until"] = pd.to_datetime(res["b"], unit="us", utc=True)
-            yield res[["pi_id", "silent_from", "silent_until", "silence_s"]]
-
-    return staged.groupBy("pi_id").applyInPandasWithState(
-        step, SILENCE_SCHEMA, "last_us long", "append", GroupStateTimeout.EventTimeTimeout
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        times = batch.select("pi_id", F.col(time_col).alias("t")).filter(F.col("pi_id").isNotNull()).distinct()
+        times = times.persist()
+        prev = read_or_none(spark, f"{state_root}/batch={batch_id - 1}")
+        if prev is not None:
+            fresh = times.join(prev, "pi_id", "left").filter(F.col("last").isNull() | (F.col("t") > F.col("last")))
+            combined = fresh.select("pi_id", "t").unionByName(prev.select("pi_id", F.col("last").alias("t")))
+        else:
+            combined = times
+        alerts = consecutive_silences(combined, "t", silence_s)
+        alerts.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        state = combined.groupBy("pi_id").agg(F.max("t").alias("last"))
+        newest = state.agg(F.max("last")).first()[0]
+        if newest is not None:
+            state = state.filter(F.unix_micros("last") >= F.lit(int(newest.timestamp() * 1_000_000) - ttl_us))
+        state.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
+        times.unpersist()
+
+    return (
+        accepted.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(process)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )

@@ -101,12 +101,7 @@ def test_monitors_equal_their_batch_forms(spark, scratch, small_dir):
     for cond in (us <= lo, (us > lo) & (us <= hi), us > hi):
         msgs.filter(cond).coalesce(1).write.mode("append").parquet(src)
     stream = read_messages(spark, src, options={"maxFilesPerTrigger": 1})
-    silent = jobs.silent_devices(stream, 600.0)
-    q = (
-        silent.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck1")
-        .trigger(availableNow=True).start(f"{scratch}/silent")
-    )
-    jobs.await_all([q])
+    jobs.await_all([jobs.silent_devices(stream, f"{scratch}/silent", f"{scratch}/ck1", 600.0)])
     acc = ingest.conform_readings(ingest.parse_readings(spark.read.parquet(src)), keep=("received_at",))
     want = timeseries.consecutive_silences(acc, "received_at", 600.0)
     got = spark.read.parquet(f"{scratch}/silent")
