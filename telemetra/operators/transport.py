@@ -93,38 +93,44 @@ def exact_lower_median(df: DataFrame, keys: list[str], value: str, accuracy: int
 def quantiles(
     df: DataFrame,
     keys: list[str],
-    value: str,
+    value,
     probs: list[float],
-    names: list[str],
+    names,
     accuracy: int = 10000,
     exact_below: int = 100,
 ) -> DataFrame:
     """Quantiles per key: value at rank ceil(q * n), within 1 % of n in rank.
 
+    ``value`` is a column name or a list of them (``names`` then holds one
+    list of output names per column); all are computed in one aggregation.
     ``percentile_approx`` errs by up to ceil(n / accuracy) ranks, which is
     never below one rank, so groups smaller than ``exact_below`` are answered
-    exactly from their (at most ``exact_below``) values; larger groups keep
-    the mergeable approximate summary. Also returns ``n``.
+    exactly from their (at most ``exact_below``) rows; larger groups keep the
+    mergeable approximate summary. Also returns ``n``.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    out_names = [names] if isinstance(value, str) else list(names)
     approx = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, list(probs), accuracy).alias("_q")
+        F.count(F.lit(1)).alias("n"),
+        *[F.percentile_approx(v, list(probs), accuracy).alias(f"_q{j}") for j, v in enumerate(values)],
     )
     small = approx.filter(F.col("n") < exact_below).select(*keys, "n")
-    vals = df.select(*keys, value).join(small, on=keys, how="inner")
-    exact = vals.groupBy(*keys).agg(F.first("n").alias("_n"), F.array_sort(F.collect_list(value)).alias("_v"))
-    exact = exact.select(
-        *keys,
-        *[
-            F.element_at("_v", F.greatest(F.lit(1), F.ceil(F.lit(q) * F.col("_n"))).cast("int")).alias(f"_e{i}")
-            for i, q in enumerate(probs)
-        ],
-    )
+    rows = df.select(*keys, *values).join(small, on=keys, how="inner")
+    exact = rows.groupBy(*keys).agg(
+        F.first("n").alias("_n"), *[F.array_sort(F.collect_list(v)).alias(f"_v{j}") for j, v in enumerate(values)]
+    )
+    picks = []
+    for j in range(len(values)):
+        for i, q in enumerate(probs):
+            pos = F.greatest(F.lit(1), F.ceil(F.lit(q) * F.col("_n"))).cast("int")
+            picks.append(F.element_at(f"_v{j}", pos).alias(f"_e{j}_{i}"))
+    exact = exact.select(*keys, *picks)
     out = approx.join(exact, on=keys, how="left")
-    return out.select(
-        *keys,
-        "n",
-        *[F.coalesce(F.col(f"_e{i}"), F.col("_q")[i]).alias(name) for i, name in enumerate(names)],
-    )
+    cols = []
+    for j in range(len(values)):
+        for i, name in enumerate(out_names[j]):
+            cols.append(F.coalesce(F.col(f"_e{j}_{i}"), F.col(f"_q{j}")[i]).alias(name))
+    return out.select(*keys, "n", *cols)
 
 
 def device_clock_skew(accepted: DataFrame, unset_below_s: float = -31536000.0) -> DataFrame:

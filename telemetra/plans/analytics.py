@@ -161,11 +161,10 @@ def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     """Approximate temperature and humidity percentiles per device."""
     clean = _clean(spark, tables_dir)
     probs = [0.05, 0.5, 0.95]
-    t = transport.quantiles(clean, ["pi_id"], "temperature", probs, ["p05_f", "p50_f", "p95_f"])
-    h = transport.quantiles(clean, ["pi_id"], "humidity", probs, ["p05_rh", "p50_rh", "p95_rh"]).drop("n")
-    return t.join(h, "pi_id").select(
-        "pi_id", F.col("n").alias("readings"), "p05_f", "p50_f", "p95_f", "p05_rh", "p50_rh", "p95_rh"
+    q = transport.quantiles(
+        clean, ["pi_id"], ["temperature", "humidity"], probs, [["p05_f", "p50_f", "p95_f"], ["p05_rh", "p50_rh", "p95_rh"]]
     )
+    return q.select("pi_id", F.col("n").alias("readings"), "p05_f", "p50_f", "p95_f", "p05_rh", "p50_rh", "p95_rh")
 
 
 def temperature_jumps(spark: SparkSession, tables_dir: str, max_jump_f: float = 18.0, within_s: int = 600) -> DataFrame:
