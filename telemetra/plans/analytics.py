@@ -190,6 +190,14 @@ def top_devices_by_mean_temperature(
     return fleet.top_devices_by_mean_temperature(_clean(spark, tables_dir), k, start, end)
 
 
+TOP_DEVICES_BY_MEAN_TEMPERATURE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY mean_f DESC, readings DESC, pi_id) AS INTEGER) AS rank,
+       pi_id, readings, mean_f
+FROM (SELECT pi_id, count(*) AS readings, avg(temperature) AS mean_f FROM ({CLEAN_READINGS_SQL}) GROUP BY pi_id)
+ORDER BY rank LIMIT 10
+"""
+
+
 def resample_minute_grid(spark: SparkSession, tables_dir: str, max_fill_min: int = 10) -> DataFrame:
     """Each device's clean readings on a regular one-minute grid."""
     return timeseries.resample_minute_grid(_clean(spark, tables_dir), max_fill_min)

@@ -52,6 +52,18 @@ def publish_outcomes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transport.publish_outcomes_by_day(audit)
 
 
+PUBLISH_OUTCOMES_BY_DAY_SQL = f"""
+SELECT DATE '1970-01-01' + CAST(floor(epoch_us(first_posted_at) / 86400000000) AS INTEGER) AS post_date,
+       count(*) AS posts,
+       count(*) FILTER (WHERE outcome = 'delivered') AS delivered,
+       count(*) FILTER (WHERE outcome = 'refused') AS refused,
+       count(*) FILTER (WHERE outcome = 'failed') AS failed,
+       count(*) FILTER (WHERE attempts > 1) AS retried,
+       (count(*) FILTER (WHERE outcome = 'refused') + count(*) FILTER (WHERE outcome = 'failed')) / count(*) AS lost_share
+FROM ({PUBLISH_RETRY_AUDIT_SQL}) GROUP BY 1
+"""
+
+
 def request_status_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly publish requests by returned status."""
     return transport.request_status_hourly(read_table(spark, tables_dir, "publish_requests"))
