@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import utc_date, utc_hour, wall_micros
+from telemetra.sources import workspace
 
 
 def repost_rate_by_device(accepted: DataFrame) -> DataFrame:
@@ -55,39 +56,83 @@ def delivery_latency_quantiles(messages: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-def exact_lower_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 10000) -> DataFrame:
-    """Exact lower median (the value at position ceil(n/2)) per key, with ``n``.
+def exact_rank_value(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    rank,
+    accuracy: int = 10000,
+    grid: int = 1000,
+    max_candidates: int = 50000,
+) -> DataFrame:
+    """The value at a 1-based ``rank`` (a column expression of ``n``) per key, exactly.
 
-    An exact median usually gathers a group's values in one task. Instead, an
-    approximate pass (rank error at most n/accuracy) brackets the median
-    between two values; a second pass counts the values below the bracket and
-    keeps only those inside it, about 4n/accuracy of them, and the median is
-    picked from those. Groups smaller than accuracy/2 keep all their values.
+    Sorting or collecting a whole group would put a hot key's values in one
+    task. Instead each pass takes an approximate quantile grid (``grid`` + 1
+    points, rank error at most n/accuracy) of each key's remaining candidate
+    values and keeps only the grid cell that must contain the target rank,
+    counting the values that fall below it. Each pass shrinks the candidates
+    by about 2/grid + 4/accuracy; once no key has more than
+    ``max_candidates`` left, the exact value is picked from the sorted
+    candidates. Returns ``keys``, ``n`` and ``value_at_rank``.
     """
     eps = 1.0 / accuracy
-    small = accuracy // 2
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [0.5 - 2 * eps, 0.5 + 2 * eps], accuracy).alias("_b"),
-    )
-    stats = stats.select(
+    probs = [i / grid for i in range(grid + 1)]
+    workspace.ensure_checkpoint_dir(df.sparkSession)
+    v = F.col(value)
+    base = df.select(*keys, value).filter(v.isNotNull())
+    state = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select(
         *keys,
-        "_n",
-        F.when(F.col("_n") < small, F.lit(float("-inf"))).otherwise(F.col("_b")[0]).alias("_lo"),
-        F.when(F.col("_n") < small, F.lit(float("inf"))).otherwise(F.col("_b")[1]).alias("_hi"),
+        "n",
+        rank.cast("long").alias("_k"),
+        F.lit(float("-inf")).alias("_lo"),
+        F.lit(float("inf")).alias("_hi"),
+        F.lit(0).cast("long").alias("_below"),
     )
-    v = F.col(value)
-    joined = df.select(*keys, value).join(stats, on=keys, how="inner")
-    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
+    while True:
+        joined = base.join(state, on=keys, how="inner")
+        inside = joined.filter((v >= F.col("_lo")) & (v <= F.col("_hi")))
+        sizes = inside.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+        biggest = sizes.agg(F.max("_c")).first()[0] or 0
+        if biggest <= max_candidates:
+            break
+        q = inside.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_c"), F.percentile_approx(value, probs, accuracy).alias("_g")
+        )
+        # Target position among the candidates, as a fraction, and the grid
+        # points bracketing it with the summary's rank error on both sides.
+        frac = (F.col("_k") - F.col("_below")) / F.col("_c")
+        lo_i = F.greatest(F.lit(0), F.floor((frac - F.lit(2 * eps)) * grid)).cast("int") + 1
+        hi_i = F.least(F.lit(grid), F.ceil((frac + F.lit(2 * eps)) * grid)).cast("int") + 1
+        nxt = state.join(q, on=keys, how="left").select(
+            *keys,
+            "n",
+            "_k",
+            F.when(F.col("_c") > max_candidates, F.element_at("_g", lo_i)).otherwise(F.col("_lo")).alias("_lo"),
+            F.when(F.col("_c") > max_candidates, F.element_at("_g", hi_i)).otherwise(F.col("_hi")).alias("_hi"),
+            "_below",
+        )
+        below = joined.join(nxt.select(*keys, F.col("_lo").alias("_nlo")), on=keys).groupBy(*keys).agg(
+            F.sum(F.when(v < F.col("_nlo"), 1).otherwise(0)).cast("long").alias("_nb")
+        )
+        state = nxt.drop("_below").join(below, on=keys, how="left").select(
+            *keys, "n", "_k", "_lo", "_hi", F.coalesce(F.col("_nb"), F.lit(0)).cast("long").alias("_below")
+        )
+        state = state.checkpoint()
     per = joined.groupBy(*keys).agg(
-        F.first("_n").alias("n"),
-        F.sum(F.when(v < F.col("_lo"), 1).otherwise(0)).alias("_below"),
-        F.collect_list(F.when(inside, v)).alias("_cand"),
-    )
-    k = F.ceil(F.col("n") / F.lit(2))
-    return per.select(
-        *keys, "n", F.element_at(F.array_sort("_cand"), (k - F.col("_below")).cast("int")).alias("median")
+        F.first("n").alias("n"),
+        F.first("_k").alias("_k"),
+        F.first("_below").alias("_below"),
+        F.array_sort(F.collect_list(F.when((v >= F.col("_lo")) & (v <= F.col("_hi")), v))).alias("_cand"),
     )
+    pos = (F.col("_k") - F.col("_below")).cast("int")
+    return per.select(*keys, "n", F.element_at("_cand", pos).alias("value_at_rank"))
+
+
+def exact_lower_median(df: DataFrame, keys: list[str], value: str, **kwargs) -> DataFrame:
+    """Exact lower median (the value at position ceil(n/2)) per key, with ``n``."""
+    out = exact_rank_value(df, keys, value, F.ceil(F.col("n") / F.lit(2)), **kwargs)
+    return out.withColumnRenamed("value_at_rank", "median")
 
 
 def quantiles(

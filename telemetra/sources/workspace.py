@@ -40,3 +40,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def catalog_name(prefix: str) -> str:
     """A table name unique to one run, for jobs whose table is not given."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` usable: set the context's checkpoint
+    folder from the shared work folder when the session has none."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
