@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.operators import ingest, wire
-from telemetra.plans.common import write_and_read, write_parquet
+from telemetra.plans.common import write_parquet
+from telemetra.sources.connectors import publish_messages
 from telemetra.schema import READING_COLUMNS
 from telemetra.sources import workspace
 from telemetra.sources.tables import read_table
@@ -61,11 +62,15 @@ def publish_device_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn raw samples into request bodies and append them where ingestion reads."""
     msgs = wire.frames_to_messages(read_table(spark, tables_dir, "sensor_frames"))
     bodies = wire.pack_envelopes(msgs).select("sample_id", "body")
-    return write_and_read(spark, bodies, "device_bodies")
+    path = workspace.run_dir(spark, "device_bodies")
+    publish_messages(bodies, path)
+    return spark.read.parquet(path).select("sample_id", "body")
 
 
 def replay_readings_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings as request bodies, appended where ingestion reads."""
     enc = wire.encode_messages(read_table(spark, tables_dir, "readings"))
     bodies = wire.pack_envelopes(enc.filter(F.col("payload").isNotNull())).select("body")
-    return write_and_read(spark, bodies, "replay_bodies")
+    path = workspace.run_dir(spark, "replay_bodies")
+    publish_messages(bodies, path)
+    return spark.read.parquet(path).select("body")
