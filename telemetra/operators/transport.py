@@ -64,6 +64,7 @@ def exact_rank_value(
     accuracy: int = 10000,
     grid: int = 1000,
     max_candidates: int = 50000,
+    extra_aggs: tuple = (),
 ) -> DataFrame:
     """The value at a 1-based ``rank`` (a column expression of ``n``) per key, exactly.
 
@@ -74,14 +75,24 @@ def exact_rank_value(
     counting the values that fall below it. Each pass shrinks the candidates
     by about 2/grid + 4/accuracy; once no key has more than
     ``max_candidates`` left, the exact value is picked from the sorted
-    candidates. Returns ``keys``, ``n`` and ``value_at_rank``.
+    candidates. Returns ``keys``, ``n``, the ``extra_aggs`` (aggregates over
+    the same rows, computed in the counting pass) and ``value_at_rank``.
     """
     eps = 1.0 / accuracy
     probs = [i / grid for i in range(grid + 1)]
     workspace.ensure_checkpoint_dir(df.sparkSession)
     v = F.col(value)
-    base = df.select(*keys, value).filter(v.isNotNull())
-    state = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select(
+    # Every pass reads the same rows: materialise them once in the shared
+    # checkpoint folder instead of recomputing their lineage per pass.
+    source = df.select(*keys, value).checkpoint()
+    base = source.filter(v.isNotNull())
+    counted = source.groupBy(*keys).agg(
+        F.count(v).alias("n"), *extra_aggs
+    )
+    extras = [c for c in counted.columns if c not in (*keys, "n")]
+    # Small (one row per key) and read several times: written once.
+    counted = counted.checkpoint()
+    state = counted.select(
         *keys,
         "n",
         rank.cast("long").alias("_k"),
@@ -89,13 +100,12 @@ def exact_rank_value(
         F.lit(float("inf")).alias("_hi"),
         F.lit(0).cast("long").alias("_below"),
     )
+    biggest = counted.agg(F.max("n")).first()[0] or 0
     while True:
         joined = base.join(state, on=keys, how="inner")
-        inside = joined.filter((v >= F.col("_lo")) & (v <= F.col("_hi")))
-        sizes = inside.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
-        biggest = sizes.agg(F.max("_c")).first()[0] or 0
         if biggest <= max_candidates:
             break
+        inside = joined.filter((v >= F.col("_lo")) & (v <= F.col("_hi")))
         q = inside.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("_c"), F.percentile_approx(value, probs, accuracy).alias("_g")
         )
@@ -119,6 +129,8 @@ def exact_rank_value(
             *keys, "n", "_k", "_lo", "_hi", F.coalesce(F.col("_nb"), F.lit(0)).cast("long").alias("_below")
         )
         state = state.checkpoint()
+        sizes = base.join(state, on=keys).filter((v >= F.col("_lo")) & (v <= F.col("_hi"))).groupBy(*keys).count()
+        biggest = sizes.agg(F.max("count")).first()[0] or 0
     per = joined.groupBy(*keys).agg(
         F.first("n").alias("n"),
         F.first("_k").alias("_k"),
@@ -126,7 +138,10 @@ def exact_rank_value(
         F.array_sort(F.collect_list(F.when((v >= F.col("_lo")) & (v <= F.col("_hi")), v))).alias("_cand"),
     )
     pos = (F.col("_k") - F.col("_below")).cast("int")
-    return per.select(*keys, "n", F.element_at("_cand", pos).alias("value_at_rank"))
+    out = per.select(*keys, "n", F.element_at("_cand", pos).alias("value_at_rank"))
+    if extras:
+        out = out.join(counted.select(*keys, *extras), on=keys)
+    return out
 
 
 def exact_lower_median(df: DataFrame, keys: list[str], value: str, **kwargs) -> DataFrame:
@@ -191,16 +206,22 @@ def device_clock_skew(accepted: DataFrame, unset_below_s: float = -31536000.0) -
         F.col("_r.pi_id").alias("pi_id"),
         ((wall_micros(F.col("_r.datetime_fetched")) - F.unix_micros("_r.publish_time")) / F.lit(1e6)).alias("skew_s"),
     )
-    med = exact_lower_median(skew, ["pi_id"], "skew_s")
-    rest = skew.groupBy("pi_id").agg(
-        F.min("skew_s").alias("min_skew_s"),
-        F.max("skew_s").alias("max_skew_s"),
-        F.avg(F.when(F.col("skew_s") < F.lit(unset_below_s), 1.0).otherwise(0.0)).alias("unset_share"),
+    s_ = F.col("skew_s")
+    med = exact_rank_value(
+        skew,
+        ["pi_id"],
+        "skew_s",
+        F.ceil(F.col("n") / F.lit(2)),
+        extra_aggs=(
+            F.min(s_).alias("min_skew_s"),
+            F.max(s_).alias("max_skew_s"),
+            F.avg(F.when(s_ < F.lit(unset_below_s), 1.0).otherwise(0.0)).alias("unset_share"),
+        ),
     )
-    return med.join(rest, "pi_id").select(
+    return med.select(
         "pi_id",
         F.col("n").alias("messages"),
-        F.col("median").alias("median_skew_s"),
+        F.col("value_at_rank").alias("median_skew_s"),
         "min_skew_s",
         "max_skew_s",
         "unset_share",
