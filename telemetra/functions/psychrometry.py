@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 TEMPERATURE_MASKS = (0xFFFE, 0xFFF8, 0xFFFC, 0xFFF0)
 HUMIDITY_MASKS = (0xFFF8, 0xFF80, 0xFFE0, 0xFFF0)
 
-# Magnus coefficients and the log10-to-ln factor as the driver formulas write it.
+# Magnus coefficients, and the log10-to-ln factor as the sensor datasheet formulas write it.
 MAGNUS_B = 17.62
 MAGNUS_C = 243.12
 LOG10_E = 0.4343

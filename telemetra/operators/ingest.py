@@ -93,7 +93,7 @@ def fail_on_reject(parsed: DataFrame, id_col: str = "msg_id") -> DataFrame:
 def route_rejects(parsed: DataFrame, on_error: str = "fail", keep: tuple[str, ...] = ()):
     """Apply the failure policy to parsed rows.
 
-    ``"fail"`` (the original job's behaviour) returns accepted rows and makes
+    ``"fail"`` (the strict policy) returns accepted rows and makes
     the query fail on a malformed payload. ``"quarantine"`` returns a pair
     ``(accepted, rejects)``.
     """
