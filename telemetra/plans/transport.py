@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.operators import quality, transport
+from telemetra.operators import dedup, quality, transport
 from telemetra.plans.common import accepted_messages, parsed_messages
 from telemetra.plans.ingest import ACCEPTED_MESSAGES_SQL, PARSED_MESSAGES_SQL
 from telemetra.schema import READING_COLUMNS
@@ -12,10 +12,7 @@ from telemetra.sources.tables import read_table
 
 def drop_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct reading from the messages once, with its first receipt and copies."""
-    acc = accepted_messages(spark, tables_dir)
-    return acc.groupBy(*READING_COLUMNS).agg(
-        F.min("received_at").alias("first_received_at"), F.count(F.lit(1)).alias("copies")
-    )
+    return dedup.drop_redeliveries(accepted_messages(spark, tables_dir))
 
 
 DROP_REDELIVERIES_SQL = f"""

@@ -72,6 +72,29 @@ def ingest_stream(
     return queries
 
 
+def drain_backlog(
+    spark: SparkSession,
+    source_path: str,
+    readings_table: str,
+    rejects_table: str,
+    checkpoint: str,
+    location: str | None = None,
+    options: dict | None = None,
+) -> None:
+    """Ingest whatever arrived since the previous run on ``checkpoint``, then stop.
+
+    Runs ``ingest_stream`` with ``availableNow``: files already committed by
+    an earlier run are never read again, and a run with nothing new adds no
+    rows. ``location`` creates the tables there if they are missing.
+    """
+    if location:
+        ensure_readings_tables(spark, readings_table, rejects_table, location)
+    from telemetra.sources.connectors import read_messages
+
+    source = read_messages(spark, source_path, options=options)
+    await_all(ingest_stream(source, readings_table, rejects_table, checkpoint, AVAILABLE_NOW))
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; the first failure is raised after all have ended."""
     error = None

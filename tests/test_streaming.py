@@ -122,3 +122,17 @@ def test_monitors_equal_their_batch_forms(spark, scratch, small_dir):
     assert last.agg(F.sum("messages")).first()[0] == acc.count()
     assert os.path.isdir(f"{scratch}/s")
     assert SENSOR_FRAMES is not None
+
+
+def test_drain_backlog_runs_pick_up_only_new_files(spark, scratch):
+    src = f"{scratch}/src"
+    suffix = uuid.uuid4().hex[:8]
+    readings, rejects = f"telemetry_test.dr_{suffix}", f"telemetry_test.dj_{suffix}"
+    _drop_file(spark, src, [A, B, BAD], 0)
+    jobs.drain_backlog(spark, src, readings, rejects, f"{scratch}/ck", location=f"{scratch}/tables")
+    assert (spark.table(readings).count(), spark.table(rejects).count()) == (2, 1)
+    jobs.drain_backlog(spark, src, readings, rejects, f"{scratch}/ck")
+    assert (spark.table(readings).count(), spark.table(rejects).count()) == (2, 1)
+    _drop_file(spark, src, [C, LATE], 50)
+    jobs.drain_backlog(spark, src, readings, rejects, f"{scratch}/ck")
+    assert (spark.table(readings).count(), spark.table(rejects).count()) == (4, 1)
