@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.timecols import utc_date, wall_date
 from telemetra.operators import fleet, models, quality, timeseries, transport
 from telemetra.plans.common import accepted_messages, write_and_read
+from telemetra.plans.ingest import ACCEPTED_MESSAGES_SQL
 from telemetra.sources.tables import read_table
 
 
@@ -211,3 +212,27 @@ def forecast_device_temperature(spark: SparkSession, tables_dir: str, history_da
 def detect_sensor_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device-days flagged as faulty from readings and raw frames, with kind and score."""
     return models.detect_faults(_readings(spark, tables_dir), read_table(spark, tables_dir, "sensor_frames"))
+
+
+def reconcile_landed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and day: accepted message readings against the landed table,
+    with readings missing from the table and rows no message backs."""
+    return quality.reconcile(accepted_messages(spark, tables_dir), _readings(spark, tables_dir))
+
+
+RECONCILE_LANDED_READINGS_SQL = f"""
+WITH a AS (SELECT datetime_fetched, temperature, humidity, pi_id, count(*) AS e
+           FROM ({ACCEPTED_MESSAGES_SQL}) GROUP BY ALL),
+b AS (SELECT datetime_fetched, temperature, humidity, pi_id, count(*) AS l FROM readings GROUP BY ALL),
+j AS (SELECT coalesce(a.pi_id, b.pi_id) AS pi_id,
+             CAST(coalesce(a.datetime_fetched, b.datetime_fetched) AS DATE) AS reading_date,
+             coalesce(e, 0) AS e, coalesce(l, 0) AS l
+      FROM a FULL OUTER JOIN b
+        ON a.datetime_fetched IS NOT DISTINCT FROM b.datetime_fetched
+       AND a.temperature IS NOT DISTINCT FROM b.temperature
+       AND a.humidity IS NOT DISTINCT FROM b.humidity
+       AND a.pi_id IS NOT DISTINCT FROM b.pi_id)
+SELECT pi_id, reading_date, sum(e) AS expected_rows, sum(l) AS landed_rows,
+       sum(greatest(e - l, 0)) AS missing_rows, sum(greatest(l - e, 0)) AS unexpected_rows
+FROM j GROUP BY ALL
+"""

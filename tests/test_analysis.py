@@ -222,3 +222,13 @@ def test_silences_batch_form(spark, odd_dir):
         n += int(np.sum(np.diff(t) > 600_000_000))
     assert got == n
     assert fleet is not None
+
+
+def test_reconcile_counts_multiset_differences(spark):
+    t = dt.datetime(2026, 7, 1, 10, 0, 0)
+    # Made-up readings: one landed once of two copies, one never landed, one landed without a message.
+    a, b, c = (t, 70.0, 40.0, "x"), (t, float("nan"), 41.0, "x"), (t, 71.0, 42.0, None)
+    expected = spark.createDataFrame([a, a, b], "datetime_fetched timestamp_ntz, temperature double, humidity double, pi_id string")
+    landed = spark.createDataFrame([a, c], expected.schema)
+    got = {(r.pi_id,): (r.expected_rows, r.landed_rows, r.missing_rows, r.unexpected_rows) for r in quality.reconcile(expected, landed).collect()}
+    assert got == {("x",): (3, 1, 2, 0), (None,): (0, 1, 0, 1)}
