@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions import psychrometry as ps
-from telemetra.functions.timecols import utc_date, wall_date, wall_hour
+from telemetra.functions.timecols import wall_date, wall_hour
 
 
 def device_daily_summary(clean: DataFrame) -> DataFrame:
@@ -124,15 +124,3 @@ def top_devices_by_mean_temperature(clean: DataFrame, k: int = 10, start=None, e
     order = [F.col("mean_f").desc(), F.col("readings").desc(), F.col("pi_id").asc()]
     top = per.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "pi_id", "readings", "mean_f")
-
-
-__all__ = [
-    "device_daily_summary",
-    "hourly_device_averages",
-    "latest_reading_per_device",
-    "fleet_daily_active_devices",
-    "approx_distinct_by_day",
-    "approx_quantiles",
-    "top_devices_by_mean_temperature",
-    "utc_date",
-]

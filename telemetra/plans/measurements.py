@@ -4,7 +4,6 @@ derived measurements."""
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.functions import psychrometry as ps
 from telemetra.functions.crc import CRC_BIT_MASKS
 from telemetra.operators import measurements as m
 from telemetra.operators import wire
@@ -163,5 +162,3 @@ def frame_crc_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
         "pi_id", "sample_date", "samples", "temp_bad", "rh_bad", (F.col("_bad") / F.col("samples")).alias("bad_share")
     )
 
-
-__all__ = ["ps"]

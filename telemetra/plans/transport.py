@@ -1,12 +1,10 @@
 """Jobs on delivery and posting: repeats, latency, clock skew and the request log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from telemetra.operators import dedup, quality, transport
+from telemetra.operators import dedup, transport
 from telemetra.plans.common import accepted_messages, parsed_messages
 from telemetra.plans.ingest import ACCEPTED_MESSAGES_SQL, PARSED_MESSAGES_SQL
-from telemetra.schema import READING_COLUMNS
 from telemetra.sources.tables import read_table
 
 
@@ -112,5 +110,3 @@ def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily arrivals by outcome: accepted or a reject reason, with shares."""
     return transport.reject_reason_summary(parsed_messages(spark, tables_dir))
 
-
-__all__ = ["quality"]

@@ -3,7 +3,6 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -84,15 +83,3 @@ TABLE_SCHEMAS = {
     "sensor_frames": SENSOR_FRAMES,
     "publish_requests": PUBLISH_REQUESTS,
 }
-
-__all__ = [
-    "READINGS",
-    "READING_COLUMNS",
-    "READING_COMMENTS",
-    "MESSAGES",
-    "SENSOR_FRAMES",
-    "PUBLISH_REQUESTS",
-    "REJECTS",
-    "TABLE_SCHEMAS",
-    "BooleanType",
-]

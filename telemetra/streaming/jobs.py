@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from telemetra.functions.timecols import instant_seconds
 from telemetra.operators import ingest
 from telemetra.schema import READING_COLUMNS, READINGS, REJECTS
 from telemetra.sources.connectors import append_readings, ensure_table
@@ -181,5 +180,3 @@ def silent_devices(source: DataFrame, out_path: str, checkpoint: str, silence_s:
     acc = ingest.conform_readings(ingest.parse_readings(source), keep=("received_at",))
     return silences_stream(acc, silence_s, out_path, checkpoint, trigger=trigger)
 
-
-__all__ = ["instant_seconds"]
