@@ -93,8 +93,10 @@ def approx_distinct_by_day(df: DataFrame, day, source: str, lg_k: int = 14) -> D
     daily = df.filter(F.col("pi_id").isNotNull()).groupBy(day.alias("day")).agg(
         F.hll_sketch_agg(F.concat(F.lit("#"), F.col("pi_id")), lg_k).alias("_sk")
     )
+    # Rows without a day count only in the all-days figure; the null day is
+    # reserved for that row.
     total = daily.agg(F.hll_union_agg("_sk").alias("_sk")).select(F.lit(None).cast("date").alias("day"), "_sk")
-    both = daily.unionByName(total)
+    both = daily.filter(F.col("day").isNotNull()).unionByName(total)
     return both.select(
         F.lit(source).alias("source"), "day", F.hll_sketch_estimate("_sk").cast("bigint").alias("approx_devices")
     )

@@ -123,10 +123,15 @@ def test_latency_quantiles_within_rank_error(spark, odd_dir):
             assert _rank_ok(g.lat, q, val)
 
 
-def test_approx_devices_close_to_exact(spark, mid_dir):
-    got = {(r.source, r.day): r.approx_devices for r in analytics.approx_active_devices(spark, mid_dir).collect()}
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_approx_devices_close_to_exact(spark, data_root, which):
+    mid_dir = f"{data_root}/{which}"
+    rows = analytics.approx_active_devices(spark, mid_dir).collect()
+    got = {(r.source, r.day): r.approx_devices for r in rows}
+    assert len(got) == len(rows)
     readings = read_table(spark, mid_dir, "readings").filter("pi_id is not null")
-    exact = {("readings", r.d): r.n for r in readings.groupBy(F.to_date("datetime_fetched").alias("d")).agg(F.count_distinct("pi_id").alias("n")).collect()}
+    per_day = readings.filter("datetime_fetched is not null").groupBy(F.to_date("datetime_fetched").alias("d"))
+    exact = {("readings", r.d): r.n for r in per_day.agg(F.count_distinct("pi_id").alias("n")).collect()}
     exact[("readings", None)] = readings.select("pi_id").distinct().count()
     acc = accepted_messages(spark, mid_dir).filter("pi_id is not null")
     day = F.date_from_unix_date((F.unix_micros("received_at") / 86400000000).cast("long").cast("int"))
