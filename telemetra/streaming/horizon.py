@@ -68,20 +68,16 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def drop_repeats_stream(
-    source: DataFrame,
-    keys: list[str],
-    time_col: str,
-    within_s: float,
-    out_path: str,
-    checkpoint: str,
-    columns: list[str] | None = None,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Stream form: kept rows land in ``out_path/ingest_batch=<id>``."""
+def horizon_batch_step(
+    keys: list[str], time_col: str, within_s: float, out_path: str, state_root: str, columns: list[str]
+):
+    """The per-micro-batch step of ``drop_repeats_stream``.
+
+    Reads the horizon state of batch ``id - 1``, writes kept rows to
+    ``out_path/ingest_batch=<id>`` and the new state to ``state_root/batch=<id>``,
+    both by overwrite: running the same batch id again gives the same files.
+    """
     within_us = int(within_s * 1_000_000)
-    state_root = f"{checkpoint}/horizon"
-    cols = columns or source.columns
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -91,8 +87,7 @@ def drop_repeats_stream(
         if prev is not None:
             prev = prev.select(*keys, _LAST)
         kept, last = keep_first_within(batch, keys, time_col, within_s, prev)
-        out = f"{out_path}/ingest_batch={batch_id}"
-        kept.select(*cols).write.mode("overwrite").parquet(out)
+        kept.select(*columns).write.mode("overwrite").parquet(f"{out_path}/ingest_batch={batch_id}")
         newest = batch.agg(F.max(F.unix_micros(F.col(time_col)))).first()[0]
         if prev is not None:
             last = last.unionByName(prev).groupBy(*keys).agg(F.max(_LAST).alias(_LAST))
@@ -101,9 +96,24 @@ def drop_repeats_stream(
         last.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
         batch.unpersist()
 
+    return process
+
+
+def drop_repeats_stream(
+    source: DataFrame,
+    keys: list[str],
+    time_col: str,
+    within_s: float,
+    out_path: str,
+    checkpoint: str,
+    columns: list[str] | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Stream form: kept rows land in ``out_path/ingest_batch=<id>``."""
+    step = horizon_batch_step(keys, time_col, within_s, out_path, f"{checkpoint}/horizon", columns or source.columns)
     return (
         source.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(process)
+        .foreachBatch(step)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )

@@ -21,17 +21,9 @@ from telemetra.streaming.horizon import read_or_none
 DEFAULT_TTL_S = 400 * 86400
 
 
-def silences_stream(
-    accepted: DataFrame,
-    silence_s: float,
-    out_path: str,
-    checkpoint: str,
-    time_col: str = "received_at",
-    ttl_s: float = DEFAULT_TTL_S,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Start the silence-alert query; alerts land in ``out_path/batch=<id>``."""
-    state_root = f"{checkpoint}/last_seen"
+def silence_batch_step(silence_s: float, out_path: str, state_root: str, time_col: str = "received_at", ttl_s: float = DEFAULT_TTL_S):
+    """The per-micro-batch step of ``silences_stream``; re-running a batch id
+    overwrites its own alerts and state with the same content."""
     ttl_us = int(ttl_s * 1_000_000)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -53,9 +45,23 @@ def silences_stream(
         state.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
         times.unpersist()
 
+    return process
+
+
+def silences_stream(
+    accepted: DataFrame,
+    silence_s: float,
+    out_path: str,
+    checkpoint: str,
+    time_col: str = "received_at",
+    ttl_s: float = DEFAULT_TTL_S,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start the silence-alert query; alerts land in ``out_path/batch=<id>``."""
+    step = silence_batch_step(silence_s, out_path, f"{checkpoint}/last_seen", time_col, ttl_s)
     return (
         accepted.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(process)
+        .foreachBatch(step)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )

@@ -136,3 +136,27 @@ def test_drain_backlog_runs_pick_up_only_new_files(spark, scratch):
     _drop_file(spark, src, [C, LATE], 50)
     jobs.drain_backlog(spark, src, readings, rejects, f"{scratch}/ck")
     assert (spark.table(readings).count(), spark.table(rejects).count()) == (4, 1)
+
+
+def test_replayed_micro_batches_rewrite_only_themselves(spark, scratch, small_dir):
+    from telemetra.streaming.horizon import horizon_batch_step
+    from telemetra.streaming.state import silence_batch_step
+
+    acc = ingest.conform_readings(ingest.parse_readings(read_table(spark, small_dir, "messages")), keep=("received_at",))
+    us = F.unix_micros("received_at")
+    mid = acc.select(F.percentile(us, 0.5)).first()[0]
+    first, second = acc.filter(us <= mid), acc.filter(us > mid)
+    dedup = horizon_batch_step(READING_COLUMNS, "received_at", 3600, f"{scratch}/d", f"{scratch}/ds", READING_COLUMNS)
+    alerts = silence_batch_step(600.0, f"{scratch}/a", f"{scratch}/as")
+    for step in (dedup, alerts):
+        step(first, 0)
+        step(second, 1)
+    once_d = spark.read.parquet(f"{scratch}/d").drop("ingest_batch").collect()
+    once_a = spark.read.parquet(f"{scratch}/a").drop("batch").collect()
+    # A restart after a failure runs the last batch again with the same id.
+    dedup(second, 1)
+    alerts(second, 1)
+    assert sorted(map(str, spark.read.parquet(f"{scratch}/d").drop("ingest_batch").collect())) == sorted(map(str, once_d))
+    assert sorted(map(str, spark.read.parquet(f"{scratch}/a").drop("batch").collect())) == sorted(map(str, once_a))
+    batch_form = timeseries.consecutive_silences(acc, "received_at", 600.0).count()
+    assert len(once_a) == batch_form
