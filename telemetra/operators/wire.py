@@ -6,7 +6,7 @@ base64 inside a one-message JSON body. These transforms do the same over a
 fleet's data, and unpack logged bodies back into payloads.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.functions import payload as wire
@@ -40,7 +40,7 @@ def encode_messages(df: DataFrame, target: str = "payload") -> DataFrame:
     )
 
 
-def envelope(payload_col) -> "F.Column":
+def envelope(payload_col: Column) -> Column:
     """``{"messages":[{"data":"<base64>"}]}`` for a payload; null for null.
 
     ``to_json`` writes binary as one unbroken line of padded standard base64,
