@@ -117,11 +117,13 @@ def top_devices_by_mean_temperature(clean: DataFrame, k: int = 10, start=None, e
     (per-task heaps merged on one node), never a full sort.
     """
     rows = clean
-    d = wall_date(F.col("datetime_fetched"))
+    t = F.col("datetime_fetched")
+    # A half-open range on the raw column reaches the Parquet scan as a pushed
+    # filter (and prunes day partitions); a predicate on to_date(t) would not.
     if start is not None:
-        rows = rows.filter(d >= F.lit(start).cast("date"))
+        rows = rows.filter(t >= F.to_timestamp_ntz(F.lit(str(start))))
     if end is not None:
-        rows = rows.filter(d <= F.lit(end).cast("date"))
+        rows = rows.filter(t < F.date_add(F.lit(str(end)).cast("date"), 1).cast("timestamp_ntz"))
     per = rows.groupBy("pi_id").agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("mean_f"))
     order = [F.col("mean_f").desc(), F.col("readings").desc(), F.col("pi_id").asc()]
     top = per.orderBy(*order).limit(k)

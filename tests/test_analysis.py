@@ -237,3 +237,15 @@ def test_reconcile_counts_multiset_differences(spark):
     landed = spark.createDataFrame([a, c], expected.schema)
     got = {(r.pi_id,): (r.expected_rows, r.landed_rows, r.missing_rows, r.unexpected_rows) for r in quality.reconcile(expected, landed).collect()}
     assert got == {("x",): (3, 1, 2, 0), (None,): (0, 1, 0, 1)}
+
+
+def test_top_devices_date_range(spark, mid_dir):
+    got = analytics.top_devices_by_mean_temperature(spark, mid_dir, k=5, start="2026-08-01", end="2026-08-31")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(datetime_fetched" in plan
+    c = _clean_pdf(spark, mid_dir)
+    c = c[(c.datetime_fetched >= "2026-08-01") & (c.datetime_fetched < "2026-09-01")]
+    agg = c.groupby("pi_id").agg(readings=("temperature", "size"), mean_f=("temperature", "mean")).reset_index()
+    agg["key"] = agg.pi_id.map(lambda s: s.encode())
+    agg = agg.sort_values(["mean_f", "readings", "key"], ascending=[False, False, True]).head(5)
+    assert [r.pi_id for r in got.collect()] == list(agg.pi_id)
