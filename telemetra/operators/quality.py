@@ -57,14 +57,27 @@ def count_copies(df: DataFrame, cols=tuple(READING_COLUMNS)) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def plausible(df: DataFrame) -> DataFrame:
+    """Rows that pass every plausibility check (no null, finite, in range).
+
+    Written as plain predicates on the raw columns so they reach the Parquet
+    scan: NaN compares above every number and infinities lie outside both
+    ranges, so the two range tests also refuse non-finite values.
+    """
+    t, h = F.col("temperature"), F.col("humidity")
+    ok = t.between(*TEMPERATURE_SPAN_F) & h.between(*HUMIDITY_SPAN)
+    for c in READING_COLUMNS:
+        ok = ok & F.col(c).isNotNull()
+    return df.filter(ok)
+
+
 def clean_readings(readings: DataFrame) -> DataFrame:
     """Distinct readings that pass every plausibility check.
 
-    The checks are per row, so they run before the distinct and shrink the
-    shuffle.
+    The checks are per row, so they run (pushed into the scan) before the
+    distinct and shrink the shuffle.
     """
-    ok = implausible_reason(readings).filter(F.col("reason").isNull()).select(*READING_COLUMNS)
-    return ok.distinct()
+    return plausible(readings.select(*READING_COLUMNS)).distinct()
 
 
 def device_id_variants(readings: DataFrame) -> DataFrame:

@@ -240,6 +240,7 @@ def test_reconcile_counts_multiset_differences(spark):
 
 
 def test_top_devices_date_range(spark, mid_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     got = analytics.top_devices_by_mean_temperature(spark, mid_dir, k=5, start="2026-08-01", end="2026-08-31")
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(datetime_fetched" in plan
@@ -249,3 +250,13 @@ def test_top_devices_date_range(spark, mid_dir):
     agg["key"] = agg.pi_id.map(lambda s: s.encode())
     agg = agg.sort_values(["mean_f", "readings", "key"], ascending=[False, False, True]).head(5)
     assert [r.pi_id for r in got.collect()] == list(agg.pi_id)
+
+
+def test_plausible_filter_agrees_with_reasons(spark, odd_dir):
+    r = read_table(spark, odd_dir, "readings")
+    a = quality.plausible(r)
+    b = quality.implausible_reason(r).filter("reason is null").drop("reason")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = quality.clean_readings(r)._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(temperature" in plan
