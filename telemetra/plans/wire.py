@@ -32,23 +32,34 @@ def frames_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wire.frames_to_messages(read_table(spark, tables_dir, "sensor_frames"))
 
 
-def request_log_readings(requests: DataFrame):
-    """Readings recovered from accepted (status 200) request bodies, and rejects.
-
-    Returns ``(readings, rejects)``; rejects carry request_id, position (null
-    for a whole-body failure) and the first reason: ``bad_envelope``,
-    ``bad_base64`` or a parse reason.
-    """
+def request_log_parsed(requests: DataFrame) -> DataFrame:
+    """Every message of accepted (status 200) request bodies with the first
+    reason it cannot become a reading: ``bad_envelope``, ``bad_base64`` or a
+    parse reason; null when it parses."""
     accepted = requests.filter(F.col("status") == 200)
     unpacked = wire.unpack_envelopes(accepted, keep=("request_id",))
     parsed = ingest.parse_readings(unpacked.withColumnRenamed("reason", "unpack_reason"))
     reason = F.coalesce(F.col("unpack_reason"), F.col("reject_reason"))
-    parsed = parsed.withColumn("reject_reason", reason)
-    readings = parsed.filter(F.col("reject_reason").isNull()).select("request_id", "position", *READING_COLUMNS)
-    rejects = parsed.filter(F.col("reject_reason").isNotNull()).select("request_id", "position", "reject_reason")
+    return parsed.withColumn("reject_reason", reason)
+
+
+def request_log_split(parsed: DataFrame):
+    """``(readings, rejects)`` of ``request_log_parsed`` output."""
+    ok = F.col("reject_reason").isNull()
+    readings = parsed.filter(ok).select("request_id", "position", *READING_COLUMNS)
+    rejects = parsed.filter(~ok).select("request_id", "position", "reject_reason")
     return readings, rejects
 
 
+def request_log_readings(requests: DataFrame):
+    """Readings recovered from accepted (status 200) request bodies, and rejects.
+
+    Returns ``(readings, rejects)``; rejects carry request_id, position (null
+    for a whole-body failure) and the first reason.
+    """
+    return request_log_split(request_log_parsed(requests))
+
+
 def ingest_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recover readings from the request log; rejects go to their own output."""
     readings, rejects = request_log_readings(read_table(spark, tables_dir, "publish_requests"))

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from telemetra.streaming.batches import write_batch
+
 _T = "_t_us"
 _LAST = "_last_us"
 
@@ -68,32 +70,41 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def horizon_batch_step(
-    keys: list[str], time_col: str, within_s: float, out_path: str, state_root: str, columns: list[str]
-):
-    """The per-micro-batch step of ``drop_repeats_stream``.
+def horizon_keep(
+    batch: DataFrame, batch_id: int, keys: list[str], time_col: str, within_s: float, state_root: str
+) -> DataFrame:
+    """Kept rows of one micro-batch, starting from batch ``id - 1``'s state.
 
-    Reads the horizon state of batch ``id - 1``, writes kept rows to
-    ``out_path/ingest_batch=<id>`` and the new state to ``state_root/batch=<id>``,
-    both by overwrite: running the same batch id again gives the same files.
+    Writes the new state (keys whose last kept time is still inside the
+    horizon of the newest arrival) to ``state_root/batch=<id>`` by overwrite,
+    so running the same batch id again gives the same state and rows.
     """
+    spark = batch.sparkSession
     within_us = int(within_s * 1_000_000)
+    prev = read_or_none(spark, f"{state_root}/batch={batch_id - 1}")
+    if prev is not None:
+        prev = prev.select(*keys, _LAST)
+    kept, last = keep_first_within(batch, keys, time_col, within_s, prev)
+    newest = batch.agg(F.max(F.unix_micros(F.col(time_col)))).first()[0]
+    if prev is not None:
+        last = last.unionByName(prev).groupBy(*keys).agg(F.max(_LAST).alias(_LAST))
+    if newest is not None:
+        last = last.filter(F.col(_LAST) >= F.lit(newest - within_us))
+    last.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
+    return kept
+
+
+def horizon_batch_step(
+    keys: list[str], time_col: str, within_s: float, out_path: str, state_root: str, columns: list[str]
+):
+    """The per-micro-batch step of ``drop_repeats_stream``: kept rows go to
+    ``out_path/ingest_batch=<id>`` by overwrite."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         # The batch feeds several writes; keep it rather than re-reading the source.
         batch = batch.persist()
-        prev = read_or_none(spark, f"{state_root}/batch={batch_id - 1}")
-        if prev is not None:
-            prev = prev.select(*keys, _LAST)
-        kept, last = keep_first_within(batch, keys, time_col, within_s, prev)
-        kept.select(*columns).write.mode("overwrite").parquet(f"{out_path}/ingest_batch={batch_id}")
-        newest = batch.agg(F.max(F.unix_micros(F.col(time_col)))).first()[0]
-        if prev is not None:
-            last = last.unionByName(prev).groupBy(*keys).agg(F.max(_LAST).alias(_LAST))
-        if newest is not None:
-            last = last.filter(F.col(_LAST) >= F.lit(newest - within_us))
-        last.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
+        kept = horizon_keep(batch, batch_id, keys, time_col, within_s, state_root)
+        write_batch(kept.select(*columns), "path", out_path, batch_id)
         batch.unpersist()
 
     return process

@@ -1,35 +1,45 @@
 """Streaming ingestion and monitoring jobs.
 
 Every job takes a streaming source frame, its output locations and a
-checkpoint folder, starts its queries and returns them. Readings and rejects
-are written by two queries with their own checkpoints: each file sink's
-commit log makes its micro-batches land exactly once across restarts, which
-appends inside one ``foreachBatch`` would not.
+checkpoint folder, starts its query and returns it. Ingestion reads and
+parses each micro-batch once and writes readings and rejects into the
+``ingest_batch`` partition of that batch (see ``telemetra.streaming.batches``),
+so a restart neither repeats nor loses rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from telemetra.operators import ingest
-from telemetra.schema import READING_COLUMNS, READINGS, REJECTS
-from telemetra.sources.connectors import append_readings, ensure_table
-from telemetra.streaming.horizon import drop_repeats_stream
+from telemetra.schema import READING_COLUMNS, READING_COMMENTS, READINGS, REJECTS
+from telemetra.sources.connectors import ensure_table
+from telemetra.streaming.batches import BATCH_COLUMN, per_batch
+from telemetra.streaming.horizon import horizon_keep
 from telemetra.streaming.state import silences_stream
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def ensure_readings_tables(spark: SparkSession, readings_table: str, rejects_table: str, location: str) -> None:
-    """Create the readings and rejects tables (with column comments) if missing."""
-    ensure_table(spark, readings_table, f"{location}/readings", READINGS)
+def ensure_readings_tables(spark: SparkSession, readings_table: str, rejects_table: str | None, location: str) -> None:
+    """Create the readings and rejects tables (with column comments) if missing.
+
+    Both are Parquet tables partitioned by ``ingest_batch``, the micro-batch
+    that wrote the rows (lineage, and the unit a replay overwrites).
+    """
+    batch = StructField(BATCH_COLUMN, LongType())
+    note = {BATCH_COLUMN: "Micro-batch that landed the row"}
     ensure_table(
-        spark,
-        rejects_table,
-        f"{location}/rejects",
-        REJECTS,
-        comments={"reject_reason": "First parse check the message failed", "payload": "Bytes as received"},
+        spark, readings_table, f"{location}/readings", StructType(READINGS.fields + [batch]),
+        comments={**READING_COMMENTS, **note}, partition_by=(BATCH_COLUMN,),
     )
+    if rejects_table:
+        ensure_table(
+            spark, rejects_table, f"{location}/rejects", StructType(REJECTS.fields + [batch]),
+            comments={"reject_reason": "First parse check the message failed", "payload": "Bytes as received", **note},
+            partition_by=(BATCH_COLUMN,),
+        )
 
 
 def ingest_stream(
@@ -40,35 +50,34 @@ def ingest_stream(
     trigger: dict | None = None,
     on_error: str = "quarantine",
     dedup_within_s: float | None = None,
-    dedup_path: str | None = None,
 ) -> list[StreamingQuery]:
     """Decode, parse and append accepted readings; set rejects aside.
 
-    ``on_error="fail"`` stops the query at the first malformed payload and
-    commits nothing of that micro-batch. ``dedup_within_s`` drops repeated
-    readings (same four values) received within that many seconds of the
-    last kept copy, with state bounded by the arrival-time horizon; kept rows
-    then go to ``dedup_path`` in one folder per micro-batch.
+    One query; each micro-batch is parsed once. ``on_error="fail"`` stops
+    the query at the first malformed payload and commits nothing of that
+    micro-batch. ``dedup_within_s`` drops repeated readings (same four
+    values) received within that many seconds of the last kept copy, with
+    state bounded by the arrival-time horizon.
     """
-    parsed = ingest.parse_readings(source)
-    trig = trigger or AVAILABLE_NOW
     if on_error == "fail":
-        rows = ingest.conform_readings(ingest.fail_on_reject(parsed))
-        return [append_readings(rows, readings_table, f"{checkpoint}/readings", trig)]
-    if dedup_within_s is not None:
-        keep = ingest.conform_readings(parsed, keep=("received_at",))
-        queries = [
-            drop_repeats_stream(
-                keep, READING_COLUMNS, "received_at", dedup_within_s, dedup_path,
-                f"{checkpoint}/readings", READING_COLUMNS, trig,
-            )
-        ]
+        def readings(b, _):
+            return ingest.conform_readings(ingest.fail_on_reject(b))
+    elif dedup_within_s is not None:
+        state_root = f"{checkpoint}/horizon"
+
+        def readings(b, batch_id):
+            acc = ingest.conform_readings(b, keep=("received_at",))
+            kept = horizon_keep(acc, batch_id, READING_COLUMNS, "received_at", dedup_within_s, state_root)
+            return kept.select(*READING_COLUMNS)
+    elif on_error == "quarantine":
+        def readings(b, _):
+            return ingest.conform_readings(b)
     else:
-        rows = ingest.conform_readings(parsed)
-        queries = [append_readings(rows, readings_table, f"{checkpoint}/readings", trig)]
-    if rejects_table:
-        queries.append(append_readings(ingest.rejects_of(parsed), rejects_table, f"{checkpoint}/rejects", trig))
-    return queries
+        raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
+    outputs = [("table", readings_table, readings)]
+    if rejects_table and on_error != "fail":
+        outputs.append(("table", rejects_table, lambda b, _: ingest.rejects_of(b)))
+    return [per_batch(source, outputs, checkpoint, prepare=ingest.parse_readings, trigger=trigger or AVAILABLE_NOW)]
 
 
 def drain_backlog(

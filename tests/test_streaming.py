@@ -43,21 +43,21 @@ def _run(spark, src, readings, rejects, ck, **kw):
 def test_runs_on_one_checkpoint_never_repeat(spark, scratch):
     src, ck = f"{scratch}/src", f"{scratch}/ck"
     readings, rejects = _tables(spark, scratch)
-    dedup = f"{scratch}/dedup"
+    dedup, _ = _tables(spark, f"{scratch}/dedup")
     _drop_file(spark, src, [A, A, B, BAD], 0)
     _run(spark, src, readings, rejects, ck)
-    _run(spark, src, None, None, f"{scratch}/ck_dedup", dedup_within_s=3600, dedup_path=dedup)
+    _run(spark, src, dedup, None, f"{scratch}/ck_dedup", dedup_within_s=3600)
     assert spark.table(readings).count() == 3 and spark.table(rejects).count() == 1
-    assert spark.read.parquet(dedup).count() == 2
+    assert spark.table(dedup).count() == 2
     _drop_file(spark, src, [LATE, C, A], 100)
     _run(spark, src, readings, rejects, ck)
-    _run(spark, src, None, None, f"{scratch}/ck_dedup", dedup_within_s=3600, dedup_path=dedup)
+    _run(spark, src, dedup, None, f"{scratch}/ck_dedup", dedup_within_s=3600)
     assert spark.table(readings).count() == 6
-    assert spark.read.parquet(dedup).count() == 4
+    assert spark.table(dedup).count() == 4
     _run(spark, src, readings, rejects, ck)
-    _run(spark, src, None, None, f"{scratch}/ck_dedup", dedup_within_s=3600, dedup_path=dedup)
+    _run(spark, src, dedup, None, f"{scratch}/ck_dedup", dedup_within_s=3600)
     assert spark.table(readings).count() == 6 and spark.table(rejects).count() == 1
-    assert spark.read.parquet(dedup).count() == 4
+    assert spark.table(dedup).count() == 4
     batch = ingest.conform_readings(ingest.parse_readings(spark.read.parquet(src)))
     assert spark.table(readings).select(*READING_COLUMNS).exceptAll(batch).count() == 0
     assert batch.exceptAll(spark.table(readings).select(*READING_COLUMNS)).count() == 0
@@ -70,14 +70,14 @@ def test_dedup_keeps_a_repeat_after_the_horizon(spark, scratch):
     _drop_file(spark, src, [A], 0)
     _drop_file(spark, src, [A], 3600)
     _drop_file(spark, src, [A], 3601 + 1)
-    out = f"{scratch}/out"
+    out, _ = _tables(spark, scratch)
     q = jobs.ingest_stream(
-        read_messages(spark, src, options={"maxFilesPerTrigger": 1}), None, None, f"{scratch}/ck",
-        dedup_within_s=3600, dedup_path=out,
+        read_messages(spark, src, options={"maxFilesPerTrigger": 1}), out, None, f"{scratch}/ck",
+        dedup_within_s=3600,
     )
     jobs.await_all(q)
     # Arrivals at 0 s, 3600 s (inside the horizon) and 3602 s (past it): two kept.
-    assert spark.read.parquet(out).count() == 2
+    assert spark.table(out).count() == 2
 
 
 def test_strict_policy_commits_nothing_of_the_failing_batch(spark, scratch):
