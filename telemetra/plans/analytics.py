@@ -60,6 +60,15 @@ def device_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.device_id_variants(_readings(spark, tables_dir))
 
 
+DEVICE_ID_VARIANTS_SQL = r"""
+WITH ids AS (SELECT pi_id, count(*) AS rows FROM readings WHERE pi_id IS NOT NULL GROUP BY pi_id),
+n AS (SELECT *, lower(regexp_replace(pi_id, '^[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS norm_id FROM ids)
+SELECT norm_id, pi_id, rows, spellings
+FROM (SELECT *, count(*) OVER (PARTITION BY norm_id) AS spellings FROM n)
+WHERE spellings >= 2
+"""
+
+
 def device_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily climate summary per device over clean readings."""
     return fleet.device_daily_summary(_clean(spark, tables_dir))

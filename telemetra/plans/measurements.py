@@ -48,6 +48,16 @@ def stamp_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wire.stamp_samples(_frames(spark, tables_dir)).select("sample_id", "sampled_at")
 
 
+# Board clock tuple to a zoneless time; null for short tuples, null parts or
+# impossible calendar times.
+_STAMP_SQL = """CASE WHEN len(clock) >= 7 THEN try(make_timestamp(
+    clock[1], clock[2], clock[3], clock[5], clock[6], clock[7])) END"""
+
+STAMP_SAMPLES_SQL = f"""
+SELECT sample_id, {_STAMP_SQL} AS sampled_at FROM sensor_frames
+"""
+
+
 def calibrate_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Degrees Celsius per sample; null for a corrupt frame or bad resolution."""
     f = m.calibrate_temperature(_frames(spark, tables_dir))
@@ -126,6 +136,18 @@ def frames_ambient_humidity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return f.select("sample_id", "dew_point_c", "ambient_c", "rh_ambient")
 
 
+FRAME_CRC_ERROR_RATE_SQL = f"""
+SELECT pi_id, sample_date, count(*) AS samples,
+       count(*) FILTER (WHERE NOT coalesce(temp_ok, false)) AS temp_bad,
+       count(*) FILTER (WHERE NOT coalesce(rh_ok, false)) AS rh_bad,
+       count(*) FILTER (WHERE NOT (coalesce(temp_ok, false) AND coalesce(rh_ok, false))) / count(*) AS bad_share
+FROM (SELECT pi_id, CAST({_STAMP_SQL} AS DATE) AS sample_date,
+             {_frame_ok_sql("temp_frame")} AS temp_ok, {_frame_ok_sql("rh_frame")} AS rh_ok
+      FROM (SELECT *, row_number() OVER (PARTITION BY sample_id) AS rn FROM sensor_frames) WHERE rn = 1)
+GROUP BY ALL
+"""
+
+
 def calibrated_sample_table(frames: DataFrame) -> DataFrame:
     """One wide row per distinct sample with every derived measurement.
 
