@@ -14,17 +14,25 @@ from pyspark.sql import SparkSession
 _LOCAL_ROOT: dict[str, str] = {}
 
 
+def _setting(spark: SparkSession, key: str) -> str | None:
+    try:
+        value = spark.conf.get(key, None)
+    except Exception:
+        value = None
+    if value:
+        return value
+    try:
+        return spark.sparkContext.getConf().get(key, None)
+    except Exception:
+        return None
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+    root = _setting(spark, "spark.checkpoint.dir")
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = _setting(spark, "spark.master") or ""
     if master.startswith("local"):
         if master not in _LOCAL_ROOT:
             _LOCAL_ROOT[master] = tempfile.mkdtemp(prefix="telemetra-")
