@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from telemetra.schema import TABLE_SCHEMAS
 
 
+def _local_path(path: str) -> str:
+    """The file-system path of a local path or ``file:`` URI."""
+    for scheme in ("file://", "file:"):
+        if path.startswith(scheme):
+            return path[len(scheme):]
+    return path
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -36,6 +44,6 @@ def stream_table(
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if os.path.isfile(_local_path(path)):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(path)
