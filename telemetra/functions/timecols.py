@@ -32,8 +32,16 @@ def utc_hour(ts: Column) -> Column:
 
 
 def wall_micros(ts: Column) -> Column:
-    """Microseconds from 1970-01-01 00:00:00 to a zoneless time."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), ts)
+    """Microseconds from 1970-01-01 00:00:00 to a zoneless time.
+
+    Built from the wall-clock fields read as UTC: ``timestampdiff`` on
+    TIMESTAMP_NTZ goes through the session zone and moves times that fall in
+    a daylight-saving gap of that zone by an hour.
+    """
+    t = ts.cast("timestamp_ntz")
+    seconds = F.date_part(F.lit("SECOND"), t)
+    utc = F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), seconds, F.lit("UTC"))
+    return F.unix_micros(utc)
 
 
 def wall_seconds(ts: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions import psychrometry as ps
-from telemetra.functions.timecols import wall_date, wall_hour
+from telemetra.functions.timecols import MICROS_PER_SECOND, wall_date, wall_floor, wall_hour
 
 
 def device_daily_summary(clean: DataFrame) -> DataFrame:
@@ -128,3 +128,26 @@ def top_devices_by_mean_temperature(clean: DataFrame, k: int = 10, start=None, e
     order = [F.col("mean_f").desc(), F.col("readings").desc(), F.col("pi_id").asc()]
     top = per.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "pi_id", "readings", "mean_f")
+
+
+def device_daily_completeness(readings: DataFrame, interval_s: int = 30) -> DataFrame:
+    """Per device and day of device time: distinct reporting seconds against
+    the slots a board reporting every ``interval_s`` seconds fills in a day.
+
+    ``coverage`` is distinct seconds divided by the expected slots; it can
+    exceed 1 when several boards share one id. Repeats of a reading count
+    once. Rows without an id or time are left out.
+    """
+    t = F.col("datetime_fetched")
+    rows = readings.filter(F.col("pi_id").isNotNull() & t.isNotNull())
+    per = rows.groupBy("pi_id", wall_date(t).alias("reading_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(wall_floor(t, MICROS_PER_SECOND)).alias("seconds"),
+        F.min(t).alias("first_at"),
+        F.max(t).alias("last_at"),
+    )
+    expected = 86400 // interval_s
+    return per.select(
+        "pi_id", "reading_date", "rows", "seconds", F.lit(expected).cast("bigint").alias("expected"),
+        (F.col("seconds") / F.lit(float(expected))).alias("coverage"), "first_at", "last_at",
+    )

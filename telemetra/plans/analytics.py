@@ -245,3 +245,18 @@ SELECT pi_id, reading_date, sum(e) AS expected_rows, sum(l) AS landed_rows,
        sum(greatest(e - l, 0)) AS missing_rows, sum(greatest(l - e, 0)) AS unexpected_rows
 FROM j GROUP BY ALL
 """
+
+
+def device_daily_completeness(spark: SparkSession, tables_dir: str, interval_s: int = 30) -> DataFrame:
+    """Per device and day: distinct reporting seconds against a board's 30-second schedule."""
+    return fleet.device_daily_completeness(_readings(spark, tables_dir), interval_s)
+
+
+DEVICE_DAILY_COMPLETENESS_SQL = """
+SELECT pi_id, CAST(datetime_fetched AS DATE) AS reading_date, count(*) AS rows,
+       count(DISTINCT date_trunc('second', datetime_fetched)) AS seconds, CAST(2880 AS BIGINT) AS expected,
+       count(DISTINCT date_trunc('second', datetime_fetched)) / 2880.0 AS coverage,
+       min(datetime_fetched) AS first_at, max(datetime_fetched) AS last_at
+FROM readings WHERE pi_id IS NOT NULL AND datetime_fetched IS NOT NULL
+GROUP BY ALL
+"""

@@ -260,3 +260,22 @@ def test_plausible_filter_agrees_with_reasons(spark, odd_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     plan = quality.clean_readings(r)._jdf.queryExecution().executedPlan().toString()
     assert "LessThanOrEqual(temperature" in plan
+
+
+def test_completeness_is_zone_free(spark):
+    from telemetra.operators import fleet
+
+    # Made-up readings in the hour a daylight-saving zone skips, and the hour after it.
+    rows = [(dt.datetime(2026, 3, 8, 2, 30, 0), 70.0, 40.0, "x"), (dt.datetime(2026, 3, 8, 3, 30, 0), 70.0, 40.0, "x")]
+    df = spark.createDataFrame(rows, "datetime_fetched timestamp_ntz, temperature double, humidity double, pi_id string")
+    r = fleet.device_daily_completeness(df).collect()[0]
+    assert (r.rows, r.seconds, r.expected) == (2, 2, 2880)
+
+
+def test_gaps_across_a_skipped_hour_use_wall_clock_seconds(spark):
+    # Made-up device times around the hour a daylight-saving zone skips (the session zone has one).
+    rows = [(dt.datetime(2026, 3, 8, 1, 59, 0), 70.0, 40.0, "x"), (dt.datetime(2026, 3, 8, 2, 30, 0), 70.0, 40.0, "x"),
+            (dt.datetime(2026, 3, 8, 3, 10, 0), 70.0, 40.0, "x")]
+    df = spark.createDataFrame(rows, "datetime_fetched timestamp_ntz, temperature double, humidity double, pi_id string")
+    got = sorted(r.gap_s for r in timeseries.reporting_gaps(df, 300).collect())
+    assert got == [1860, 2400]
