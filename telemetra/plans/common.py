@@ -25,11 +25,21 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     return path
 
 
+DATABASE = "telemetry"
+
+
 def write_and_read(spark: SparkSession, df: DataFrame, job: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as a new Parquet table under the shared folder and read it back.
+    """Write ``df`` as a new Parquet table under the shared folder, register it
+    in the catalog as ``telemetry.<job>_<run>`` and read it back.
 
-    Reading the written table cuts the lineage, so a lost executor never
-    forces the source to be recomputed.
+    Each run is a new table version in its own folder. Reading the written
+    table cuts the lineage, so a lost executor never forces the source to be
+    recomputed.
     """
     path = write_parquet(df, workspace.run_dir(spark, job), partition_by)
-    return spark.read.parquet(path).select(*df.columns)
+    name = f"{DATABASE}.{workspace.catalog_name(job)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    if partition_by:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return spark.table(name).select(*df.columns)
