@@ -33,10 +33,13 @@ def stream_table(
     spark: SparkSession,
     tables_dir: str,
     name: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
     """Streaming read of one table with its fixed schema.
 
+    Micro-batches take at most ``max_files_per_trigger`` files, so draining a
+    large backlog proceeds in bounded batches.
+
     A file source needs a folder: a folder table is read directly, and a
     single-file table through its parent folder with a file-name filter.
     """

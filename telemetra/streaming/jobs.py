@@ -93,13 +93,14 @@ def drain_backlog(
 
     Runs ``ingest_stream`` with ``availableNow``: files already committed by
     an earlier run are never read again, and a run with nothing new adds no
-    rows. ``location`` creates the tables there if they are missing.
+    rows. ``location`` creates the tables there if they are missing. Batches
+    take at most 1,000 files unless ``options`` says otherwise.
     """
     if location:
         ensure_readings_tables(spark, readings_table, rejects_table, location)
     from telemetra.sources.connectors import read_messages
 
-    source = read_messages(spark, source_path, options=options)
+    source = read_messages(spark, source_path, options=options or {"maxFilesPerTrigger": 1000})
     await_all(ingest_stream(source, readings_table, rejects_table, checkpoint, AVAILABLE_NOW))
 
 
