@@ -47,3 +47,38 @@ def test_unpack_undoes_pack(spark, payloads):
     packed = wire.pack_envelopes(df).select("request_id", "body")
     got = {r.request_id: (r.position, bytes(r.payload), r.reason) for r in wire.unpack_envelopes(packed).collect()}
     assert got == {i: (0, p, None) for i, p in enumerate(payloads)}
+
+
+# Fragments for made-up payloads that probe the edges of the number and time grammar.
+_num_chars = st.sampled_from(list("0123456789.+-eE ") + ["\t", "\x0b", "\xa0", "١", "_", "F", "d", "x"])
+_num_words = st.sampled_from(["inf", "INF", "Infinity", "nan", "NaN", "-inf", "+nan", "infinit", "1e", ".e5", "1.e5", "+.5", "-0", "0x1p3"])
+_number = st.one_of(st.text(_num_chars, max_size=8), _num_words, numbers.map(str))
+_date = st.one_of(
+    times.map(lambda t: t.strftime("%Y-%m-%d %H:%M:%S")),
+    times.map(lambda t: t.isoformat()),
+    times.map(lambda t: t.strftime("%Y-%m-%dT%H:%M:%SZ")),
+    times.map(lambda t: t.strftime("%Y-%m-%d %H:%M:%S+02:00")),
+    st.sampled_from(["2023-02-30 00:00:00", "2023-13-01 00:00:00", "2023-01-01 24:00:00", "2023-01-01 00:60:00",
+                     "0000-01-01 00:00:00", "2023-01-01 00:00:00.1234567", "2023-1-1 00:00:00", "2023"]),
+)
+_payload = st.one_of(
+    st.tuples(_date, _number, _number, ids, st.sampled_from(["", ",x", ",\r\n"])).map(
+        lambda p: f"{p[0]},{p[1]},{p[2]},{p[3]}{p[4]}".encode()
+    ),
+    st.binary(max_size=40),
+    st.none(),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_payload, min_size=1, max_size=80))
+def test_parse_matches_the_rule_on_generated_payloads(spark, payloads):
+    from tests.reference_impl import parse, same_float
+
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "msg_id bigint, payload binary")
+    for r in ingest.parse_readings(df).collect():
+        want = parse(payloads[r.msg_id])
+        assert r.reject_reason == want[0], (payloads[r.msg_id], r.reject_reason, want[0])
+        if want[0] is None:
+            assert r.datetime_fetched == want[1] and r.pi_id == want[4]
+            assert same_float(r.temperature, want[2]) and same_float(r.humidity, want[3])
