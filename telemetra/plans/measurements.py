@@ -21,7 +21,7 @@ def _readings(spark, tables_dir):
 
 
 def validate_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """CRC-8 verdict for both frames of every sample row."""
+    """CRC-8 check result for both frames of every sample row."""
     return m.validate_frames(_frames(spark, tables_dir)).select("sample_id", "temp_ok", "rh_ok")
 
 
