@@ -135,13 +135,11 @@ def resample_minute_grid(clean: DataFrame, max_fill_min: int = 10, chunk_minutes
     chunks = long_.select(
         "pi_id", "minute", "missing", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks)).alias("c")
     ).repartition("pi_id", "minute", "c")
-    lo = F.col("c") * chunk_minutes + 1
-    hi = F.least(F.col("missing"), (F.col("c") + 1) * chunk_minutes)
+    lo = F.timestamp_add("MINUTE", F.col("c") * chunk_minutes + 1, m)
+    hi = F.timestamp_add("MINUTE", F.least(F.col("missing"), (F.col("c") + 1) * chunk_minutes), m)
     empty = chunks.select(
-        "pi_id", "minute", F.explode(F.sequence(lo, hi)).alias("k")
-    ).select(
         "pi_id",
-        F.timestamp_add("MINUTE", F.col("k"), m).alias("minute"),
+        F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MINUTE"))).alias("minute"),
         F.lit(None).cast("double").alias("mean_f"),
         F.lit(None).cast("double").alias("mean_rh"),
         F.lit(None).cast("boolean").alias("filled"),
