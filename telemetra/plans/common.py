@@ -1,6 +1,6 @@
 """Helpers shared by the named jobs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.operators import ingest
@@ -43,3 +43,30 @@ def write_and_read(spark: SparkSession, df: DataFrame, job: str, partition_by: t
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return spark.table(name).select(*df.columns)
+
+
+def write_split(
+    df: DataFrame,
+    path: str,
+    ok: Column,
+    accepted_cols: list[str],
+    rejected_cols: list[str],
+    partition_by: tuple[str, ...] = (),
+) -> tuple[str, str]:
+    """Write accepted and rejected rows to two folders in one pass.
+
+    The rows are written once, partitioned by ``kind`` (``readings`` or
+    ``rejects``) and then ``partition_by``, so the input is read and
+    transformed once however it splits. Columns a kind does not use are null
+    (Parquet stores them as nothing but null counts). Returns the two folders.
+    """
+    def value(c: str) -> Column:
+        if c in accepted_cols and c in rejected_cols:
+            return F.col(c)
+        return F.when(ok, F.col(c)) if c in accepted_cols else F.when(~ok, F.col(c))
+
+    cols = list(dict.fromkeys([*accepted_cols, *rejected_cols, *partition_by]))
+    kind = F.when(ok, F.lit("readings")).otherwise(F.lit("rejects"))
+    out = df.select(kind.alias("kind"), *[value(c).alias(c) for c in cols])
+    out.write.mode("append").partitionBy("kind", *partition_by).parquet(path)
+    return f"{path}/kind=readings", f"{path}/kind=rejects"

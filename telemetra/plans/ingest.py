@@ -6,7 +6,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from telemetra.functions.timecols import wall_date
 from telemetra.operators import ingest
-from telemetra.plans.common import parsed_messages, write_and_read, write_parquet
+from telemetra.plans.common import parsed_messages, write_and_read, write_split
 from telemetra.schema import READING_COLUMNS, READINGS
 from telemetra.sources import workspace
 from telemetra.sources.tables import read_table
@@ -106,13 +106,20 @@ def backfill_readings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the whole messages table and write readings in one folder per
     device date; rejects go to their own folder.
 
-    Each message row lands in exactly one of the two outputs. The writer sorts
-    each task's rows by date, so a task writes one file per date it holds.
+    One read, one parse and one write: rows are split by kind into
+    ``readings/fetch_date=…`` and ``rejects/`` folders, so each message row
+    lands in exactly one of them. The writer sorts each task's rows by
+    partition, so a task writes one file per date it holds.
     """
-    parsed = parsed_messages(spark, tables_dir)
-    root = workspace.run_dir(spark, "backfill")
-    readings = ingest.conform_readings(parsed).withColumn("fetch_date", wall_date(F.col("datetime_fetched")))
-    write_parquet(readings, f"{root}/readings", partition_by=("fetch_date",))
-    write_parquet(ingest.rejects_of(parsed), f"{root}/rejects")
+    parsed = parsed_messages(spark, tables_dir).withColumn("fetch_date", wall_date(F.col("datetime_fetched")))
+    ok = F.col("reject_reason").isNull()
+    readings, _ = write_split(
+        parsed,
+        workspace.run_dir(spark, "backfill"),
+        ok,
+        [*READING_COLUMNS, "fetch_date"],
+        ["msg_id", "received_at", "payload", "reject_reason"],
+        partition_by=("fetch_date",),
+    )
     schema = StructType(READINGS.fields + [StructField("fetch_date", DateType())])
-    return spark.read.schema(schema).parquet(f"{root}/readings").select(*READING_COLUMNS, "fetch_date")
+    return spark.read.schema(schema).parquet(readings).select(*READING_COLUMNS, "fetch_date")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.operators import ingest, wire
-from telemetra.plans.common import write_parquet
-from telemetra.sources.connectors import publish_messages
+from telemetra.plans.common import write_split
 from telemetra.schema import READING_COLUMNS
 from telemetra.sources import workspace
+from telemetra.sources.connectors import publish_messages
 from telemetra.sources.tables import read_table
 
 
@@ -62,11 +62,15 @@ def request_log_readings(requests: DataFrame):
 
 def ingest_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recover readings from the request log; rejects go to their own output."""
-    readings, rejects = request_log_readings(read_table(spark, tables_dir, "publish_requests"))
-    root = workspace.run_dir(spark, "request_log")
-    write_parquet(rejects, f"{root}/rejects")
-    write_parquet(readings, f"{root}/readings")
-    return spark.read.parquet(f"{root}/readings").select("request_id", "position", *READING_COLUMNS)
+    parsed = request_log_parsed(read_table(spark, tables_dir, "publish_requests"))
+    readings, _ = write_split(
+        parsed,
+        workspace.run_dir(spark, "request_log"),
+        F.col("reject_reason").isNull(),
+        ["request_id", "position", *READING_COLUMNS],
+        ["request_id", "position", "reject_reason"],
+    )
+    return spark.read.parquet(readings).select("request_id", "position", *READING_COLUMNS)
 
 
 def publish_device_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
