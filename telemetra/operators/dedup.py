@@ -17,7 +17,12 @@ from telemetra.schema import READING_COLUMNS
 from telemetra.streaming.horizon import drop_repeats, drop_repeats_stream
 
 
-def drop_redeliveries(df: DataFrame, within_s: float | None = None, time_col: str = "received_at", keys=tuple(READING_COLUMNS)) -> DataFrame:
+def drop_redeliveries(
+    df: DataFrame,
+    within_s: float | None = None,
+    time_col: str = "received_at",
+    keys=tuple(READING_COLUMNS),
+) -> DataFrame:
     """Batch repeat removal over accepted readings carrying ``time_col``."""
     if within_s is None:
         return df.groupBy(*keys).agg(F.min(time_col).alias("first_" + time_col), F.count(F.lit(1)).alias("copies"))

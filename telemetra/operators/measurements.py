@@ -80,7 +80,9 @@ def convert_temperature(df: DataFrame, to: str = "C", source: str = "temperature
     raise ValueError("to must be 'C' or 'F'")
 
 
-def with_dew_point(df: DataFrame, temp_c: str = "temperature_c", humidity: str = "humidity", target: str = "dew_point_c") -> DataFrame:
+def with_dew_point(
+    df: DataFrame, temp_c: str = "temperature_c", humidity: str = "humidity", target: str = "dew_point_c"
+) -> DataFrame:
     """Add the Magnus-formula dew point in Celsius."""
     return df.withColumn(target, ps.dew_point(F.col(temp_c), F.col(humidity)))
 

@@ -125,7 +125,10 @@ def detect_faults(
         "pi_id",
         "day",
         F.array(
-            F.when(imp_share > implausible_share_limit, F.struct(F.lit("implausible_values").alias("kind"), imp_share.alias("score"))),
+            F.when(
+                imp_share > implausible_share_limit,
+                F.struct(F.lit("implausible_values").alias("kind"), imp_share.alias("score")),
+            ),
             F.when(
                 (F.col("clean_rows") >= stuck_min_readings) & (F.col("temps") == 1) & (F.col("hums") == 1),
                 F.struct(F.lit("stuck_sensor").alias("kind"), F.col("clean_rows").cast("double").alias("score")),

@@ -58,7 +58,9 @@ def with_neighbours(
     # Null-safe keys: an inner equi-join would make Catalyst add not-null
     # filters to one side only, and the two identical shuffles of the rows
     # (under the window and under the summary) would no longer be reused.
-    summary = summary.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col("_b").alias("_s_b"), "_bprev", "_bnext", "_offset")
+    summary = summary.select(
+        *[F.col(k).alias(f"_s_{k}") for k in keys], F.col("_b").alias("_s_b"), "_bprev", "_bnext", "_offset"
+    )
     cond = [x[k].eqNullSafe(summary[f"_s_{k}"]) for k in keys] + [x["_b"].eqNullSafe(summary["_s_b"])]
     out = x.join(summary, on=cond, how="inner")
     return out.select(

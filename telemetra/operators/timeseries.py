@@ -56,9 +56,9 @@ def device_uptime_sessions(readings: DataFrame, gap_s: int = 300) -> DataFrame:
     prev, nxt = F.col("prev.datetime_fetched"), F.col("next.datetime_fetched")
     opens = prev.isNull() | (_diff_micros(t, prev) > limit)
     closes = nxt.isNull() | (_diff_micros(nxt, t) > limit)
-    edges = n.select("pi_id", "datetime_fetched", F.col("rank").alias("pos"), opens.alias("opens"), closes.alias("closes")).filter(
-        F.col("opens") | F.col("closes")
-    )
+    edges = n.select(
+        "pi_id", "datetime_fetched", F.col("rank").alias("pos"), opens.alias("opens"), closes.alias("closes")
+    ).filter(F.col("opens") | F.col("closes"))
     paired = with_neighbours(edges, ["pi_id"], ["datetime_fetched"], ["pos"], wall_floor(t, DAY_MICROS))
     closing = paired.filter(F.col("closes"))
     start = F.when(F.col("opens"), t).otherwise(F.col("prev.datetime_fetched"))

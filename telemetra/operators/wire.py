@@ -128,7 +128,9 @@ def frames_to_messages(df: DataFrame, keep: tuple[str, ...] = ("sample_id",)) ->
     return encode_messages(out)
 
 
-def generate_messages(spark, num: int, devices=("1", "2"), start: str = "2026-10-01 00:00:00", step_s: int = 5, seed: int = 0) -> DataFrame:
+def generate_messages(
+    spark, num: int, devices=("1", "2"), start: str = "2026-10-01 00:00:00", step_s: int = 5, seed: int = 0
+) -> DataFrame:
     """Load-test messages like the test publisher's: a timestamp, two random
     three-digit numbers and a device drawn from ``devices``.
 
