@@ -1,0 +1,38 @@
+"""The bucketed neighbour helper against a plain sort, with one hot key."""
+
+import random
+
+from pyspark.sql import functions as F
+
+from telemetra.operators.sequence import with_neighbours
+
+
+def test_neighbours_match_a_plain_sort(spark):
+    rng = random.Random(11)
+    rows = []
+    # Made-up sequence: a hot key with thousands of rows over uneven buckets and gaps, plus small keys.
+    for t in rng.sample(range(200_000), 6000):
+        rows.append(("hot", t, rng.random()))
+    for key in ("a", "b", "c"):
+        for t in rng.sample(range(200_000), rng.randint(1, 5)):
+            rows.append((key, t, rng.random()))
+    df = spark.createDataFrame(rows, "k string, t long, v double")
+    bucket = F.floor(F.col("t") / F.lit(997)) * F.when(F.col("t") > 150_000, 3).otherwise(1)
+    got = {
+        (r.k, r.t): r
+        for r in with_neighbours(df, ["k"], ["t"], ["v"], bucket).collect()
+    }
+    by_key = {}
+    for k, t, v in rows:
+        by_key.setdefault(k, []).append((t, v))
+    assert len(got) == len(rows)
+    for k, seq in by_key.items():
+        seq.sort()
+        for i, (t, v) in enumerate(seq):
+            r = got[(k, t)]
+            assert r.rank == i + 1
+            assert (r.prev is None) == (i == 0) and (r.next is None) == (i == len(seq) - 1)
+            if i > 0:
+                assert (r.prev.t, r.prev.v) == seq[i - 1]
+            if i < len(seq) - 1:
+                assert (r.next.t, r.next.v) == seq[i + 1]
