@@ -1,5 +1,7 @@
 """Plain-Python statements of the rules, used as brute-force checks."""
 
+import base64
+import binascii
 import datetime as dt
 import math
 import re
@@ -66,3 +68,23 @@ def same_float(a, b, tol=0.0):
     if math.isinf(a) or math.isinf(b):
         return a == b
     return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+
+
+_B64 = re.compile(r"[A-Za-z0-9+/]*={0,2}")
+
+
+def unbase64_rule(s):
+    """Standard base64 with line breaks ignored, missing padding accepted and
+    no padding beyond what the length calls for; None when invalid."""
+    if not isinstance(s, str):
+        return None
+    s = s.replace("\r", "").replace("\n", "")
+    if not _B64.fullmatch(s):
+        return None
+    core = s.rstrip("=")
+    if len(core) % 4 == 1 or len(s) - len(core) > (-len(core)) % 4:
+        return None
+    try:
+        return base64.b64decode(core + "=" * ((-len(core)) % 4), validate=True)
+    except binascii.Error:
+        return None

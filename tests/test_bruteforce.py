@@ -2,11 +2,9 @@
 on the odd tables (nulls, repeats, repeated keys)."""
 
 import base64
-import binascii
 import datetime as dt
 import json
 import math
-import re
 from collections import defaultdict
 
 import pytest
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 
 from telemetra.plans import analytics, measurements, streams, transport, wire
 from telemetra.sources.tables import read_table
-from tests.reference_impl import crc8, parse, same_float
+from tests.reference_impl import crc8, parse, same_float, unbase64_rule
 
 
 def _stamp(clock):
@@ -140,24 +138,6 @@ def test_pack_envelopes(spark, odd_dir):
         assert base64.b64decode(d["messages"][0]["data"], validate=True) in payloads[r.msg_id]
 
 
-_B64 = re.compile(r"[A-Za-z0-9+/]*={0,2}")
-
-
-def _unb64(s):
-    if not isinstance(s, str):
-        return None
-    s = s.replace("\r", "").replace("\n", "")
-    if not _B64.fullmatch(s):
-        return None
-    core = s.rstrip("=")
-    if len(core) % 4 == 1 or len(s) - len(core) > (-len(core)) % 4:
-        return None
-    try:
-        return base64.b64decode(core + "=" * ((-len(core)) % 4), validate=True)
-    except binascii.Error:
-        return None
-
-
 def _unpack(body):
     try:
         d = json.loads(body) if body is not None else None
@@ -168,7 +148,7 @@ def _unpack(body):
     out = []
     for i, el in enumerate(d["messages"]):
         data = el.get("data") if isinstance(el, dict) else None
-        p = _unb64(data)
+        p = unbase64_rule(data)
         out.append((i, p, None if p is not None else "bad_base64"))
     return out
 

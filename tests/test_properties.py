@@ -1,5 +1,6 @@
 """Round-trip laws over generated inputs: parsing undoes encoding, unpacking undoes packing."""
 
+import base64
 import datetime as dt
 import math
 
@@ -82,3 +83,24 @@ def test_parse_matches_the_rule_on_generated_payloads(spark, payloads):
         if want[0] is None:
             assert r.datetime_fetched == want[1] and r.pi_id == want[4]
             assert same_float(r.temperature, want[2]) and same_float(r.humidity, want[3])
+
+
+# Made-up base64-ish strings: valid data, broken padding, line breaks, spaces and stray characters.
+_b64_chars = st.sampled_from(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdef0123456789+/=") + ["\n", "\r", " ", "!", "-", "_"])
+_b64_text = st.one_of(
+    st.text(_b64_chars, max_size=24),
+    st.binary(max_size=30).map(lambda b: base64.b64encode(b).decode()),
+    st.binary(max_size=30).map(lambda b: base64.b64encode(b).decode().rstrip("=")),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(_b64_text, st.none()), min_size=1, max_size=60))
+def test_strict_base64_matches_the_rule(spark, texts):
+    from telemetra.functions.base64 import with_unbase64
+    from tests.reference_impl import unbase64_rule
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, data string")
+    for r in with_unbase64(df, "data", "payload").collect():
+        want = unbase64_rule(texts[r.i])
+        assert (None if r.payload is None else bytes(r.payload)) == want, repr(texts[r.i])
