@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from telemetra.operators import fleet, quality, timeseries, transport
+from telemetra.operators import quality, timeseries, transport
 from telemetra.plans import analytics
 from telemetra.plans import transport as transport_plans
 from telemetra.plans.common import accepted_messages
@@ -226,7 +226,6 @@ def test_silences_batch_form(spark, odd_dir):
         t = np.sort(g.t.values)
         n += int(np.sum(np.diff(t) > 600_000_000))
     assert got == n
-    assert fleet is not None
 
 
 def test_reconcile_counts_multiset_differences(spark):

@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from telemetra.plans import analytics, measurements, streams, transport, wire
+from telemetra.plans import analytics, measurements, streams, wire
 from telemetra.sources.tables import read_table
 from tests.reference_impl import crc8, parse, same_float, unbase64_rule
 
@@ -223,4 +223,3 @@ def test_stream_calibrate_frames_equals_batch(spark, odd_dir):
     s = streams.stream_calibrate_frames(spark, odd_dir)
     b = wire.frames_to_messages(spark, odd_dir).select("datetime_fetched", "temperature", "humidity", "pi_id")
     assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
-    assert transport is not None

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from telemetra.operators import ingest
 from telemetra.sources.tables import read_table
@@ -103,4 +102,3 @@ def test_parse_plan_has_no_python_and_one_codegen_stage(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "Exchange" not in plan
-    assert F is not None

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemetra.operators import ingest
-from telemetra.schema import MESSAGES, READING_COLUMNS, SENSOR_FRAMES
+from telemetra.schema import MESSAGES, READING_COLUMNS
 from telemetra.sources.connectors import read_messages
 from telemetra.sources.tables import read_table
 from telemetra.streaming import jobs
@@ -121,7 +121,6 @@ def test_monitors_equal_their_batch_forms(spark, scratch, small_dir):
     last = jobs.latest_versions(spark, f"{scratch}/s", ["pi_id"], seen.columns)
     assert last.agg(F.sum("messages")).first()[0] == acc.count()
     assert os.path.isdir(f"{scratch}/s")
-    assert SENSOR_FRAMES is not None
 
 
 def test_drain_backlog_runs_pick_up_only_new_files(spark, scratch):
