@@ -35,7 +35,7 @@ def jobs() -> dict:
 def main(argv=None) -> int:
     available = jobs()
     parser = argparse.ArgumentParser(prog="python -m telemetra", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=sorted(available))
+    parser.add_argument("job", choices=sorted(available), metavar="JOB", help="one of: " + ", ".join(sorted(available)))
     parser.add_argument("tables_dir")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
