@@ -7,10 +7,10 @@ what the data length calls for. Anything else is invalid. Spark's
 so validation is explicit and the decoder only ever sees canonical input.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ALPHABET_PATTERN = r"^[A-Za-z0-9+/]*={0,2}$"
+_ALPHABET_PATTERN = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def with_unbase64(df: DataFrame, source: str, target: str) -> DataFrame:
@@ -21,7 +21,7 @@ def with_unbase64(df: DataFrame, source: str, target: str) -> DataFrame:
     per row.
     """
     df = df.withColumn("_b64", F.regexp_replace(F.col(source), r"[\r\n]", ""))
-    df = df.withColumn("_b64core", F.regexp_replace(F.col("_b64"), "=+$", ""))
+    df = df.withColumn("_b64core", F.regexp_replace(F.col("_b64"), r"=+\z", ""))
     core_len = F.length("_b64core")
     pads = F.length("_b64") - core_len
     needed = (F.lit(4) - core_len % 4) % 4
@@ -29,13 +29,3 @@ def with_unbase64(df: DataFrame, source: str, target: str) -> DataFrame:
     padded = F.concat(F.col("_b64core"), F.repeat(F.lit("="), needed))
     return df.withColumn(target, F.when(valid, F.unbase64(padded))).drop("_b64", "_b64core")
 
-
-def strict_unbase64(data: Column) -> Column:
-    """Column form of ``with_unbase64`` for single use in one projection."""
-    cleaned = F.regexp_replace(data, r"[\r\n]", "")
-    core = F.regexp_replace(cleaned, "=+$", "")
-    core_len = F.length(core)
-    pads = F.length(cleaned) - core_len
-    needed = (F.lit(4) - core_len % 4) % 4
-    valid = cleaned.rlike(_ALPHABET_PATTERN) & (core_len % 4 != 1) & (pads <= needed)
-    return F.when(valid, F.unbase64(F.concat(core, F.repeat(F.lit("="), needed))))

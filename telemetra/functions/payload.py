@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 # A number field after trimming ASCII white space: an optional sign with digits
 # and an optional point (or a point and digits) and an optional exponent, or an
 # unsigned inf, infinity or nan in any case. Group 1 is the trimmed number.
-NUMBER_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity|nan))\s*$"
+NUMBER_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity|nan))\s*\z"
 
 # The datetime field: date, a space or T, time, and up to six fraction digits.
-DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # Reject reasons of the parse rule, in the order they are checked.
 REJECT_REASONS = (

@@ -28,7 +28,8 @@ def stamp_samples(df: DataFrame, clock: str = "clock", target: str = "sampled_at
     c = F.col(clock)
     parts = [F.get(c, i) for i in CLOCK_FIELDS]
     ts = F.try_make_timestamp_ntz(*parts)
-    return df.withColumn(target, F.when(F.size(c) >= 7, ts))
+    # Second 60 would be taken as the start of the next minute.
+    return df.withColumn(target, F.when((F.size(c) >= 7) & parts[-1].between(0, 59), ts))
 
 
 def encode_messages(df: DataFrame, target: str = "payload") -> DataFrame:
@@ -62,10 +63,16 @@ def unpack_envelopes(df: DataFrame, body: str = "body", keep: tuple[str, ...] =
     A body that is null, not a JSON object, or whose ``messages`` is not a
     non-empty array gives one row with ``reason = 'bad_envelope'``. An element
     whose ``data`` is missing, not a string or not valid base64 gives
-    ``bad_base64``. Extra keys and layout white space are ignored.
+    ``bad_base64``. Extra keys, also repeated ones, and layout white space are
+    ignored; text after the object makes a body invalid.
     """
-    staged = df.select(*keep, F.try_parse_json(F.col(body)).alias("_json"))
-    staged = staged.select(*keep, F.try_variant_get(F.col("_json"), "$.messages", "array<variant>").alias("_arr"))
+    # Read as the only element of an array, a body with anything behind it
+    # gives no element or more than one.
+    listed = F.concat(F.lit("["), F.col(body), F.lit("]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    staged = df.select(*keep, F.from_json(listed, "array<struct<messages: array<variant>>>", strict).alias("_json"))
+    messages = F.when(F.size("_json") == 1, F.get("_json", F.lit(0))["messages"])
+    staged = staged.select(*keep, messages.alias("_arr"))
     staged = staged.select(*keep, F.when(F.size("_arr") > 0, F.col("_arr")).alias("_arr"))
     exploded = staged.select(*keep, F.posexplode_outer("_arr").alias("_pos", "_el"))
     exploded = exploded.withColumn("_dv", F.try_variant_get(F.col("_el"), "$.data", "variant"))
