@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import utc_date, utc_hour, wall_micros
-from telemetra.sources import workspace
 
 
 def repost_rate_by_device(accepted: DataFrame) -> DataFrame:
@@ -56,97 +55,33 @@ def delivery_latency_quantiles(messages: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-def exact_rank_value(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    rank,
-    accuracy: int = 10000,
-    grid: int = 1000,
-    max_candidates: int = 50000,
-    extra_aggs: tuple = (),
-) -> DataFrame:
+def exact_rank_value(df: DataFrame, keys: list[str], value: str, rank, extra_aggs: tuple = ()) -> DataFrame:
     """The value at a 1-based ``rank`` (a column expression of ``n``) per key, exactly.
 
-    Sorting or collecting a whole group would put a hot key's values in one
-    task. Instead each pass takes an approximate quantile grid (``grid`` + 1
-    points, rank error at most n/accuracy) of each key's remaining candidate
-    values and keeps only the grid cell that must contain the target rank,
-    counting the values that fall below it. Each pass shrinks the candidates
-    by about 2/grid + 4/accuracy; once no key has more than
-    ``max_candidates`` left, the exact value is picked from the sorted
-    candidates. Returns ``keys``, ``n``, the ``extra_aggs`` (aggregates over
-    the same rows, computed in the counting pass) and ``value_at_rank``.
+    Values are counted per key and whole number, which tells between which two
+    whole numbers the rank lies; the distinct values there are counted in turn.
+    Only counts are ordered, so a hot key's rows never meet in one task.
+    Returns ``keys``, ``n``, the ``extra_aggs`` and ``value_at_rank``.
     """
-    eps = 1.0 / accuracy
-    probs = [i / grid for i in range(grid + 1)]
-    workspace.ensure_checkpoint_dir(df.sparkSession)
-    v = F.col(value)
-    # Every pass reads the same rows: materialise them once in the shared
-    # checkpoint folder instead of recomputing their lineage per pass.
-    source = df.select(*keys, value).checkpoint()
-    base = source.filter(v.isNotNull())
-    counted = source.groupBy(*keys).agg(
-        F.count(v).alias("n"), *extra_aggs
-    )
-    extras = [c for c in counted.columns if c not in (*keys, "n")]
-    # Small (one row per key) and read several times: written once.
-    counted = counted.checkpoint()
-    state = counted.select(
-        *keys,
-        "n",
-        rank.cast("long").alias("_k"),
-        F.lit(float("-inf")).alias("_lo"),
-        F.lit(float("inf")).alias("_hi"),
-        F.lit(0).cast("long").alias("_below"),
-    )
-    biggest = counted.agg(F.max("n")).first()[0] or 0
-    while True:
-        joined = base.join(state, on=keys, how="inner")
-        if biggest <= max_candidates:
-            break
-        inside = joined.filter((v >= F.col("_lo")) & (v <= F.col("_hi")))
-        q = inside.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_c"), F.percentile_approx(value, probs, accuracy).alias("_g")
-        )
-        # Target position among the candidates, as a fraction, and the grid
-        # points bracketing it with the summary's rank error on both sides.
-        frac = (F.col("_k") - F.col("_below")) / F.col("_c")
-        lo_i = F.greatest(F.lit(0), F.floor((frac - F.lit(2 * eps)) * grid)).cast("int") + 1
-        hi_i = F.least(F.lit(grid), F.ceil((frac + F.lit(2 * eps)) * grid)).cast("int") + 1
-        nxt = state.join(q, on=keys, how="left").select(
-            *keys,
-            "n",
-            "_k",
-            F.when(F.col("_c") > max_candidates, F.element_at("_g", lo_i)).otherwise(F.col("_lo")).alias("_lo"),
-            F.when(F.col("_c") > max_candidates, F.element_at("_g", hi_i)).otherwise(F.col("_hi")).alias("_hi"),
-            "_below",
-        )
-        below = joined.join(nxt.select(*keys, F.col("_lo").alias("_nlo")), on=keys).groupBy(*keys).agg(
-            F.sum(F.when(v < F.col("_nlo"), 1).otherwise(0)).cast("long").alias("_nb")
-        )
-        state = nxt.drop("_below").join(below, on=keys, how="left").select(
-            *keys, "n", "_k", "_lo", "_hi", F.coalesce(F.col("_nb"), F.lit(0)).cast("long").alias("_below")
-        )
-        state = state.checkpoint()
-        sizes = base.join(state, on=keys).filter((v >= F.col("_lo")) & (v <= F.col("_hi"))).groupBy(*keys).count()
-        biggest = sizes.agg(F.max("count")).first()[0] or 0
-    per = joined.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        F.first("_k").alias("_k"),
-        F.first("_below").alias("_below"),
-        F.array_sort(F.collect_list(F.when((v >= F.col("_lo")) & (v <= F.col("_hi")), v))).alias("_cand"),
-    )
-    pos = (F.col("_k") - F.col("_below")).cast("int")
-    out = per.select(*keys, "n", F.element_at("_cand", pos).alias("value_at_rank"))
-    if extras:
-        out = out.join(counted.select(*keys, *extras), on=keys)
-    return out
+    totals = df.groupBy(*keys).agg(F.count(value).alias("n"), *extra_aggs)
+    cells = df.filter(F.col(value).isNotNull()).withColumn("_cell", F.floor(value))
+
+    def at_rank(counts: DataFrame, order: str) -> DataFrame:
+        """The row of each key in whose count the rank ``_k`` falls, and the rank in it."""
+        upto = F.sum("_c").over(Window.partitionBy(*keys).orderBy(order))
+        placed = counts.withColumn("_upto", upto).filter((F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_c") < F.col("_k")))
+        return placed.withColumn("_k", F.col("_k") - F.col("_upto") + F.col("_c")).drop("_upto", "_c")
+
+    ranks = totals.select(*keys, rank.cast("long").alias("_k"))
+    cell = at_rank(cells.groupBy(*keys, "_cell").agg(F.count("*").alias("_c")).join(ranks, keys), "_cell")
+    values = cells.join(cell, [*keys, "_cell"]).groupBy(*keys, "_k", value).agg(F.count("*").alias("_c"))
+    found = at_rank(values, value).select(*keys, F.col(value).alias("value_at_rank"))
+    return totals.join(found, keys)
 
 
-def exact_lower_median(df: DataFrame, keys: list[str], value: str, **kwargs) -> DataFrame:
+def exact_lower_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Exact lower median (the value at position ceil(n/2)) per key, with ``n``."""
-    out = exact_rank_value(df, keys, value, F.ceil(F.col("n") / F.lit(2)), **kwargs)
+    out = exact_rank_value(df, keys, value, F.ceil(F.col("n") / F.lit(2)))
     return out.withColumnRenamed("value_at_rank", "median")
 
 

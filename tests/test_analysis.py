@@ -54,16 +54,17 @@ def test_resample_matches_brute_force(spark, odd_dir):
             assert r.mean_f == pytest.approx(f, rel=1e-12) and r.mean_rh == pytest.approx(h, rel=1e-12)
 
 
-def test_exact_lower_median_bracket_path(spark):
+def test_exact_lower_median_with_ties_and_a_hot_key(spark):
     rng = np.random.default_rng(3)
     hot = np.round(rng.normal(0, 5, 30001), 1)  # many ties, one hot key
     rows = [("hot", float(v)) for v in hot] + [("small", float(v)) for v in [5.0, 1.0, 3.0, 2.0]] + [("one", 7.0)]
+    rows += [("equal", 2.5)] * 60_000
     df = spark.createDataFrame(rows, "k string, v double")
     got = {
         r.k: (r.n, r.median)
-        for r in transport.exact_lower_median(df, ["k"], "v", accuracy=1000, grid=50, max_candidates=500).collect()
+        for r in transport.exact_lower_median(df, ["k"], "v").collect()
     }
-    for key, vals in (("hot", sorted(hot)), ("small", [1.0, 2.0, 3.0, 5.0]), ("one", [7.0])):
+    for key, vals in (("hot", sorted(hot)), ("small", [1.0, 2.0, 3.0, 5.0]), ("one", [7.0]), ("equal", [2.5] * 60_000)):
         n = len(vals)
         assert got[key] == (n, float(vals[math.ceil(n / 2) - 1]))
 
