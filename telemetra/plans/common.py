@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from telemetra.operators import ingest
 from telemetra.sources import workspace
@@ -70,3 +71,11 @@ def write_split(
     out = df.select(kind.alias("kind"), *[value(c).alias(c) for c in cols])
     out.write.mode("append").partitionBy("kind", *partition_by).parquet(path)
     return f"{path}/kind=readings", f"{path}/kind=rejects"
+
+
+def read_readings(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The accepted rows that ``write_split`` wrote to ``path``; none if it
+    accepted none."""
+    kind = StructField("kind", StringType())
+    rows = spark.read.schema(StructType([*schema.fields, kind])).parquet(path)
+    return rows.filter(F.col("kind") == "readings").select(*schema.names)

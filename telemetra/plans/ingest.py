@@ -6,7 +6,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from telemetra.functions.timecols import wall_date
 from telemetra.operators import ingest
-from telemetra.plans.common import parsed_messages, write_and_read, write_split
+from telemetra.plans.common import parsed_messages, read_readings, write_and_read, write_split
 from telemetra.schema import READING_COLUMNS, READINGS
 from telemetra.sources import workspace
 from telemetra.sources.tables import read_table
@@ -113,13 +113,14 @@ def backfill_readings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     parsed = parsed_messages(spark, tables_dir).withColumn("fetch_date", wall_date(F.col("datetime_fetched")))
     ok = F.col("reject_reason").isNull()
-    readings, _ = write_split(
+    path = workspace.run_dir(spark, "backfill")
+    write_split(
         parsed,
-        workspace.run_dir(spark, "backfill"),
+        path,
         ok,
         [*READING_COLUMNS, "fetch_date"],
         ["msg_id", "received_at", "payload", "reject_reason"],
         partition_by=("fetch_date",),
     )
     schema = StructType(READINGS.fields + [StructField("fetch_date", DateType())])
-    return spark.read.schema(schema).parquet(readings).select(*READING_COLUMNS, "fetch_date")
+    return read_readings(spark, path, schema)

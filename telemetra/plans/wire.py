@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.operators import ingest, wire
-from telemetra.plans.common import write_split
+from telemetra.plans.common import read_readings, write_split
 from telemetra.schema import READING_COLUMNS
 from telemetra.sources import workspace
 from telemetra.sources.connectors import publish_messages
@@ -63,14 +63,15 @@ def request_log_readings(requests: DataFrame):
 def ingest_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recover readings from the request log; rejects go to their own output."""
     parsed = request_log_parsed(read_table(spark, tables_dir, "publish_requests"))
-    readings, _ = write_split(
+    path = workspace.run_dir(spark, "request_log")
+    write_split(
         parsed,
-        workspace.run_dir(spark, "request_log"),
+        path,
         F.col("reject_reason").isNull(),
         ["request_id", "position", *READING_COLUMNS],
         ["request_id", "position", "reject_reason"],
     )
-    return spark.read.parquet(readings).select("request_id", "position", *READING_COLUMNS)
+    return read_readings(spark, path, parsed.select("request_id", "position", *READING_COLUMNS).schema)
 
 
 def publish_device_frames(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,6 +45,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/telemetra/{job}/{uuid.uuid4().hex}"
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, if missing, wherever Spark can write."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def catalog_name(prefix: str) -> str:
     """A table name unique to one run, for jobs whose table is not given."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

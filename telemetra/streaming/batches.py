@@ -2,11 +2,12 @@
 
 One ``foreachBatch`` query reads and prepares each micro-batch once (kept
 with ``persist`` while its outputs are written) and writes every output into
-the partition or folder of that batch id: a catalog table partitioned by
-``ingest_batch`` through ``INSERT OVERWRITE … PARTITION``, or a folder
-``<path>/ingest_batch=<id>`` by overwrite. A batch replayed after a failure
-therefore replaces exactly its own rows, and the source is read once however
-many outputs there are.
+the partition or folder of that query and batch id: a catalog table partitioned
+by ``ingest_query`` and ``ingest_batch`` through ``INSERT OVERWRITE …
+PARTITION``, or a folder by overwrite. A query keeps its id across restarts and
+has a new one with a new checkpoint, so a batch replayed after a failure
+replaces exactly its own rows, and several streams can fill one table. The
+source is read once however many outputs there are.
 """
 
 import uuid
@@ -16,28 +17,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "ingest_batch"
+QUERY_COLUMN = "ingest_query"
 
 Output = tuple[str, str, Callable[[DataFrame, int], DataFrame]]
 
 
 def write_batch(df: DataFrame, kind: str, target: str, batch_id: int) -> None:
-    """Replace the rows of micro-batch ``batch_id`` in a table or folder."""
+    """Replace the rows that the running query's micro-batch ``batch_id`` has
+    in a table or folder."""
+    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
     if kind == "table":
         # A static partition spec replaces exactly that partition, whatever
         # the session's partition overwrite mode.
         spark = df.sparkSession
-        cols = [c for c in spark.table(target).columns if c != BATCH_COLUMN]
+        cols = [c for c in spark.table(target).columns if c not in (QUERY_COLUMN, BATCH_COLUMN)]
         view = f"telemetra_batch_{uuid.uuid4().hex}"
         df.select(*cols).createOrReplaceTempView(view)
         try:
             names = ", ".join(f"`{c}`" for c in cols)
             spark.sql(
-                f"INSERT OVERWRITE TABLE {target} PARTITION ({BATCH_COLUMN} = {int(batch_id)}) SELECT {names} FROM {view}"
+                f"INSERT OVERWRITE TABLE {target} PARTITION ({QUERY_COLUMN} = '{query}', {BATCH_COLUMN} = {int(batch_id)}) "
+                f"SELECT {names} FROM {view}"
             )
         finally:
             spark.catalog.dropTempView(view)
     elif kind == "path":
-        df.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
+        df.write.mode("overwrite").parquet(f"{target}/{QUERY_COLUMN}={query}/{BATCH_COLUMN}={batch_id}")
     else:
         raise ValueError(f"unknown output kind {kind!r}")
 

@@ -14,10 +14,9 @@ arrival. Output and state go to folders named by batch id, so a batch
 replayed after a failure rewrites exactly its own output.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from telemetra.streaming.batches import write_batch
 
@@ -63,13 +62,6 @@ def drop_repeats(rows: DataFrame, keys: list[str], time_col: str, within_s: floa
     return keep_first_within(rows, keys, time_col, within_s)[0]
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def horizon_keep(
     batch: DataFrame, batch_id: int, keys: list[str], time_col: str, within_s: float, state_root: str
 ) -> DataFrame:
@@ -81,9 +73,9 @@ def horizon_keep(
     """
     spark = batch.sparkSession
     within_us = int(within_s * 1_000_000)
-    prev = read_or_none(spark, f"{state_root}/batch={batch_id - 1}")
-    if prev is not None:
-        prev = prev.select(*keys, _LAST)
+    prev = None
+    if batch_id > 0:
+        prev = spark.read.parquet(f"{state_root}/batch={batch_id - 1}").select(*keys, _LAST)
     kept, last = keep_first_within(batch, keys, time_col, within_s, prev)
     newest = batch.agg(F.max(F.unix_micros(F.col(time_col)))).first()[0]
     if prev is not None:
@@ -98,7 +90,7 @@ def horizon_batch_step(
     keys: list[str], time_col: str, within_s: float, out_path: str, state_root: str, columns: list[str]
 ):
     """The per-micro-batch step of ``drop_repeats_stream``: kept rows go to
-    ``out_path/ingest_batch=<id>`` by overwrite."""
+    the folder of the query and batch by overwrite."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several writes; keep it rather than re-reading the source.
@@ -120,7 +112,11 @@ def drop_repeats_stream(
     columns: list[str] | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Stream form: kept rows land in ``out_path/ingest_batch=<id>``."""
+    """Stream form: kept rows land under ``out_path``, in a folder per batch.
+
+    Which rows are repeats depends on the order of arrival, so a backlog must
+    come in one batch or in the order of ``time_col``.
+    """
     step = horizon_batch_step(keys, time_col, within_s, out_path, f"{checkpoint}/horizon", columns or source.columns)
     return (
         source.writeStream.option("checkpointLocation", checkpoint)

@@ -10,14 +10,15 @@ so a restart neither repeats nor loses rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from telemetra.operators import ingest
 from telemetra.schema import READING_COLUMNS, READING_COMMENTS, READINGS, REJECTS
 from telemetra.sources.connectors import ensure_table
-from telemetra.streaming.batches import BATCH_COLUMN, per_batch
+from telemetra.sources.workspace import make_folder
+from telemetra.streaming.batches import BATCH_COLUMN, QUERY_COLUMN, per_batch
 from telemetra.streaming.horizon import horizon_keep
-from telemetra.streaming.state import silences_stream
+from telemetra.streaming.state import arrival_spans
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -25,21 +26,27 @@ AVAILABLE_NOW = {"availableNow": True}
 def ensure_readings_tables(spark: SparkSession, readings_table: str, rejects_table: str | None, location: str) -> None:
     """Create the readings and rejects tables (with column comments) if missing.
 
-    Both are Parquet tables partitioned by ``ingest_batch``, the micro-batch
-    that wrote the rows (lineage, and the unit a replay overwrites).
+    Both are Parquet tables partitioned by the streaming query and micro-batch
+    that wrote the rows (lineage, and the unit a replay overwrites). Tables
+    created over the files of an earlier session find their partitions again.
     """
-    batch = StructField(BATCH_COLUMN, LongType())
-    note = {BATCH_COLUMN: "Micro-batch that landed the row"}
+    landed = [StructField(QUERY_COLUMN, StringType()), StructField(BATCH_COLUMN, LongType())]
+    note = {QUERY_COLUMN: "Streaming query that landed the row", BATCH_COLUMN: "Its micro-batch"}
     ensure_table(
-        spark, readings_table, f"{location}/readings", StructType(READINGS.fields + [batch]),
-        comments={**READING_COMMENTS, **note}, partition_by=(BATCH_COLUMN,),
+        spark, readings_table, f"{location}/readings", StructType(READINGS.fields + landed),
+        comments={**READING_COMMENTS, **note}, partition_by=(QUERY_COLUMN, BATCH_COLUMN),
     )
     if rejects_table:
         ensure_table(
-            spark, rejects_table, f"{location}/rejects", StructType(REJECTS.fields + [batch]),
+            spark, rejects_table, f"{location}/rejects", StructType(REJECTS.fields + landed),
             comments={"reject_reason": "First parse check the message failed", "payload": "Bytes as received", **note},
-            partition_by=(BATCH_COLUMN,),
+            partition_by=(QUERY_COLUMN, BATCH_COLUMN),
         )
+    for table, folder in ((readings_table, "readings"), (rejects_table, "rejects")):
+        if not table:
+            continue
+        make_folder(spark, f"{location}/{folder}")
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def ingest_stream(
@@ -147,13 +154,13 @@ def latest_versions(spark: SparkSession, path: str, keys: list[str], columns: li
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(*columns)
 
 
-def arrival_window_counts(source: DataFrame, minutes: int = 10, lateness: str = "1 day") -> DataFrame:
+def arrival_window_counts(source: DataFrame, minutes: int = 10) -> DataFrame:
     """Messages, accepted and rejected per tumbling arrival window (UTC-aligned).
 
-    The watermark on ``received_at`` lets Spark drop a window's state once no
-    more rows can reach it.
+    No row is ever late: the state is one small row per window, so all windows
+    stay open and the order of arrival files does not matter.
     """
-    parsed = ingest.parse_readings(source).withWatermark("received_at", lateness)
+    parsed = ingest.parse_readings(source)
     rejected = F.col("reject_reason").isNotNull()
     agg = parsed.groupBy(F.window("received_at", f"{minutes} minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -185,8 +192,7 @@ def device_last_seen(source: DataFrame) -> DataFrame:
 
 
 def silent_devices(source: DataFrame, out_path: str, checkpoint: str, silence_s: float = 600.0, trigger: dict | None = None) -> StreamingQuery:
-    """Start the alert query for intervals longer than ``silence_s`` without an
-    accepted message from a device; alerts land under ``out_path``."""
+    """Start the query that keeps what ``silences`` needs under ``out_path``
+    to tell when a device sent no accepted message for ``silence_s``."""
     acc = ingest.conform_readings(ingest.parse_readings(source), keep=("received_at",))
-    return silences_stream(acc, silence_s, out_path, checkpoint, trigger=trigger)
-
+    return write_snapshots(arrival_spans(acc, silence_s), out_path, checkpoint, "update", trigger)

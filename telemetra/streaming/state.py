@@ -1,67 +1,25 @@
-"""Per-device silence alerts over a stream, computed in the JVM per micro-batch.
+"""Silence alerts over a stream, exact however its rows are batched.
 
-Each micro-batch is handled as a batch job (``foreachBatch``): the batch's
-distinct arrival times per device, preceded by the device's last arrival from
-the previous batch's state, are paired with their predecessors by the
-skew-safe neighbour helper, and pairs further apart than the threshold are
-written. The state (last arrival per device) is written next to the output
-under the batch id, so a replayed batch rewrites exactly its own files;
-devices silent for longer than ``ttl_s`` are dropped from it (the timeout).
-Across micro-batches a device's arrivals are taken in arrival order: times
-older than the device's last arrival are ignored.
+Time is cut in spans as long as the silence to report. Arrivals inside one span
+are never that far apart, so the first and last arrival of each device and span
+are all it takes to find every silence. They are plain minima and maxima, which
+do not depend on the order in which messages come in.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from telemetra.operators.timeseries import consecutive_silences
-from telemetra.streaming.horizon import read_or_none
 
-DEFAULT_TTL_S = 400 * 86400
+def arrival_spans(accepted: DataFrame, silence_s: float, time_col: str = "received_at") -> DataFrame:
+    """First and last arrival per device and span, for batch and stream."""
+    span = F.floor(F.unix_micros(time_col) / F.lit(int(silence_s * 1_000_000)))
+    rows = accepted.filter(F.col("pi_id").isNotNull()).groupBy("pi_id", span.alias("span"))
+    return rows.agg(F.min(time_col).alias("first"), F.max(time_col).alias("last"))
 
 
-def silence_batch_step(silence_s: float, out_path: str, state_root: str, time_col: str = "received_at", ttl_s: float = DEFAULT_TTL_S):
-    """The per-micro-batch step of ``silences_stream``; re-running a batch id
-    overwrites its own alerts and state with the same content."""
-    ttl_us = int(ttl_s * 1_000_000)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        times = batch.select("pi_id", F.col(time_col).alias("t")).filter(F.col("pi_id").isNotNull()).distinct()
-        times = times.persist()
-        prev = read_or_none(spark, f"{state_root}/batch={batch_id - 1}")
-        if prev is not None:
-            fresh = times.join(prev, "pi_id", "left").filter(F.col("last").isNull() | (F.col("t") > F.col("last")))
-            combined = fresh.select("pi_id", "t").unionByName(prev.select("pi_id", F.col("last").alias("t")))
-        else:
-            combined = times
-        alerts = consecutive_silences(combined, "t", silence_s)
-        alerts.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
-        state = combined.groupBy("pi_id").agg(F.max("t").alias("last"))
-        newest = state.agg(F.max("last")).first()[0]
-        if newest is not None:
-            state = state.filter(F.unix_micros("last") >= F.lit(int(newest.timestamp() * 1_000_000) - ttl_us))
-        state.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
-        times.unpersist()
-
-    return process
-
-
-def silences_stream(
-    accepted: DataFrame,
-    silence_s: float,
-    out_path: str,
-    checkpoint: str,
-    time_col: str = "received_at",
-    ttl_s: float = DEFAULT_TTL_S,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Start the silence-alert query; alerts land in ``out_path/batch=<id>``."""
-    step = silence_batch_step(silence_s, out_path, f"{checkpoint}/last_seen", time_col, ttl_s)
-    return (
-        accepted.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(step)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+def silences(spans: DataFrame, silence_s: float) -> DataFrame:
+    """Pairs of consecutive arrivals of a device more than ``silence_s`` apart."""
+    until = F.lead("first").over(Window.partitionBy("pi_id").orderBy("span"))
+    length = (F.unix_micros("silent_until") - F.unix_micros("silent_from")) / F.lit(1e6)
+    pairs = spans.select("pi_id", F.col("last").alias("silent_from"), until.alias("silent_until"))
+    return pairs.withColumn("silence_s", length).filter(F.col("silence_s") > silence_s)

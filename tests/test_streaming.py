@@ -12,6 +12,7 @@ from telemetra.schema import MESSAGES, READING_COLUMNS
 from telemetra.sources.connectors import read_messages
 from telemetra.sources.tables import read_table
 from telemetra.streaming import jobs
+from telemetra.streaming.state import silences
 from telemetra.operators import timeseries
 
 T0 = dt.datetime(2026, 10, 1, 12, 0, 0)
@@ -95,16 +96,16 @@ def test_strict_policy_commits_nothing_of_the_failing_batch(spark, scratch):
 def test_monitors_equal_their_batch_forms(spark, scratch, small_dir):
     src = f"{scratch}/src"
     msgs = read_table(spark, small_dir, "messages")
-    us = F.unix_micros("received_at")
-    lo, hi = msgs.select(F.percentile(us, 1 / 3), F.percentile(us, 2 / 3)).first()
-    # Three files appended in arrival order, as a subscriber lands them.
-    for cond in (us <= lo, (us > lo) & (us <= hi), us > hi):
-        msgs.filter(cond).coalesce(1).write.mode("append").parquet(src)
+    # Four files, each with arrivals of all times, read one per batch.
+    part = F.pmod(F.xxhash64("msg_id", "received_at"), F.lit(4))
+    for i in range(4):
+        msgs.filter(part == i).coalesce(1).write.mode("append").parquet(src)
     stream = read_messages(spark, src, options={"maxFilesPerTrigger": 1})
     jobs.await_all([jobs.silent_devices(stream, f"{scratch}/silent", f"{scratch}/ck1", 600.0)])
     acc = ingest.conform_readings(ingest.parse_readings(spark.read.parquet(src)), keep=("received_at",))
     want = timeseries.consecutive_silences(acc, "received_at", 600.0)
-    got = spark.read.parquet(f"{scratch}/silent")
+    spans = jobs.latest_versions(spark, f"{scratch}/silent", ["pi_id", "span"], ["pi_id", "span", "first", "last"])
+    got = silences(spans, 600.0)
     cols = ["pi_id", "silent_from", "silent_until"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
@@ -139,23 +140,35 @@ def test_drain_backlog_runs_pick_up_only_new_files(spark, scratch):
 
 def test_replayed_micro_batches_rewrite_only_themselves(spark, scratch, small_dir):
     from telemetra.streaming.horizon import horizon_batch_step
-    from telemetra.streaming.state import silence_batch_step
 
     acc = ingest.conform_readings(ingest.parse_readings(read_table(spark, small_dir, "messages")), keep=("received_at",))
     us = F.unix_micros("received_at")
     mid = acc.select(F.percentile(us, 0.5)).first()[0]
     first, second = acc.filter(us <= mid), acc.filter(us > mid)
     dedup = horizon_batch_step(READING_COLUMNS, "received_at", 3600, f"{scratch}/d", f"{scratch}/ds", READING_COLUMNS)
-    alerts = silence_batch_step(600.0, f"{scratch}/a", f"{scratch}/as")
-    for step in (dedup, alerts):
-        step(first, 0)
-        step(second, 1)
+    dedup(first, 0)
+    dedup(second, 1)
     once_d = spark.read.parquet(f"{scratch}/d").drop("ingest_batch").collect()
-    once_a = spark.read.parquet(f"{scratch}/a").drop("batch").collect()
     # A restart after a failure runs the last batch again with the same id.
     dedup(second, 1)
-    alerts(second, 1)
     assert sorted(map(str, spark.read.parquet(f"{scratch}/d").drop("ingest_batch").collect())) == sorted(map(str, once_d))
-    assert sorted(map(str, spark.read.parquet(f"{scratch}/a").drop("batch").collect())) == sorted(map(str, once_a))
-    batch_form = timeseries.consecutive_silences(acc, "received_at", 600.0).count()
-    assert len(once_a) == batch_form
+
+
+def test_streams_share_a_table(spark, scratch):
+    readings, rejects = _tables(spark, scratch)
+    for name, payloads in (("one", [A, B]), ("two", [C, LATE, BAD])):
+        _drop_file(spark, f"{scratch}/{name}", payloads, 0)
+        _run(spark, f"{scratch}/{name}", readings, rejects, f"{scratch}/ck-{name}")
+    # A new checkpoint reads everything again and adds to the rows there are.
+    _run(spark, f"{scratch}/one", readings, rejects, f"{scratch}/ck-again")
+    assert (spark.table(readings).count(), spark.table(rejects).count()) == (6, 1)
+
+
+def test_drain_backlog_job_resumes(spark, scratch, small_dir):
+    from telemetra.plans import streams
+
+    read_table(spark, small_dir, "messages").coalesce(1).write.parquet(f"{scratch}/messages.parquet")
+    first = streams.drain_backlog(spark, scratch).count()
+    assert streams.drain_backlog(spark, scratch).count() == first
+    _drop_file(spark, f"{scratch}/messages.parquet", [A, B, BAD], 0)
+    assert streams.drain_backlog(spark, scratch).count() == first + 2
