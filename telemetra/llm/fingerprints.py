@@ -98,12 +98,13 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     the start of the next document (by descending id), and with that document."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = following(documents.select("doc_id"))
-    own = documents.join(order, "doc_id")
-    other = documents.select(F.col("doc_id").alias("next"), F.col("text").alias("next_text"))
+    # Both joins read the documents dealt out by id, which Spark shuffles once.
+    following_texts = order.withColumnRenamed("doc_id", "before").join(documents, F.col("next") == documents["doc_id"])
+    following_texts = following_texts.select("before", F.col("text").alias("next_text"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), F.length("text") - half), F.substr("next_text", F.lit(1), half))
     prints = (
-        own.join(other, "next")
+        documents.join(following_texts, F.col("doc_id") == F.col("before"))
         .withColumn("edited", edited)
         .select(
             "doc_id",
