@@ -3,7 +3,7 @@
 Every job takes a streaming source frame, its output locations and a
 checkpoint folder, starts its query and returns it. Ingestion reads and
 parses each micro-batch once and writes readings and rejects into the
-``ingest_batch`` partition of that batch (see ``telemetra.streaming.batches``),
+partition of that query and batch (see ``telemetra.streaming.batches``),
 so a restart neither repeats nor loses rows.
 """
 
