@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from telemetra.functions import psychrometry as ps
 from telemetra.functions.timecols import wall_date
 from telemetra.operators import quality
+from telemetra.schema import READING_COLUMNS
 
 
 def hourly_means(clean: DataFrame) -> DataFrame:
@@ -23,15 +24,13 @@ def hourly_means(clean: DataFrame) -> DataFrame:
 
 def forecast_next_day(
     clean: DataFrame,
-    history_days: int = 14,
     decay: float = 0.8,
     train_until=None,
 ) -> DataFrame:
     """Hourly mean temperature forecast for the day after each device's last day.
 
     The model is a level plus an hour-of-day profile, both weighted towards
-    recent days (weight ``decay ** age_days``) over the last ``history_days``
-    days: level = weighted mean of daily means; profile[h] = weighted mean of
+    recent days (weight ``decay ** age_days``): level = weighted mean of daily means; profile[h] = weighted mean of
     (hourly mean - that day's mean) at hour h. Hours without a profile use
     the level. ``train_until`` (a date) cuts the history, for held-out checks.
     """
@@ -39,7 +38,7 @@ def forecast_next_day(
     if train_until is not None:
         h = h.filter(F.col("day") <= F.lit(train_until).cast("date"))
     last = h.groupBy("pi_id").agg(F.max("day").alias("last_day"))
-    h = h.join(last, "pi_id").withColumn("age", F.datediff("last_day", "day")).filter(F.col("age") < history_days)
+    h = h.join(last, "pi_id").withColumn("age", F.datediff("last_day", "day"))
     h = h.withColumn("w", F.pow(F.lit(decay), F.col("age")))
     daily = h.groupBy("pi_id", "day", "age", "w").agg(F.avg("mean_f").alias("day_f"))
     level = daily.groupBy("pi_id").agg(
@@ -93,24 +92,28 @@ def detect_faults(
     median absolute deviation of daily mean temperature and humidity. A day
     is flagged as ``temperature_outlier``/``humidity_outlier`` when its robust
     z-score exceeds ``z_limit`` (devices with at least ``min_days`` days);
-    ``stuck_sensor`` when a day with at least ``stuck_min_readings`` clean
+    ``stuck_sensor`` when a day with at least ``stuck_min_readings`` distinct clean
     readings shows one temperature and one humidity only;
-    ``implausible_values`` when the share of stored readings no sensor could
+    ``implausible_values`` when the share of distinct readings no sensor could
     produce exceeds ``implausible_share_limit``; ``crc_errors`` when the share
     of corrupt frames exceeds ``crc_share_limit``.
     """
     t = F.col("datetime_fetched")
-    r = quality.implausible_reason(readings).filter(F.col("pi_id").isNotNull() & t.isNotNull())
+    r = quality.implausible_reason(readings.select(*READING_COLUMNS).distinct()).filter(F.col("pi_id").isNotNull() & t.isNotNull())
     day = wall_date(t)
     bad = F.col("reason").isNotNull() & (F.col("reason") != "null_value")
+    clean_t = F.when(F.col("reason").isNull(), F.col("temperature"))
+    clean_rh = F.when(F.col("reason").isNull(), F.col("humidity"))
     per_day = r.groupBy("pi_id", day.alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(bad.cast("int")).alias("implausible"),
-        F.avg(F.when(F.col("reason").isNull(), F.col("temperature"))).alias("mean_f"),
-        F.avg(F.when(F.col("reason").isNull(), F.col("humidity"))).alias("mean_rh"),
+        F.avg(clean_t).alias("mean_f"),
+        F.avg(clean_rh).alias("mean_rh"),
         F.sum(F.col("reason").isNull().cast("int")).alias("clean_rows"),
-        F.count_distinct(F.when(F.col("reason").isNull(), F.col("temperature"))).alias("temps"),
-        F.count_distinct(F.when(F.col("reason").isNull(), F.col("humidity"))).alias("hums"),
+        F.min(clean_t).alias("min_temperature"),
+        F.max(clean_t).alias("max_temperature"),
+        F.min(clean_rh).alias("min_humidity"),
+        F.max(clean_rh).alias("max_humidity"),
     )
     base_t = _robust(per_day.filter(F.col("mean_f").isNotNull()), ["pi_id"], "mean_f", "t")
     base_h = _robust(per_day.filter(F.col("mean_rh").isNotNull()), ["pi_id"], "mean_rh", "h")
@@ -130,7 +133,8 @@ def detect_faults(
                 F.struct(F.lit("implausible_values").alias("kind"), imp_share.alias("score")),
             ),
             F.when(
-                (F.col("clean_rows") >= stuck_min_readings) & (F.col("temps") == 1) & (F.col("hums") == 1),
+                (F.col("clean_rows") >= stuck_min_readings) & (F.col("min_temperature") == F.col("max_temperature"))
+                & (F.col("min_humidity") == F.col("max_humidity")),
                 F.struct(F.lit("stuck_sensor").alias("kind"), F.col("clean_rows").cast("double").alias("score")),
             ),
             F.when(enough & (zt > z_limit), F.struct(F.lit("temperature_outlier").alias("kind"), zt.alias("score"))),

@@ -98,25 +98,16 @@ def reconcile(expected: DataFrame, landed: DataFrame) -> DataFrame:
     """Compare two multisets of readings per device and day of device time.
 
     ``expected`` holds the readings that should have landed (such as the
-    accepted messages) and ``landed`` the table's rows. Each distinct reading
-    is counted on both sides first (partial aggregates), then the counts are
-    joined on the whole reading with null-safe keys, so the join key is
-    high-cardinality and a hot device id does not skew it. Rows with a null
-    device id or time are kept under null keys.
+    accepted messages) and ``landed`` the table's rows. Both are counted in one
+    grouping by whole readings, which a hot device id does not skew. Rows with
+    a null device id or time are kept under null keys.
     """
-    cols = READING_COLUMNS
-    a = expected.groupBy(*cols).agg(F.count(F.lit(1)).alias("_e"))
-    b = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_l"))
-    b = b.select(*[F.col(c).alias(f"_b_{c}") for c in cols], "_l")
-    cond = [a[c].eqNullSafe(b[f"_b_{c}"]) for c in cols]
-    j = a.join(b, cond, "full_outer")
-    e, l_ = F.coalesce(F.col("_e"), F.lit(0)), F.coalesce(F.col("_l"), F.lit(0))
-    j = j.select(
-        F.coalesce(F.col("pi_id"), F.col("_b_pi_id")).alias("pi_id"),
-        F.to_date(F.coalesce(F.col("datetime_fetched"), F.col("_b_datetime_fetched"))).alias("reading_date"),
-        e.alias("e"),
-        l_.alias("l"),
+    e, l_ = F.col("e"), F.col("l")
+    rows = expected.select(*READING_COLUMNS, F.lit(1).alias("e"), F.lit(0).alias("l")).unionByName(
+        landed.select(*READING_COLUMNS, F.lit(0).alias("e"), F.lit(1).alias("l"))
     )
+    j = rows.groupBy(*READING_COLUMNS).agg(F.sum(e).alias("e"), F.sum(l_).alias("l"))
+    j = j.withColumn("reading_date", F.to_date("datetime_fetched"))
     return j.groupBy("pi_id", "reading_date").agg(
         F.sum("e").alias("expected_rows"),
         F.sum("l").alias("landed_rows"),

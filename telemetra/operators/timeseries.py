@@ -5,7 +5,7 @@ All of these need each reading's neighbour in device time; they use
 one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import MICROS_PER_SECOND, wall_floor, wall_hour, wall_micros, wall_minute
@@ -27,49 +27,46 @@ def _diff_micros(later, earlier):
     return wall_micros(later) - wall_micros(earlier)
 
 
-def reporting_gaps(readings: DataFrame, gap_s: int = 300) -> DataFrame:
-    """Consecutive reading times of a device more than ``gap_s`` seconds apart."""
+def _active_spans(times: DataFrame, gap_s: int) -> DataFrame:
+    """First and last time per device and span of ``gap_s`` seconds, the number
+    of rows, and the last time before the span (``before``).
+
+    Times inside one span are never more than ``gap_s`` apart, so every gap lies
+    between two spans.
+    """
     t = F.col("datetime_fetched")
-    n = with_neighbours(device_times(readings), ["pi_id"], ["datetime_fetched"], [], wall_hour(t))
-    prev = F.col("prev.datetime_fetched")
-    d = _diff_micros(t, prev)
-    return n.filter(prev.isNotNull() & (d > F.lit(gap_s * MICROS_PER_SECOND))).select(
-        "pi_id",
-        prev.alias("gap_start"),
-        t.alias("gap_end"),
-        F.floor(d / F.lit(MICROS_PER_SECOND)).cast("bigint").alias("gap_s"),
+    span = F.floor(wall_micros(t) / F.lit(gap_s * MICROS_PER_SECOND)).alias("span")
+    spans = times.groupBy("pi_id", span).agg(
+        F.min(t).alias("first"), F.max(t).alias("last"), F.count(F.lit(1)).alias("rows")
     )
+    return spans.withColumn("before", F.lag("last").over(Window.partitionBy("pi_id").orderBy("span")))
 
 
-def device_uptime_sessions(readings: DataFrame, gap_s: int = 300) -> DataFrame:
-    """Each device's history split into sessions at gaps over ``gap_s`` seconds.
+def _seconds(micros):
+    return F.floor(micros / F.lit(MICROS_PER_SECOND)).cast("bigint")
 
-    A time opens a session when it has no predecessor or follows a gap, and
-    closes one when it has no successor or precedes a gap. Only those boundary
-    times are kept, each with its rank in the device's sequence; a session
-    then pairs a closing time with the opening time before it, and its reading
-    count is the difference of their ranks plus one.
-    """
-    t = F.col("datetime_fetched")
-    limit = F.lit(gap_s * MICROS_PER_SECOND)
-    n = with_neighbours(device_times(readings), ["pi_id"], ["datetime_fetched"], [], wall_hour(t))
-    prev, nxt = F.col("prev.datetime_fetched"), F.col("next.datetime_fetched")
-    opens = prev.isNull() | (_diff_micros(t, prev) > limit)
-    closes = nxt.isNull() | (_diff_micros(nxt, t) > limit)
-    edges = n.select(
-        "pi_id", "datetime_fetched", F.col("rank").alias("pos"), opens.alias("opens"), closes.alias("closes")
-    ).filter(F.col("opens") | F.col("closes"))
-    paired = with_neighbours(edges, ["pi_id"], ["datetime_fetched"], ["pos"], wall_floor(t, DAY_MICROS))
-    closing = paired.filter(F.col("closes"))
-    start = F.when(F.col("opens"), t).otherwise(F.col("prev.datetime_fetched"))
-    start_pos = F.when(F.col("opens"), F.col("pos")).otherwise(F.col("prev.pos"))
-    return closing.select(
-        "pi_id",
-        start.alias("session_start"),
-        t.alias("session_end"),
-        (F.col("pos") - start_pos + 1).alias("readings"),
-        F.floor(_diff_micros(t, start) / F.lit(MICROS_PER_SECOND)).cast("bigint").alias("duration_s"),
+
+def reporting_gaps(readings: DataFrame, gap_s: int = 300) -> DataFrame:
+    """Consecutive reading times of a device more than ``gap_s`` seconds apart
+    (one second or more)."""
+    times = readings.filter(F.col("pi_id").isNotNull() & F.col("datetime_fetched").isNotNull())
+    length = _diff_micros(F.col("first"), F.col("before"))
+    return _active_spans(times, gap_s).filter(length > F.lit(gap_s * MICROS_PER_SECOND)).select(
+        "pi_id", F.col("before").alias("gap_start"), F.col("first").alias("gap_end"), _seconds(length).alias("gap_s")
+    )
+
+
+def device_uptime_sessions(readings: DataFrame, gap_s: int = 300) -> DataFrame:
+    """Each device's history split into sessions at gaps over ``gap_s`` seconds
+    (one second or more), with the number of distinct reading times."""
+    spans = _active_spans(device_times(readings), gap_s)
+    opens = _diff_micros(F.col("first"), F.col("before")) > F.lit(gap_s * MICROS_PER_SECOND)
+    number = F.sum(F.coalesce(opens, F.lit(True)).cast("int")).over(Window.partitionBy("pi_id").orderBy("span"))
+    sessions = spans.withColumn("session", number).groupBy("pi_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("rows").alias("readings")
     )
+    length = _diff_micros(F.col("session_end"), F.col("session_start"))
+    return sessions.select("pi_id", "session_start", "session_end", "readings", _seconds(length).alias("duration_s"))
 
 
 def temperature_jumps(clean: DataFrame, max_jump_f: float = 18.0, within_s: int = 600) -> DataFrame:

@@ -213,9 +213,9 @@ def resample_minute_grid(spark: SparkSession, tables_dir: str, max_fill_min: int
     return timeseries.resample_minute_grid(_clean(spark, tables_dir), max_fill_min)
 
 
-def forecast_device_temperature(spark: SparkSession, tables_dir: str, history_days: int = 14) -> DataFrame:
+def forecast_device_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's hourly mean temperature forecast for the day after its last reading."""
-    return models.forecast_next_day(_clean(spark, tables_dir), history_days)
+    return models.forecast_next_day(_clean(spark, tables_dir))
 
 
 def detect_sensor_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
