@@ -70,12 +70,3 @@ def crc8_of_word(word: Column) -> Column:
     for b in bits[1:]:
         out = out.bitwiseOR(b)
     return out
-
-
-def frame_ok(frame: Column) -> Column:
-    """True for an intact three-byte frame, false for a corrupt or mis-sized one,
-    null for a null frame."""
-    return F.when(frame.isNull(), F.lit(None).cast("boolean")).otherwise(
-        (F.octet_length(frame) == 3)
-        & F.coalesce(crc8_of_word(frame_word(frame)) == frame_check_byte(frame), F.lit(False))
-    )

@@ -8,10 +8,12 @@ and serialise readings back into that form.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A number field after trimming ASCII white space: an optional sign with digits
-# and an optional point (or a point and digits) and an optional exponent, or an
-# unsigned inf, infinity or nan in any case. Group 1 is the trimmed number.
-NUMBER_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity|nan))\s*\z"
+# An optional sign, then digits with an optional point (or a point and digits)
+# and an optional exponent, or inf, infinity or nan in any case.
+NUMBER = r"[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity|nan))"
+
+# White space as Unicode defines it, such as the no-break space.
+SPACES = r"\p{IsWhite_Space}*"
 
 # The datetime field: date, a space or T, time, and up to six fraction digits.
 DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
@@ -47,15 +49,18 @@ def field(fields: Column, index: int) -> Column:
     return F.get(fields, index)
 
 
-def number_ok(text: Column) -> Column:
-    """True when the field follows the number grammar (null for a null field)."""
-    return text.rlike(NUMBER_PATTERN)
+def to_number(text: Column, unit: str = "") -> Column:
+    """The field as a double when it is a number between white space, else
+    null. ``unit`` is a pattern of what may follow the number."""
+    token = F.regexp_extract(text, f"^{SPACES}({NUMBER}){SPACES}{unit}{SPACES}\\z", 1)
+    # Casts know no nan with a sign.
+    number = F.when(F.lower(token).endswith("nan"), F.lit(float("nan"))).otherwise(token.try_cast("double"))
+    return F.when(token != F.lit(""), number)
 
 
-def to_number(text: Column) -> Column:
-    """The field as a double when it follows the number grammar, else null."""
-    token = F.regexp_extract(text, NUMBER_PATTERN, 1)
-    return F.when(token != F.lit(""), token.try_cast("double"))
+def is_blank(text: Column) -> Column:
+    """True when the field holds nothing but white space."""
+    return text.rlike(f"^{SPACES}\\z")
 
 
 def to_device_time(text: Column) -> Column:

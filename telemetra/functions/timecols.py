@@ -71,13 +71,3 @@ def wall_minute(ts: Column) -> Column:
 def wall_date(ts: Column) -> Column:
     """Calendar date of a zoneless time (no zone applied)."""
     return F.to_date(ts.cast("timestamp_ntz"))
-
-
-def wall_as_utc_seconds(ts: Column) -> Column:
-    """A zoneless time read as UTC, as seconds since the epoch."""
-    return wall_seconds(ts)
-
-
-def instant_seconds(ts: Column) -> Column:
-    """Seconds (with fraction) since the epoch of an instant."""
-    return F.unix_micros(ts) / F.lit(float(MICROS_PER_SECOND))

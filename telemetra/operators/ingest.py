@@ -75,6 +75,34 @@ def rejects_of(parsed: DataFrame, keep: tuple[str, ...] = ("msg_id", "received_a
     return parsed.filter(F.col("reject_reason").isNotNull()).select(*keep, "reject_reason")
 
 
+def salvage(rejects: DataFrame) -> DataFrame:
+    """Add the reading columns and ``salvaged`` to rejected messages.
+
+    A unit after a number (F, %) and a zone after the time are dropped, as the
+    table holds Fahrenheit, percent and board time. A blank number becomes null.
+    Messages with any other damage are not salvaged.
+    """
+    fields = wire.split_fields(wire.utf8_text(F.col("payload")))
+    time, temperature, humidity, device = (wire.field(F.col("_fields"), i) for i in range(4))
+    values = rejects.withColumn("_fields", fields).select(
+        *rejects.columns,
+        wire.to_device_time(F.regexp_replace(time, r"(Z|[+-]\d{2}:\d{2})\z", "")).alias("datetime_fetched"),
+        wire.to_number(temperature, "[Ff]?").alias("temperature"),
+        wire.to_number(humidity, "%?").alias("humidity"),
+        device.alias("pi_id"),
+        wire.is_blank(temperature).alias("_no_temperature"),
+        wire.is_blank(humidity).alias("_no_humidity"),
+    )
+    readable = (
+        F.col("datetime_fetched").isNotNull()
+        & (F.col("temperature").isNotNull() | F.col("_no_temperature"))
+        & (F.col("humidity").isNotNull() | F.col("_no_humidity"))
+        & F.col("pi_id").isNotNull()
+    )
+    salvaged = F.coalesce(readable, F.lit(False)).alias("salvaged")
+    return values.select(*rejects.columns, *READING_COLUMNS, salvaged)
+
+
 def fail_on_reject(parsed: DataFrame, id_col: str = "msg_id") -> DataFrame:
     """Fail the query at the first malformed row, naming its reject reason.
 

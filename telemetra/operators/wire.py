@@ -56,6 +56,12 @@ def pack_envelopes(df: DataFrame, payload: str = "payload", target: str = "body"
     return df.withColumn(target, envelope(F.col(payload)))
 
 
+def posts(bodies: DataFrame) -> DataFrame:
+    """Request bodies as they lie in a topic: each with an id of its own
+    (``post_id``) and the time it was posted (``posted_at``)."""
+    return bodies.select(F.uuid().alias("post_id"), F.current_timestamp().alias("posted_at"), *bodies.columns)
+
+
 def unpack_envelopes(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """One row per message in each request body: ``position``, ``payload`` and
     ``reason``.

@@ -18,16 +18,8 @@ PARSED_MESSAGES_SQL = r"""
 WITH t AS (SELECT msg_id, publish_time, received_at, payload, try(decode(payload)) AS text FROM messages),
 f AS (SELECT *, string_split(text, ',') AS fields FROM t),
 v AS (SELECT *,
-        regexp_extract(fields[2], '^[ 	
-
-]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))[ 	
-
-]*$', 1) AS t_tok,
-        regexp_extract(fields[3], '^[ 	
-
-]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))[ 	
-
-]*$', 1) AS h_tok,
+        regexp_extract(fields[2], '^[\t-\r\x{85}\p{Z}]*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity|nan)))[\t-\r\x{85}\p{Z}]*$', 1) AS t_tok,
+        regexp_extract(fields[3], '^[\t-\r\x{85}\p{Z}]*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity|nan)))[\t-\r\x{85}\p{Z}]*$', 1) AS h_tok,
         fields[1] AS d_txt
       FROM f),
 r AS (SELECT *,
@@ -44,8 +36,8 @@ r AS (SELECT *,
       FROM v)
 SELECT msg_id, publish_time, received_at, payload, reject_reason,
        CASE WHEN reject_reason IS NULL THEN CAST(d_txt AS TIMESTAMP) END AS datetime_fetched,
-       CASE WHEN reject_reason IS NULL THEN CAST(t_tok AS DOUBLE) END AS temperature,
-       CASE WHEN reject_reason IS NULL THEN CAST(h_tok AS DOUBLE) END AS humidity,
+       CASE WHEN reject_reason IS NULL THEN CAST(regexp_replace(t_tok, '(?i)[+-]nan', 'nan') AS DOUBLE) END AS temperature,
+       CASE WHEN reject_reason IS NULL THEN CAST(regexp_replace(h_tok, '(?i)[+-]nan', 'nan') AS DOUBLE) END AS humidity,
        CASE WHEN reject_reason IS NULL THEN fields[4] END AS pi_id
 FROM r
 """
@@ -102,6 +94,16 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_read(spark, rejects, "rejects")
 
 
+def salvage_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land rejected messages whose values can be read without doubt; the
+    others stay in quarantine under their reason."""
+    rejects = ingest.salvage(ingest.rejects_of(parsed_messages(spark, tables_dir)))
+    path = workspace.run_dir(spark, "salvage")
+    columns = ["msg_id", "reject_reason", *READING_COLUMNS]
+    write_split(rejects, path, F.col("salvaged"), columns, ["msg_id", "received_at", "payload", "reject_reason"])
+    return read_readings(spark, path, rejects.select(columns).schema)
+
+
 def backfill_readings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the whole messages table and write readings in one folder per
     device date; rejects go to their own folder.

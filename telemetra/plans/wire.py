@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.operators import ingest, wire
+from telemetra.operators import ingest, transport, wire
 from telemetra.plans.common import read_readings, write_split
 from telemetra.schema import READING_COLUMNS
 from telemetra.sources import workspace
@@ -33,11 +33,15 @@ def frames_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_log_parsed(requests: DataFrame) -> DataFrame:
-    """Every message of accepted (status 200) request bodies with the first
-    reason it cannot become a reading: ``bad_envelope``, ``bad_base64`` or a
-    parse reason; null when it parses."""
-    accepted = requests.filter(F.col("status") == 200)
-    unpacked = wire.unpack_envelopes(accepted, keep=("request_id",))
+    """``parsed_bodies`` of accepted (status 200) requests."""
+    return parsed_bodies(requests.filter(F.col("status") == 200), ("request_id",))
+
+
+def parsed_bodies(bodies: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Every message of the request bodies with the first reason it cannot
+    become a reading: ``bad_envelope``, ``bad_base64`` or a parse reason; null
+    when it parses."""
+    unpacked = wire.unpack_envelopes(bodies, keep=keep)
     parsed = ingest.parse_readings(unpacked.withColumnRenamed("reason", "unpack_reason"))
     reason = F.coalesce(F.col("unpack_reason"), F.col("reject_reason"))
     return parsed.withColumn("reject_reason", reason)
@@ -74,19 +78,41 @@ def ingest_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_readings(spark, path, parsed.select("request_id", "position", *READING_COLUMNS).schema)
 
 
+def recover_lost_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the readings of posts that the broker refused or never got, as
+    boards do not send them again."""
+    posts = transport.publish_retry_audit(read_table(spark, tables_dir, "publish_requests"))
+    parsed = parsed_bodies(posts.filter("outcome != 'delivered'"), ("first_posted_at", "outcome", "body"))
+    path = workspace.run_dir(spark, "lost_posts")
+    columns = ["first_posted_at", "outcome", "position", *READING_COLUMNS]
+    write_split(parsed, path, F.col("reject_reason").isNull(), columns, ["body", "position", "reject_reason"])
+    return read_readings(spark, path, parsed.select(columns).schema)
+
+
+def frame_bodies(frames: DataFrame) -> DataFrame:
+    """The request body of every sample that makes a reading."""
+    return wire.pack_envelopes(wire.frames_to_messages(frames)).select("sample_id", "body")
+
+
+def reading_bodies(readings: DataFrame) -> DataFrame:
+    """The request body of every reading that can be written as a message."""
+    encoded = wire.encode_messages(readings).filter(F.col("payload").isNotNull())
+    return wire.pack_envelopes(encoded).select("body")
+
+
 def publish_device_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Turn raw samples into request bodies and append them where ingestion reads."""
-    msgs = wire.frames_to_messages(read_table(spark, tables_dir, "sensor_frames"))
-    bodies = wire.pack_envelopes(msgs).select("sample_id", "body")
+    """Turn raw samples into request bodies and post them to a topic, which
+    ``telemetra.streaming.landing`` can ingest."""
+    bodies = frame_bodies(read_table(spark, tables_dir, "sensor_frames"))
     path = workspace.run_dir(spark, "device_bodies")
-    publish_messages(bodies, path)
+    publish_messages(wire.posts(bodies), path)
     return spark.read.parquet(path).select("sample_id", "body")
 
 
 def replay_readings_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored readings as request bodies, appended where ingestion reads."""
-    enc = wire.encode_messages(read_table(spark, tables_dir, "readings"))
-    bodies = wire.pack_envelopes(enc.filter(F.col("payload").isNotNull())).select("body")
+    """Post stored readings as request bodies to a topic, which
+    ``telemetra.streaming.landing`` can ingest."""
+    bodies = reading_bodies(read_table(spark, tables_dir, "readings"))
     path = workspace.run_dir(spark, "replay_bodies")
-    publish_messages(bodies, path)
+    publish_messages(wire.posts(bodies), path)
     return spark.read.parquet(path).select("body")

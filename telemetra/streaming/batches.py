@@ -3,17 +3,16 @@
 One ``foreachBatch`` query reads and prepares each micro-batch once (kept
 with ``persist`` while its outputs are written) and writes every output into
 the partition or folder of that query and batch id: a catalog table partitioned
-by ``ingest_query`` and ``ingest_batch`` through ``INSERT OVERWRITE …
-PARTITION``, or a folder by overwrite. A query keeps its id across restarts and
+by ``ingest_query`` and ``ingest_batch``, or a plain folder. A query keeps its id across restarts and
 has a new one with a new checkpoint, so a batch replayed after a failure
 replaces exactly its own rows, and several streams can fill one table. The
 source is read once however many outputs there are.
 """
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "ingest_batch"
@@ -25,24 +24,21 @@ Output = tuple[str, str, Callable[[DataFrame, int], DataFrame]]
 def write_batch(df: DataFrame, kind: str, target: str, batch_id: int) -> None:
     """Replace the rows that the running query's micro-batch ``batch_id`` has
     in a table or folder."""
-    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
-    if kind == "table":
-        # A static partition spec replaces exactly that partition, whatever
-        # the session's partition overwrite mode.
-        spark = df.sparkSession
-        cols = [c for c in spark.table(target).columns if c not in (QUERY_COLUMN, BATCH_COLUMN)]
-        view = f"telemetra_batch_{uuid.uuid4().hex}"
-        df.select(*cols).createOrReplaceTempView(view)
-        try:
-            names = ", ".join(f"`{c}`" for c in cols)
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {target} PARTITION ({QUERY_COLUMN} = '{query}', {BATCH_COLUMN} = {int(batch_id)}) "
-                f"SELECT {names} FROM {view}"
-            )
-        finally:
-            spark.catalog.dropTempView(view)
-    elif kind == "path":
-        df.write.mode("overwrite").parquet(f"{target}/{QUERY_COLUMN}={query}/{BATCH_COLUMN}={batch_id}")
+    spark = df.sparkSession
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    folder = f"{QUERY_COLUMN}={query}/{BATCH_COLUMN}={int(batch_id)}"
+    if kind == "path":
+        df.write.mode("overwrite").parquet(f"{target}/{folder}")
+    elif kind == "table":
+        # Written as a folder, since inserts into one table at the same time
+        # share a temporary folder and can lose each other's files.
+        details = spark.sql(f"DESCRIBE EXTENDED {target}")
+        location = details.filter("col_name = 'Location'").first()["data_type"]
+        columns = [F.col(f.name).cast(f.dataType) for f in spark.table(target).schema if f.name not in (QUERY_COLUMN, BATCH_COLUMN)]
+        df.select(columns).write.mode("overwrite").parquet(f"{location}/{folder}")
+        partition = f"{QUERY_COLUMN} = '{query}', {BATCH_COLUMN} = {int(batch_id)}"
+        spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS PARTITION ({partition})")
+        spark.catalog.refreshTable(target)
     else:
         raise ValueError(f"unknown output kind {kind!r}")
 

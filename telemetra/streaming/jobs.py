@@ -23,7 +23,13 @@ from telemetra.streaming.state import arrival_spans
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def ensure_readings_tables(spark: SparkSession, readings_table: str, rejects_table: str | None, location: str) -> None:
+def ensure_readings_tables(
+    spark: SparkSession,
+    readings_table: str,
+    rejects_table: str | None,
+    location: str,
+    rejects_schema: StructType = REJECTS,
+) -> None:
     """Create the readings and rejects tables (with column comments) if missing.
 
     Both are Parquet tables partitioned by the streaming query and micro-batch
@@ -38,7 +44,7 @@ def ensure_readings_tables(spark: SparkSession, readings_table: str, rejects_tab
     )
     if rejects_table:
         ensure_table(
-            spark, rejects_table, f"{location}/rejects", StructType(REJECTS.fields + landed),
+            spark, rejects_table, f"{location}/rejects", StructType(rejects_schema.fields + landed),
             comments={"reject_reason": "First parse check the message failed", "payload": "Bytes as received", **note},
             partition_by=(QUERY_COLUMN, BATCH_COLUMN),
         )

@@ -26,7 +26,7 @@ CASES = [
     (b"\xed\xa0\x80,1,2,x", ("bad_utf8",)),
     (f"{D},1_000,2,x".encode(), ("bad_temperature",)),
     (f"{D},0x1p3,2,x".encode(), ("bad_temperature",)),
-    (f"{D},-inf,2,x".encode(), ("bad_temperature",)),
+    (f"{D},-inf,\u00a02\u2028,x".encode(), (None, float("-inf"), 2.0, "x")),
     ("2023-02-30 00:00:00,1,2,x".encode(), ("bad_datetime",)),
     (f"{D}+02:00,1,2,x".encode(), ("bad_datetime",)),
     ("2023-05-26T11:20:32Z,1,2,x".encode(), ("bad_datetime",)),

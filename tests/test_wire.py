@@ -57,9 +57,6 @@ def test_encode_parse_round_trip_on_odd_readings(spark, odd_dir):
         if r.p is None:
             continue
         n_payload += 1
-        negative_inf = float("-inf") in (r.o_temperature, r.o_humidity)
-        if negative_inf:
-            continue
         assert r.reject_reason is None, (r.p, r.reject_reason)
         assert r.datetime_fetched == r.o_datetime_fetched and r.pi_id == r.o_pi_id
         assert same_float(r.temperature, r.o_temperature) and same_float(r.humidity, r.o_humidity)
