@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from telemetra.plans import analytics, ingest, landing, measurements, streams, transport, wire
 
-MODULES = (ingest, measurements, wire, analytics, transport, streams)
+MODULES = (ingest, landing, measurements, wire, analytics, transport, streams)
 
 
 def jobs() -> dict:
