@@ -7,15 +7,18 @@ of input tables, so that a further run adds only what is new.
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemetra.operators import wire
 from telemetra.plans.common import DATABASE
 from telemetra.plans.wire import frame_bodies, reading_bodies
 from telemetra.schema import READING_COLUMNS
 from telemetra.sources import workspace
-from telemetra.sources.tables import stream_table
+from telemetra.sources.connectors import publish_messages
+from telemetra.sources.tables import read_table, stream_table
 from telemetra.streaming import jobs, landing
 from telemetra.streaming.batches import per_batch
+from telemetra.streaming.compaction import compact
 
 
 def _lasting_tables(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str, str]:
@@ -65,3 +68,18 @@ def publish_and_ingest_samples(spark: SparkSession, tables_dir: str) -> DataFram
     posts = spark.readStream.schema(landing.POSTS).option("maxFilesPerTrigger", 1000).parquet(topic)
     jobs.await_all([landing.land(posts, "topic", landing.from_posts, readings, rejects, f"{root}/checkpoints/topic")])
     return spark.read.table(readings).select(*READING_COLUMNS)
+
+
+def compact_readings_table(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Land messages in several runs on one checkpoint, and merge the small
+    files of the readings table after each."""
+    root = workspace.run_dir(spark, "compacted")
+    name = workspace.catalog_name("compacted")
+    readings, rejects = f"{DATABASE}.{name}", f"{DATABASE}.{name}_rejects"
+    messages = read_table(spark, tables_dir, "messages")
+    run = F.pmod(F.xxhash64("msg_id"), F.lit(runs))
+    for i in range(runs):
+        publish_messages(messages.filter(run == i), f"{root}/topic")
+        jobs.drain_backlog(spark, f"{root}/topic", readings, rejects, f"{root}/checkpoint", root)
+        compact(spark, readings)
+    return spark.read.table(readings).select(*READING_COLUMNS)

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-BATCH_COLUMN = "ingest_batch"
-QUERY_COLUMN = "ingest_query"
+from telemetra.streaming.compaction import BATCH_COLUMN, QUERY_COLUMN, is_merged, table_location
 
 Output = tuple[str, str, Callable[[DataFrame, int], DataFrame]]
 
@@ -32,8 +31,10 @@ def write_batch(df: DataFrame, kind: str, target: str, batch_id: int) -> None:
     elif kind == "table":
         # Written as a folder, since inserts into one table at the same time
         # share a temporary folder and can lose each other's files.
-        details = spark.sql(f"DESCRIBE EXTENDED {target}")
-        location = details.filter("col_name = 'Location'").first()["data_type"]
+        location = table_location(spark, target)
+        if is_merged(spark, location, query, batch_id):
+            # A batch run again after its rows went into merged files.
+            return
         columns = [F.col(f.name).cast(f.dataType) for f in spark.table(target).schema if f.name not in (QUERY_COLUMN, BATCH_COLUMN)]
         df.select(columns).write.mode("overwrite").parquet(f"{location}/{folder}")
         partition = f"{QUERY_COLUMN} = '{query}', {BATCH_COLUMN} = {int(batch_id)}"

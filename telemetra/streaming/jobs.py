@@ -16,7 +16,8 @@ from telemetra.operators import ingest
 from telemetra.schema import READING_COLUMNS, READING_COMMENTS, READINGS, REJECTS
 from telemetra.sources.connectors import ensure_table
 from telemetra.sources.workspace import make_folder
-from telemetra.streaming.batches import BATCH_COLUMN, QUERY_COLUMN, per_batch
+from telemetra.streaming.batches import per_batch
+from telemetra.streaming.compaction import BATCH_COLUMN, QUERY_COLUMN, use_merged_files
 from telemetra.streaming.horizon import horizon_keep
 from telemetra.streaming.state import arrival_spans
 
@@ -53,6 +54,7 @@ def ensure_readings_tables(
             continue
         make_folder(spark, f"{location}/{folder}")
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        use_merged_files(spark, table)
 
 
 def ingest_stream(
