@@ -18,6 +18,12 @@ from telemetra.sources.tables import read_table
 from telemetra.sources.workspace import run_dir
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """The ids of all but one document, that with the smallest id, of each
+    group of near duplicates."""
+    return similar_documents(docs).where("component != id").select(F.col("id").alias("doc_id"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the labelled ones tell to be poor text."""
     model = quality_model(docs, read_table(spark, tables_dir, "labels"))
@@ -25,17 +31,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents share, and documents of which
-    nothing else is left."""
-    kept = drop_shared_lines(docs).where("n_dropped = 0 or trim(text) != ''")
+    """Drop lines that ten or more different texts share. Near duplicates count
+    as one text, and a text made of such lines alone stays whole, so that no
+    text is lost in all its copies."""
+    kept = drop_shared_lines(docs, copies=_copies(docs), keep_emptied=True)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: that with the
     smallest id."""
-    others = similar_documents(docs).where("component != id").select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(_copies(docs), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

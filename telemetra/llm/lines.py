@@ -1,6 +1,7 @@
 """Dropping lines that many documents share, such as menus and licence notes."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ def _document_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(lines)], ["row", "line"])
 
 
-def _reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reassembled(batches: Iterator[pa.RecordBatch], keep_emptied: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, counts, dropped = [], [], []
         for text, shared in zip(utf8(batch.column("text")), batch.column("shared").to_pylist(), strict=True):
@@ -36,6 +37,8 @@ def _reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if shared:
                 shared = set(shared)
                 kept = [line for line, key in zip(lines, _line_keys(text), strict=True) if key not in shared]
+                if keep_emptied and not any(line.strip(_BLANKS) for line in kept):
+                    kept = lines
             texts.append(b"\n".join(kept))
             counts.append(len(lines))
             dropped.append(len(lines) - len(kept))
@@ -45,7 +48,14 @@ def _reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = 10, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_shared_lines(
+    docs: DataFrame,
+    min_documents: int = 10,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    copies: DataFrame | None = None,
+    keep_emptied: bool = False,
+) -> DataFrame:
     """Remove every line whose normalised form occurs in ``min_documents`` or
     more documents.
 
@@ -58,16 +68,26 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, id_column: str =
     names. A null text is one empty line and comes back empty. Every row counts
     as a document of its own, also one with a null or repeated id.
 
+    Documents whose ids are in ``copies``, a table of one column, lose shared
+    lines but do not count towards ``min_documents``: with all but one of each
+    group of copies in it, a text is not lost for standing in many documents.
+    With ``keep_emptied``, a text of which only blank lines would be left stays
+    whole.
+
     Only 16 bytes per line are shuffled to count lines; the texts are shuffled
     once, to meet the keys that they lose.
     """
     row = F.xxhash64(F.col("document")[id_column], F.col("text"))
     keyed = document_rows(docs, text_column).withColumn("row", row)
     lines = keyed.select("row", "text").mapInArrow(_document_lines, "row long, line long")
-    shared = lines.groupBy("line").count().where(F.col("count") >= min_documents).select("line")
+    counted = lines
+    if copies is not None:
+        own = keyed.select(F.col("document")[id_column].alias("id"), "row").join(copies.toDF("id"), "id", "left_semi")
+        counted = lines.join(own, "row", "left_anti")
+    shared = counted.groupBy("line").count().where(F.col("count") >= min_documents).select("line")
     losses = lines.join(shared, "line").groupBy("row").agg(F.collect_set("line").alias("shared"))
     result = keyed.drop("text").join(losses, "row", "left").select("document", F.col("document")[text_column].alias("text"), "shared")
-    rebuilt = result.mapInArrow(_reassembled, document_schema(keyed, text="string", n_lines="long", n_dropped="long"))
+    rebuilt = result.mapInArrow(partial(_reassembled, keep_emptied=keep_emptied), document_schema(keyed, text="string", n_lines="long", n_dropped="long"))
     rebuilt = rebuilt.withColumn("document", F.col("document").withField(f"`{text_column}`", F.col("text")))
     return rebuilt.select(*document_columns(docs, "n_lines", "n_dropped"), "n_lines", "n_dropped")
 

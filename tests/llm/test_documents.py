@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from telemetra.llm import benchmarks, components, fingerprints, lines, perplexity, quality, similar
 
 SCHEMA = "doc_id long, text string, score string, n_lines string, document string, leaks string, row string"
@@ -104,6 +105,19 @@ def test_shared_lines(docs, texts, none):
     assert lines.drop_shared_lines(none).count() == 0
 
 
+def test_texts_with_many_copies_keep_their_lines(spark):
+    rng = random.Random(3)
+    text = [" ".join(_words(rng, 12)) for _ in range(12)]
+    near = [[*text[:i], text[i] + " edited", *text[i + 1 :]] for i in range(12)]
+    other = [" ".join(_words(rng, 12)) for _ in range(12)]
+    rows = ["\n".join(own) for own in [*[other] * 12, *near]] + [f"{' '.join(_words(rng, 20))}\nAll rights reserved" for _ in range(12)]
+    rows += ["All rights reserved"]
+    docs = spark.createDataFrame([(i, row, len(row)) for i, row in enumerate(rows)], "doc_id long, text string, n_chars long")
+    cleaned = corpus_pipeline.drop_common_lines(spark, docs, "")
+    found = {row.doc_id: row.text for row in corpus_pipeline.keep_one_of_similar(spark, cleaned, "").collect()}
+    assert found == {i: rows[i].removesuffix("\nAll rights reserved") for i in (0, 12, *range(24, 37))}
+
+
 def test_fingerprints(docs, texts):
     other = docs.select((F.col("doc_id") + 7).alias("doc_id"), F.col("text").alias("other"))
     a, b = fingerprints.fingerprint(F.col("text")), fingerprints.fingerprint(F.col("other"))
