@@ -50,10 +50,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the token ids, and drop texts that they would not give back."""
+    """Add the token ids, which give the text back."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_pieces(docs, path).where(F.col("decoded") == F.coalesce("text", F.lit("")))
-    return encoded.select(*docs.columns, "n_tokens", "token_ids")
+    return encode_pieces(docs, path).select(*docs.columns, "n_tokens", "token_ids")
 
 
 STAGES = [

@@ -2,7 +2,8 @@
 
 The model is a SentencePiece file of the byte-pair kind with byte fallback.
 White space is marked: every space becomes ``▁`` and one more stands before
-the text, so that words carry their space in front.
+the text, so that words carry their space in front. A ``▁`` of the text itself
+is written by its bytes, so that it is not taken for a space.
 """
 
 import os
@@ -21,6 +22,8 @@ from telemetra.llm.text import document_columns, document_rows, document_schema,
 from telemetra.sources.tables import read_table
 
 MARK = "▁"
+#: Stands for a ``▁`` of the text while spaces are marked; no UTF-8 text holds it.
+_LITERAL = "\ud800"
 #: Marked words, and line breaks, which belong to no piece of more characters.
 _MARKED = re.compile(rf"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n")
 
@@ -110,7 +113,7 @@ class PieceModel:
             ids, end = [], len(word)
             while end:
                 piece = ends[end]
-                ids.append([self.ids[piece]] if piece in self.ids else [self.bytes[byte] for byte in piece.encode()])
+                ids.append([self.ids[piece]] if piece in self.ids else [self.bytes[byte] for byte in piece.replace(_LITERAL, MARK).encode()])
                 end -= len(piece)
             found[word] = tuple(i for own in reversed(ids) for i in own)
             last = word
@@ -119,7 +122,7 @@ class PieceModel:
     def encode(self, texts: list[bytes], most_words: int = 200_000) -> list[np.ndarray]:
         """Piece ids of each text. Words are encoded once and remembered, up
         to ``most_words`` from earlier calls."""
-        marked = [_MARKED.findall(MARK + text.decode().replace(" ", MARK)) if text else [] for text in texts]
+        marked = [_MARKED.findall(MARK + text.decode().replace(MARK, _LITERAL).replace(" ", MARK)) if text else [] for text in texts]
         if len(self.words) > most_words:
             self.words.clear()
         self.words |= self.encode_words({word for words in marked for word in words} - self.words.keys())
@@ -142,7 +145,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text") -
     replace input columns of the same names.
 
     Null and empty texts have no ids and decode to the empty text. ``decoded``
-    equals the text, save that a literal ``▁`` comes back as a space.
+    equals the text.
 
     Nothing is shuffled. The model file, of fixed size, is read by the
     driver and broadcast; tasks hold one slice of texts at a time.

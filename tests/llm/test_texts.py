@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+import corpus_pipeline
 from telemetra.llm import pages, pieces, pseudonyms, tools
 
 KEY = b"made up for the test"
@@ -28,6 +29,15 @@ def test_pieces_equal_the_library(spark, model_path, mid_dir):
     assert pieces.encode_pieces(docs.limit(0), model_path).count() == 0
 
 
+def test_pieces_give_back_literal_marks(spark, model_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(model_path))
+    texts = ["Load ▁▂▃▅▇ today", "▁", " ▁ ▁▁a▁b\n▁", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row for row in pieces.encode_pieces(docs, model_path).collect()}
+    assert [found[i].decoded for i in range(4)] == [text or "" for text in texts]
+    assert {row.doc_id: row.text for row in corpus_pipeline.encode_texts(spark, docs, "").collect()} == dict(enumerate(texts))
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.integers(2, 10**19).flatmap(lambda size: st.tuples(st.just(size), st.integers(0, size - 1))))
 def test_permutation_is_reversible(case):
