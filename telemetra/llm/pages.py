@@ -3,6 +3,7 @@
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -27,26 +28,28 @@ _INLINE = {
 }
 #: Elements that are never part of an article; a header may hold its title.
 _ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
-_MARKS = r"""(?:class|id|role)\s*=\s*(?:"[^"]*|'[^']*|)\b(?:%s)\b"""
+#: Elements that no class takes out of the text.
+_TEXT = {"html", "body", "article", "main"}
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: A class counts as a whole, with or without these words for places and parts: not ``no-sidebar`` or ``comments-open``.
+_WHOLE = r"(?:(?:site|page|main|top|bottom|left|right|global|primary|post|entry)[-_])?(?:%s)(?:[-_](?:area|bar|banner|block|box|buttons|container|form|items|links|list|menu|posts|section|wrapper))?"
+#: Classes of what holds other people's texts or other articles.
+_OTHERS = re.compile(_WHOLE % r"comments?|replies|related")
 #: Classes of what may stand inside an article without being part of it.
-_NOTICE = re.compile(
-    _MARKS
-    % r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|breadcrumbs?|comments?|replies|share|social|related|newsletter|subscribe|widget",
-    re.IGNORECASE,
-)
+_NOTICE = re.compile(_WHOLE % r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|breadcrumbs?|share|social|newsletter|subscribe|widget")
 #: Classes of what stands around an article.
-_FRAME = re.compile(_MARKS % r"banner|nav\w*|menu|sidebar|header|footer", re.IGNORECASE)
+_FRAME = re.compile(_WHOLE % r"banner|nav|navbar|navigation|menu|sidebar|header|footer")
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SPACE = re.compile(r"\s+")
 
 
 class Element(NamedTuple):
-    """An open block element: what it is, and where its markup starts."""
+    """An open block element: what it is, and where its markup and its text blocks start."""
 
     name: str
     number: int
     start: int
-    aside: bool
+    first: int
     article: bool
 
 
@@ -55,17 +58,41 @@ class Block(NamedTuple):
 
     text: str
     path: tuple[int, ...]
-    aside: bool
     article: bool
 
 
-def page_blocks(page: str) -> tuple[list[Block], dict[int, int]]:
-    """The text blocks of a page in order, and a hash of the markup and text
-    of each element outside the article, by its number on the page."""
+class Subtree(NamedTuple):
+    """A closed element: a hash of its markup and text, and the blocks that it holds."""
+
+    digest: int
+    first: int
+    last: int
+    article: bool
+
+
+@lru_cache(10_000)
+def _meaning(names: str) -> tuple[bool, bool, bool]:
+    """Whether one of the classes tells others' texts, a notice, or a frame of the article."""
+    other, notice, frame = (any(map(kind.fullmatch, names.lower().split())) for kind in (_OTHERS, _NOTICE, _FRAME))
+    return other, other or notice, frame
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
+
+
+def page_blocks(page: str, hashed: bool = True) -> tuple[list[Block], dict[int, tuple[int, int]]]:
+    """The text blocks of a page in order, without menus, notices and the like;
+    and for each element that may belong to the site's template, by its number
+    on the page, a hash of its markup and text and one of the longest block
+    outside it, which tells what page it stands on (none unless ``hashed``)."""
     page = _HIDDEN.sub(" ", page)
     blocks: list[Block] = []
-    stack = [Element("", 0, 0, False, False)]
-    hashes: dict[int, int] = {}
+    stack = [Element("", 0, 0, 0, False)]
+    closed: dict[int, Subtree] = {}
+    asides: set[int] = set()
+    others: set[int] = set()
+    holders: dict[str, list[tuple[int, ...]]] = {"article": [], "main": []}
     text: list[str] = []
     number = at = 0
 
@@ -73,13 +100,13 @@ def page_blocks(page: str) -> tuple[list[Block], dict[int, int]]:
         line = _SPACE.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
         if line:
-            blocks.append(Block(line, tuple(x.number for x in stack), stack[-1].aside, stack[-1].article))
+            blocks.append(Block(line, tuple(x.number for x in stack), stack[-1].article))
 
     def close(count: int, end: int) -> None:
         for _ in range(count):
             element = stack.pop()
-            if not element.article and element.name not in ("html", "body"):
-                hashes[element.number] = xxhash.xxh3_64_intdigest(_SPACE.sub(" ", page[element.start : end]).encode()) - 2**63
+            if hashed and element.name not in _TEXT and element.first < len(blocks):
+                closed[element.number] = Subtree(_digest(_SPACE.sub(" ", page[element.start : end])), element.first, len(blocks), element.article)
 
     for tag in _TAG.finditer(page):
         text.append(page[at : tag.start()])
@@ -87,7 +114,7 @@ def page_blocks(page: str) -> tuple[list[Block], dict[int, int]]:
         name = (tag[2] or "").lower()
         if not name:
             continue
-        notice = bool(tag[3]) and bool(_NOTICE.search(tag[3]))
+        other, notice, frame = _meaning("" if name in _TEXT or not tag[3] else " ".join(map("".join, _NAMES.findall(tag[3]))))
         if name in _INLINE and not notice and not (tag[1] and stack[-1].name == name):
             if name == "br":
                 text.append(" ")
@@ -99,14 +126,51 @@ def page_blocks(page: str) -> tuple[list[Block], dict[int, int]]:
             if stack[-1].name in _CLOSES.get(name, ()):
                 close(1, tag.start())
             number += 1
-            above = stack[-1]
-            article = above.article or name in ("article", "main")
-            frame = not article and (name == "header" or bool(tag[3]) and bool(_FRAME.search(tag[3])))
-            stack.append(Element(name, number, tag.start(), above.aside or notice or frame or name in _ASIDE, article))
+            inside = stack[-1].article
+            if name in holders and not any(x.name == name for x in stack):
+                holders[name].append(tuple(x.number for x in stack))
+            if notice or name in _ASIDE or not inside and (name == "header" or frame):
+                asides.add(number)
+            if other or name in ("aside", "nav", "footer"):
+                others.add(number)
+            stack.append(Element(name, number, tag.start(), len(blocks), inside or name in holders))
     text.append(page[at:])
     flush()
     close(len(stack) - 1, len(page))
-    return blocks, hashes
+
+    articles = holders["article"] or holders["main"]
+    if not any(asides.isdisjoint(path) for path in articles):
+        asides.difference_update(next((path for path in articles if others.isdisjoint(path)), ()))
+    read = [asides.isdisjoint(block.path) for block in blocks]
+    return [block for block, own in zip(blocks, read, strict=True) if own], _recurring(blocks, read, closed)
+
+
+def _recurring(blocks: list[Block], read: list[bool], closed: dict[int, Subtree]) -> dict[int, tuple[int, int]]:
+    """The elements that may be template, each with its hash and that of the
+    longest block outside it. One that holds the article, most of its text or
+    all text of the page is none."""
+    sizes = {
+        article: np.cumsum([0, *(len(block.text) * (own and block.article >= article) for block, own in zip(blocks, read, strict=True))])
+        for article in (False, True)
+    }
+    inside = np.cumsum([0, *(block.article for block in blocks)])
+    orders = {
+        article: sorted((i for i, own in enumerate(read) if own and blocks[i].article >= article), key=lambda i: -len(blocks[i].text))
+        for article in (False, True)
+    }
+    digests: dict[int, int] = {}
+    found = {}
+    for number, (digest, first, last, article) in closed.items():
+        size = sizes[article]
+        own = size[last] - size[first]
+        if not own or article or inside[last] > inside[first]:
+            continue
+        longest = next((i for i in orders[article] if not first <= i < last), None)
+        if longest is not None:
+            if longest not in digests:
+                digests[longest] = _digest(blocks[longest].text)
+            found[number] = digest, digests[longest]
+    return found
 
 
 def _html(pages: pa.Array, column: str) -> list[str]:
@@ -117,29 +181,32 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         found = [list(set(page_blocks(page.decode())[1].values())) for page in utf8(batch.column("html"))]
         rows = pa.array(np.repeat(np.arange(len(found)), [len(own) for own in found]))
-        subtrees = pa.array([subtree for own in found for subtree in own], pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column("host").take(rows), batch.column("copy").take(rows), subtrees], ["host", "copy", "subtree"])
+        subtrees, rests = (pa.array([pair[i] for own in found for pair in own], pa.int64()) for i in (0, 1))
+        yield pa.RecordBatch.from_arrays([batch.column("host").take(rows), rests, subtrees], ["host", "rest", "subtree"])
 
 
 def _article(page: str, template: set[int]) -> str:
-    blocks, hashes = page_blocks(page)
+    blocks, subtrees = page_blocks(page, hashed=bool(template))
     if any(block.article for block in blocks):
         blocks = [block for block in blocks if block.article]
-    return "\n".join(
-        block.text for block in blocks if not block.aside and template.isdisjoint(hashes.get(number) for number in block.path)
-    )
+    dropped = {number for number, (digest, _) in subtrees.items() if digest in template}
+    return "\n".join(block.text for block in blocks if dropped.isdisjoint(block.path))
 
 
 def extract_articles(pages: DataFrame, min_pages: int = 10, min_share: float = 0.3) -> DataFrame:
     """The main text of ``pages`` (url, html and any other columns).
 
-    An element outside the article is part of its site's template if the same
-    element, with equal markup and text, stands on at least ``min_pages``
-    different pages of the host and on ``min_share`` of them. Those elements
-    go, as do menus, headers, footers, side bars, notices, adverts, forms and
-    comments, which their tags or classes tell, since many hosts have too few
-    pages to count. If a page has an ``article`` or ``main`` element, only
-    that is read; its own paragraphs stay however often they occur.
+    An element is part of its site's template if the same element, with equal
+    markup and text, stands beside at least ``min_pages`` different texts on
+    the host, and beside as many as ``min_share`` of its pages. The longest
+    block outside the element tells the texts apart, so an article that many
+    pages repeat keeps its paragraphs. Those elements go
+    if they stand outside the article and do not hold it.
+
+    Menus, headers, footers, side bars, notices, adverts, forms and comments
+    go by their tags or classes, since many hosts have too few pages to count,
+    unless the article stands in them. If a page has an ``article`` or
+    ``main`` element, only that is read.
 
     Returns all columns and ``text`` (an input column of that name is
     replaced): the blocks in page order, one per line, with white space inside
@@ -152,9 +219,9 @@ def extract_articles(pages: DataFrame, min_pages: int = 10, min_share: float = 0
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.struct("*").alias("page"), host.alias("host"))
-    markup = rows.select("host", F.col("page")["html"].alias("html")).withColumn("copy", F.xxhash64("html"))
-    counts = markup.mapInArrow(_subtrees, "host string, copy long, subtree long").groupBy("host", "subtree").agg(F.count_distinct("copy").alias("on"))
-    sizes = markup.groupBy("host").agg(F.count_distinct("copy").alias("of"))
+    markup = rows.select("host", F.col("page")["html"].alias("html"))
+    counts = markup.mapInArrow(_subtrees, "host string, rest long, subtree long").groupBy("host", "subtree").agg(F.count_distinct("rest").alias("on"))
+    sizes = markup.groupBy("host").agg(F.count_distinct(F.xxhash64("html")).alias("of"))
     templates = (
         counts.where(F.col("on") >= min_pages)
         .join(sizes, "host")

@@ -77,6 +77,22 @@ def test_articles(spark):
     assert [found[10 + i] for i in range(12)] == [f"Page {i}" for i in range(12)]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="no-sidebar"><p>Text</p>',
+        '<body class="sidebar"><div id="page" class="has-header"><p>Text</p></div>',
+        '<article class="post comments-open"><p>Text</p><div class="comments-list"><article>First!</article></div></article>',
+        '<form id="page"><div class="widget"><article><p>Text</p></article></div><div class="comments"><article>First!</article></div></form>',
+        '<main class="widget"><p>Text</p><div class="related"><article>More</article></div></main>',
+        '<div class="site-header">Top</div><p>Text</p>',
+    ],
+)
+def test_classes_count_as_a_whole_and_spare_the_article(page):
+    # Pages made up for the test.
+    assert pages._article(page, set()) == "Text"
+
+
 def test_tool_calls(spark):
     # Calls made up for the test.
     schema = '{"type":"object","required":["q"],"properties":{"q":{"type":"string"},"n":{"type":"integer","minimum":1}},"additionalProperties":false}'
