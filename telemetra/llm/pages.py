@@ -163,7 +163,7 @@ def _recurring(blocks: list[Block], read: list[bool], closed: dict[int, Subtree]
     for number, (digest, first, last, article) in closed.items():
         size = sizes[article]
         own = size[last] - size[first]
-        if not own or article or inside[last] > inside[first]:
+        if not own or (2 * own > size[-1] if article else inside[last] > inside[first]):
             continue
         longest = next((i for i in orders[article] if not first <= i < last), None)
         if longest is not None:
@@ -200,8 +200,8 @@ def extract_articles(pages: DataFrame, min_pages: int = 10, min_share: float = 0
     markup and text, stands beside at least ``min_pages`` different texts on
     the host, and beside as many as ``min_share`` of its pages. The longest
     block outside the element tells the texts apart, so an article that many
-    pages repeat keeps its paragraphs. Those elements go
-    if they stand outside the article and do not hold it.
+    pages repeat keeps its paragraphs. Those elements go, inside the article
+    too, but never one that holds the article or most of its text.
 
     Menus, headers, footers, side bars, notices, adverts, forms and comments
     go by their tags or classes, since many hosts have too few pages to count,

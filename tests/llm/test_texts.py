@@ -77,6 +77,16 @@ def test_articles(spark):
     assert [found[10 + i] for i in range(12)] == [f"Page {i}" for i in range(12)]
 
 
+def test_site_blocks_inside_articles(spark):
+    # Pages made up for the test.
+    own = "<body><nav>Menu</nav><article><p>Story %d of the town and its people</p><div>Call us today</div><p>End %d</p></article>"
+    same = "<body><div>Visit %d</div><div><article><div><p>The one story that all pages tell</p><p>It has an end</p></div><p>Seen %d</p></article></div>"
+    rows = [(i, f"http://a.example/{i}", own % (i, i)) for i in range(12)] + [(20 + i, f"http://b.example/{i}", same % (i, i)) for i in range(12)]
+    found = {row.page_id: row.text for row in pages.extract_articles(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert [found[i] for i in range(12)] == [f"Story {i} of the town and its people\nEnd {i}" for i in range(12)]
+    assert [found[20 + i] for i in range(12)] == [f"The one story that all pages tell\nIt has an end\nSeen {i}" for i in range(12)]
+
+
 @pytest.mark.parametrize(
     "page",
     [
