@@ -74,9 +74,11 @@ def _card(value: bytes, key: bytes, reverse: bool) -> bytes | None:
     return _refill(value, body + str(_check_digit(body.encode())))
 
 
-def _phone(value: bytes, key: bytes, reverse: bool) -> bytes | None:
-    """The country code stays."""
-    start = value.index(b"(") if b"(" in value else 2
+def _phone(value: bytes, key: bytes, reverse: bool) -> bytes:
+    """The country code stays, or the zero that starts a national number."""
+    start = 1 if value[:1] == b"0" else 0
+    if value[:1] == b"+":
+        start = 2 if value[1:2] in (b"1", b"7") else 3 if value[1:3] in _TWO_DIGIT_CODES else 4
     digits = bytes(byte for byte in value[start:] if 48 <= byte <= 57)
     return value[:start] + _refill(value[start:], f"{permute(int(digits), 10 ** len(digits), key + b'phone', reverse):0{len(digits)}}")
 
@@ -90,14 +92,24 @@ def _address(value: bytes, key: bytes, reverse: bool) -> bytes | None:
 
 
 def _date(value: bytes, key: bytes, reverse: bool) -> bytes | None:
+    """Days stay within their format: the order of the parts, their widths, and
+    whether the day is above 12, which tells it from a month."""
+    sign = re.search(rb"\D", value)[0]
+    parts = value.split(sign)
+    order = (0, 1, 2) if len(parts[0]) == 4 else (2, 0, 1) if int(parts[1]) > 12 else (2, 1, 0)
     try:
-        day = date.fromisoformat(value.decode()).toordinal()
+        day = date(*(int(parts[at]) for at in order))
     except ValueError:
         return None
-    if not _FIRST_DAY <= day <= _LAST_DAY:
+    if not _FIRST_DAY <= day.toordinal() <= _LAST_DAY:
         return None
-    moved = permute(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key + b"date", reverse)
-    return date.fromordinal(_FIRST_DAY + moved).isoformat().encode()
+    late, moved = day.day > 12, day
+    while True:
+        moved = date.fromordinal(_FIRST_DAY + permute(moved.toordinal() - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key + b"date", reverse))
+        new = dict(zip(order, (moved.year, moved.month, moved.day), strict=True))
+        texts = [b"%0*d" % (len(part), new[at]) for at, part in enumerate(parts)]
+        if order[0] == 0 or (moved.day > 12) == late and list(map(len, texts)) == list(map(len, parts)):
+            return sign.join(texts)
 
 
 def _letters(value: bytes, alphabet: bytes, key: bytes, reverse: bool) -> bytes:
@@ -128,12 +140,31 @@ def _secret(value: bytes, key: bytes, reverse: bool) -> bytes | None:
     return moved.upper() if value.upper() == value else moved
 
 
+#: What may stand between the name of a secret and its value.
+_GIVEN = (b' = "', b'="', b': "', b'": "', b'":"', b" = '", b"='", b": '", b"': '")
+_PHONES = (
+    rb"\+1 ?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]?\d{4}(?!\d)",
+    rb"(?<![\w+])\+(?=[2-9](?:[ ()./-]{0,2}\d){7,14}(?!\d))\d+(?:[ ()./-]{1,2}\d+)*",
+    rb"(?<![\w+])\(\d{2,5}\) ?\d{3,4}[ -]?\d{3,4}(?![ .-]?\d|\w)",
+    rb"(?<![\w.+/-])(?<!\d )[1-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}(?![ .-]?\d|\w)",
+    rb"(?<![\w.+/-])(?<!\d )0(?=(?:[ /-]?\d){8,11}(?![ ./-]?\d|\w))\d{1,4}[ /-]\d+(?:[ -]\d+)*",
+)
+_DATES = (
+    rb"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])",
+    rb"(?<![\d./-])(?:\d{4}/\d{2}/\d{2}|\d{4}\.\d{2}\.\d{2})(?![./-]?\d)",
+    rb"(?<![\d./-])\d{1,2}(?:/\d{1,2}/|\.\d{1,2}\.|-\d{1,2}-)\d{4}(?![./-]?\d)",
+)
+_TWO_DIGIT_CODES = {b"%d" % code for code in (20, 27, *range(30, 35), 36, 39, 40, 41, *range(43, 50), *range(51, 59), *range(60, 67), 81, 82, 84, 86, *range(90, 96), 98)}
+
 KINDS: dict[str, tuple[bytes, Callable[[bytes, bytes, bool], bytes | None]]] = {
     "mail": (rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
-    "secret": (rb"""(?i:(?<=token = ")|(?<=secret = ")|(?<=key = "))[0-9A-Fa-f]{16,128}(?=")""", _secret),
-    "phone": (rb"\+1 ?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]?\d{4}(?!\d)", _phone),
+    "secret": (
+        rb"(?=[0-9A-Fa-f])(?<=[\"'])(?i:%s)[0-9A-Fa-f]{16,128}(?=[\"'])" % b"|".join(b"(?<=%s%s)" % (name, sign) for name in (b"token", b"secret", b"key", b"password") for sign in _GIVEN),
+        _secret,
+    ),
+    "date": (rb"(?=\d)(?:%s)" % b"|".join(_DATES), _date),
+    "phone": (rb"(?=[\d+(])(?:%s)" % b"|".join(_PHONES), _phone),
     "address": (rb"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", _address),
-    "date": (rb"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])", _date),
     "card": (rb"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d])", _card),
 }
 _ANY = re.compile(b"|".join(b"(?P<%s>%s)" % (kind.encode(), pattern) for kind, (pattern, _) in KINDS.items()))
@@ -164,8 +195,9 @@ def replace_personal_values(docs: DataFrame, key: bytes, text_column: str = "tex
 
     Card numbers must pass their checksum, network addresses and dates must
     exist; numbers that fail, such as order numbers, stay as they are. Mail
-    names, phone numbers and quoted hexadecimal secrets are replaced too. A
-    null text stays null. Nothing is shuffled, and equal values need no
+    names, phone numbers and quoted hexadecimal secrets are replaced too. Phone
+    numbers are international or national ones, dates have a year of four
+    digits first or last and no names of months. A null text stays null. Nothing is shuffled, and equal values need no
     lookup table to stay linked.
     """
 

@@ -1,6 +1,7 @@
 """Encoding, pseudonyms, pages and tool calls."""
 
 import os
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -64,6 +65,23 @@ def test_pseudonyms(spark):
     assert pseudonyms.pseudonymise(new.encode(), KEY, reverse=True)[0].decode() == text
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        "+49 30 1234567", "+44 (0)20 7946 0958", "+33123456789", "+353 1 234 5678", "(555) 123-4567", "555-123-4567", "555.123.4567", "030 1234567",
+        "0171/2345678", "01 23 45 67 89", "12/03/1999", "12.03.1999", "31.12.1999", "12/31/1999", "3/7/2001", "28-02-2003", "2003/02/28",
+        'api_key: "00112233445566778899aabbccddeeff"',
+    ],
+)
+def test_pseudonyms_keep_the_format(value):
+    # Personal values made up for the test.
+    text = f"Given {value}, and so on."
+    new, count = pseudonyms.pseudonymise(text.encode(), KEY)
+    assert count == 1 and value not in new.decode()
+    assert re.sub("[0-9a-f]", "0", new.decode()) == re.sub("[0-9a-f]", "0", text)
+    assert pseudonyms.pseudonymise(new, KEY, reverse=True) == (text.encode(), 1)
+
+
 def test_articles(spark):
     # Pages made up for the test.
     page = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li>Menu</ul></nav>
