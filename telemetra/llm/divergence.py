@@ -23,7 +23,7 @@ from telemetra.sources.workspace import ensure_checkpoint_dir
 #: Distinct terms a task counts before it passes them on.
 TASK_TERMS = 400_000
 #: Uses of terms by sources that one task compares at once.
-TASK_USES = 2_000_000
+TASK_USES = 200_000
 
 _LETTERS = bytes(byte + 32 if 65 <= byte <= 90 else byte if 97 <= byte <= 122 or byte >= 128 else 32 for byte in range(256))
 
