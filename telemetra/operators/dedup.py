@@ -6,15 +6,15 @@ A re-post is byte-identical, so repeats are rows with equal reading columns
 * ``within_s=None``: keep each distinct reading once, with the earliest
   arrival and the number of copies (a grouped aggregate).
 * ``within_s``: keep a reading again once more than ``within_s`` seconds of
-  arrival have passed since its last kept copy (batch or stream; see
-  ``telemetra.streaming.horizon``).
+  arrival have passed since its last kept copy (for streams see
+  ``telemetra.streaming.jobs``).
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.schema import READING_COLUMNS
-from telemetra.streaming.horizon import drop_repeats, drop_repeats_stream
+from telemetra.streaming.horizon import drop_repeats
 
 
 def drop_redeliveries(
@@ -27,6 +27,3 @@ def drop_redeliveries(
     if within_s is None:
         return df.groupBy(*keys).agg(F.min(time_col).alias("first_" + time_col), F.count(F.lit(1)).alias("copies"))
     return drop_repeats(df, list(keys), time_col, within_s)
-
-
-__all__ = ["drop_redeliveries", "drop_repeats_stream"]

@@ -20,14 +20,20 @@ from telemetra.streaming.compaction import BATCH_COLUMN, QUERY_COLUMN, is_merged
 Output = tuple[str, str, Callable[[DataFrame, int], DataFrame]]
 
 
-def write_batch(df: DataFrame, kind: str, target: str, batch_id: int) -> None:
-    """Replace the rows that the running query's micro-batch ``batch_id`` has
-    in a table or folder."""
+def write_batch(df: DataFrame, kind: str, target: str, batch_id: int, query: str | None = None) -> None:
+    """Replace the rows that batch ``batch_id`` of ``query``, the running
+    streaming query unless named, has in a ``table``, in a folder (``path``) or
+    in the folders that a ``days`` folder has for each ``day`` of its rows."""
     spark = df.sparkSession
-    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    query = query or spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
     folder = f"{QUERY_COLUMN}={query}/{BATCH_COLUMN}={int(batch_id)}"
     if kind == "path":
         df.write.mode("overwrite").parquet(f"{target}/{folder}")
+    elif kind == "days":
+        # A batch run again has the same days.
+        rows = df.withColumns({QUERY_COLUMN: F.lit(query), BATCH_COLUMN: F.lit(int(batch_id))})
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day", QUERY_COLUMN, BATCH_COLUMN).parquet(target)
     elif kind == "table":
         # Written as a folder, since inserts into one table at the same time
         # share a temporary folder and can lose each other's files.

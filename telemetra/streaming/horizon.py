@@ -7,18 +7,28 @@ as equal to NaN.
 
 Everything runs in the JVM. Each key's arrival times are folded in order with
 ``aggregate`` over the sorted times; keys are high-cardinality, so the
-grouping shuffle spreads evenly. A stream processes each micro-batch as a
-batch job (``foreachBatch``) that starts from the previous batch's horizon
-state: the keys whose last kept time is still within ``within`` of the newest
-arrival. Output and state go to folders named by batch id, so a batch
-replayed after a failure rewrites exactly its own output.
+grouping shuffle spreads evenly.
+
+Files of a stream need not come in order of arrival. Its rows therefore wait in
+folders by day of arrival, and each run ends with a release: all that arrived up
+to a boundary goes through the horizon in order. The boundary stays behind the
+newest arrival by the lateness that is allowed for. What comes in behind it
+later, and so out of order, goes to a folder of its own.
+
+A release notes its boundary last. One that breaks off is run again under the
+same number and replaces its own output.
 """
 
-from pyspark.sql import DataFrame
+import hashlib
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
-from telemetra.streaming.batches import write_batch
+from telemetra.functions.timecols import utc_date
+from telemetra.sources.workspace import make_folder
+from telemetra.streaming.batches import Output, write_batch
 
 _T = "_t_us"
 _LAST = "_last_us"
@@ -62,65 +72,60 @@ def drop_repeats(rows: DataFrame, keys: list[str], time_col: str, within_s: floa
     return keep_first_within(rows, keys, time_col, within_s)[0]
 
 
-def horizon_keep(
-    batch: DataFrame, batch_id: int, keys: list[str], time_col: str, within_s: float, state_root: str
-) -> DataFrame:
-    """Kept rows of one micro-batch, starting from batch ``id - 1``'s state.
+def _releases(spark: SparkSession, root: str) -> tuple[int, int]:
+    """The number of the last release, and the time in microseconds up to which
+    arrivals are released."""
+    make_folder(spark, f"{root}/releases")
+    done = spark.read.schema("release INT, until BIGINT").parquet(f"{root}/releases")
+    last = done.agg(F.max(F.struct("release", "until")).alias("last")).select("last.*").first()
+    return (last.release, last.until) if last.release else (0, -(2**62))
 
-    Writes the new state (keys whose last kept time is still inside the
-    horizon of the newest arrival) to ``state_root/batch=<id>`` by overwrite,
-    so running the same batch id again gives the same state and rows.
-    """
-    spark = batch.sparkSession
-    within_us = int(within_s * 1_000_000)
-    prev = None
-    if batch_id > 0:
-        prev = spark.read.parquet(f"{state_root}/batch={batch_id - 1}").select(*keys, _LAST)
-    kept, last = keep_first_within(batch, keys, time_col, within_s, prev)
-    newest = batch.agg(F.max(F.unix_micros(F.col(time_col)))).first()[0]
-    if prev is not None:
-        last = last.unionByName(prev).groupBy(*keys).agg(F.max(_LAST).alias(_LAST))
-    if newest is not None:
-        last = last.filter(F.col(_LAST) >= F.lit(newest - within_us))
-    last.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
-    return kept
-
-
-def horizon_batch_step(
-    keys: list[str], time_col: str, within_s: float, out_path: str, state_root: str, columns: list[str]
-):
-    """The per-micro-batch step of ``drop_repeats_stream``: kept rows go to
-    the folder of the query and batch by overwrite."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several writes; keep it rather than re-reading the source.
-        batch = batch.persist()
-        kept = horizon_keep(batch, batch_id, keys, time_col, within_s, state_root)
-        write_batch(kept.select(*columns), "path", out_path, batch_id)
-        batch.unpersist()
-
-    return process
-
-
-def drop_repeats_stream(
-    source: DataFrame,
+
+def waiting_rows(spark: SparkSession, root: str, time_col: str) -> list[Output]:
+    """Outputs of a stream that let its rows wait under ``root``, for the next
+    ``release``, or set them aside as late."""
+    _, until = _releases(spark, root)
+    late = F.unix_micros(time_col) <= until
+    return [
+        ("days", f"{root}/waiting", lambda rows, _: rows.filter(~late).withColumn("day", utc_date(F.col(time_col)))),
+        ("path", f"{root}/late", lambda rows, _: rows.filter(late)),
+    ]
+
+
+def release(
+    spark: SparkSession,
+    root: str,
+    schema: StructType,
     keys: list[str],
     time_col: str,
     within_s: float,
-    out_path: str,
-    checkpoint: str,
-    columns: list[str] | None = None,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Stream form: kept rows land under ``out_path``, in a folder per batch.
-
-    Which rows are repeats depends on the order of arrival, so a backlog must
-    come in one batch or in the order of ``time_col``.
+    kind: str,
+    target: str,
+    lateness_s: float = 0,
+) -> None:
+    """Append the waiting rows (of ``schema``) that are no repeats to ``target``,
+    up to ``lateness_s`` before the newest arrival.
+
+    What is remembered of earlier releases are the keys kept within the horizon
+    before their boundary. Run it after the stream has ended, not beside it.
     """
-    step = horizon_batch_step(keys, time_col, within_s, out_path, f"{checkpoint}/horizon", columns or source.columns)
-    return (
-        source.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(step)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    number, since = _releases(spark, root)
+    make_folder(spark, f"{root}/waiting")
+    by_day = StructType([*schema.fields, StructField("day", DateType())])
+    waiting = spark.read.schema(by_day).parquet(f"{root}/waiting").filter(F.unix_micros(time_col) > since)
+    if number:
+        waiting = waiting.filter(F.col("day") >= utc_date(F.timestamp_micros(F.lit(since))))
+    newest = waiting.agg(F.max(F.unix_micros(time_col))).first()[0]
+    if newest is None or newest - lateness_s * 1e6 <= since:
+        return
+    until = math.floor(newest - lateness_s * 1e6)
+    before = spark.read.parquet(f"{root}/keys/release={number}") if number else None
+    rows = waiting.filter(F.unix_micros(time_col) <= until)
+    kept, last = keep_first_within(rows, keys, time_col, within_s, before)
+    number += 1
+    write_batch(kept.select(*schema.names), kind, target, number, f"release-{hashlib.sha256(root.encode()).hexdigest()[:16]}")
+    if before is not None:
+        last = last.unionByName(before).groupBy(*keys).agg(F.max(_LAST).alias(_LAST))
+    last.filter(F.col(_LAST) >= until - int(within_s * 1e6)).write.mode("overwrite").parquet(f"{root}/keys/release={number}")
+    done = spark.createDataFrame([(number, until)], "release INT, until BIGINT")
+    done.coalesce(1).write.mode("append").parquet(f"{root}/releases")

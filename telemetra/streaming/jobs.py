@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from telemetra.operators import ingest
-from telemetra.schema import READING_COLUMNS, READING_COMMENTS, READINGS, REJECTS
+from telemetra.schema import MESSAGES, READING_COLUMNS, READING_COMMENTS, READINGS, REJECTS
 from telemetra.sources.connectors import ensure_table
 from telemetra.sources.workspace import make_folder
 from telemetra.streaming.batches import per_batch
 from telemetra.streaming.compaction import BATCH_COLUMN, QUERY_COLUMN, use_merged_files
-from telemetra.streaming.horizon import horizon_keep
+from telemetra.streaming.horizon import release, waiting_rows
 from telemetra.streaming.state import arrival_spans
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -64,26 +64,16 @@ def ingest_stream(
     checkpoint: str,
     trigger: dict | None = None,
     on_error: str = "quarantine",
-    dedup_within_s: float | None = None,
 ) -> list[StreamingQuery]:
     """Decode, parse and append accepted readings; set rejects aside.
 
     One query; each micro-batch is parsed once. ``on_error="fail"`` stops
     the query at the first malformed payload and commits nothing of that
-    micro-batch. ``dedup_within_s`` drops repeated readings (same four
-    values) received within that many seconds of the last kept copy, with
-    state bounded by the arrival-time horizon.
+    micro-batch.
     """
     if on_error == "fail":
         def readings(b, _):
             return ingest.conform_readings(ingest.fail_on_reject(b))
-    elif dedup_within_s is not None:
-        state_root = f"{checkpoint}/horizon"
-
-        def readings(b, batch_id):
-            acc = ingest.conform_readings(b, keep=("received_at",))
-            kept = horizon_keep(acc, batch_id, READING_COLUMNS, "received_at", dedup_within_s, state_root)
-            return kept.select(*READING_COLUMNS)
     elif on_error == "quarantine":
         def readings(b, _):
             return ingest.conform_readings(b)
@@ -95,6 +85,40 @@ def ingest_stream(
     return [per_batch(source, outputs, checkpoint, prepare=ingest.parse_readings, trigger=trigger or AVAILABLE_NOW)]
 
 
+def ingest_without_repeats(
+    source: DataFrame, readings_table: str, rejects_table: str | None, root: str, within_s: float = 3600.0, lateness_s: float = 0.0
+) -> None:
+    """Ingest what has arrived, dropping repeated readings (same four values)
+    received within ``within_s`` seconds of the last kept copy.
+
+    Files may come in any order if their arrivals are no more than
+    ``lateness_s`` behind the newest one of a run; that much waits for the next
+    run. Later ones lie under ``<root>/late``. ``root`` also keeps the position
+    in the source, and one run at a time may use it.
+    """
+    spark = source.sparkSession
+    outputs = [
+        (kind, target, lambda b, i, make=make: make(ingest.conform_readings(b, keep=("received_at",)), i))
+        for kind, target, make in waiting_rows(spark, root, "received_at")
+    ]
+    if rejects_table:
+        outputs.append(("table", rejects_table, lambda b, _: ingest.rejects_of(b)))
+    await_all([per_batch(source, outputs, f"{root}/checkpoint", prepare=ingest.parse_readings)])
+    waiting = StructType([*READINGS.fields, MESSAGES["received_at"]])
+    release(spark, root, waiting, READING_COLUMNS, "received_at", within_s, "table", readings_table, lateness_s)
+
+
+def pass_ids_once(source: DataFrame, root: str, within_s: float = 3600.0, lateness_s: float = 0.0) -> str:
+    """Copy messages to a folder that ingestion can read, which is returned,
+    without those whose ``msg_id`` was received within ``within_s`` seconds
+    before. Order and lateness are as in ``ingest_without_repeats``."""
+    spark = source.sparkSession
+    await_all([per_batch(source, waiting_rows(spark, root, "received_at"), f"{root}/checkpoint")])
+    make_folder(spark, f"{root}/messages")
+    release(spark, root, source.schema, ["msg_id"], "received_at", within_s, "path", f"{root}/messages", lateness_s)
+    return f"{root}/messages"
+
+
 def drain_backlog(
     spark: SparkSession,
     source_path: str,

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from telemetra.schema import MESSAGES, READING_COLUMNS
 from telemetra.sources.connectors import read_messages
 from telemetra.sources.tables import read_table
 from telemetra.streaming import jobs
+from telemetra.streaming.horizon import drop_repeats
 from telemetra.streaming.state import silences
 from telemetra.operators import timeseries
 
@@ -41,22 +43,27 @@ def _run(spark, src, readings, rejects, ck, **kw):
     jobs.await_all(jobs.ingest_stream(read_messages(spark, src), readings, rejects, ck, **kw))
 
 
+def _run_once(spark, src, readings, root, **kw):
+    source = read_messages(spark, src, options={"maxFilesPerTrigger": 1})
+    jobs.ingest_without_repeats(source, readings, None, root, 3600, **kw)
+
+
 def test_runs_on_one_checkpoint_never_repeat(spark, scratch):
     src, ck = f"{scratch}/src", f"{scratch}/ck"
     readings, rejects = _tables(spark, scratch)
     dedup, _ = _tables(spark, f"{scratch}/dedup")
     _drop_file(spark, src, [A, A, B, BAD], 0)
     _run(spark, src, readings, rejects, ck)
-    _run(spark, src, dedup, None, f"{scratch}/ck_dedup", dedup_within_s=3600)
+    _run_once(spark, src, dedup, f"{scratch}/dedup")
     assert spark.table(readings).count() == 3 and spark.table(rejects).count() == 1
     assert spark.table(dedup).count() == 2
     _drop_file(spark, src, [LATE, C, A], 100)
     _run(spark, src, readings, rejects, ck)
-    _run(spark, src, dedup, None, f"{scratch}/ck_dedup", dedup_within_s=3600)
+    _run_once(spark, src, dedup, f"{scratch}/dedup")
     assert spark.table(readings).count() == 6
     assert spark.table(dedup).count() == 4
     _run(spark, src, readings, rejects, ck)
-    _run(spark, src, dedup, None, f"{scratch}/ck_dedup", dedup_within_s=3600)
+    _run_once(spark, src, dedup, f"{scratch}/dedup")
     assert spark.table(readings).count() == 6 and spark.table(rejects).count() == 1
     assert spark.table(dedup).count() == 4
     batch = ingest.conform_readings(ingest.parse_readings(spark.read.parquet(src)))
@@ -72,11 +79,7 @@ def test_dedup_keeps_a_repeat_after_the_horizon(spark, scratch):
     _drop_file(spark, src, [A], 3600)
     _drop_file(spark, src, [A], 3601 + 1)
     out, _ = _tables(spark, scratch)
-    q = jobs.ingest_stream(
-        read_messages(spark, src, options={"maxFilesPerTrigger": 1}), out, None, f"{scratch}/ck",
-        dedup_within_s=3600,
-    )
-    jobs.await_all(q)
+    _run_once(spark, src, out, f"{scratch}/run")
     # Arrivals at 0 s, 3600 s (inside the horizon) and 3602 s (past it): two kept.
     assert spark.table(out).count() == 2
 
@@ -138,20 +141,65 @@ def test_drain_backlog_runs_pick_up_only_new_files(spark, scratch):
     assert (spark.table(readings).count(), spark.table(rejects).count()) == (4, 1)
 
 
-def test_replayed_micro_batches_rewrite_only_themselves(spark, scratch, small_dir):
-    from telemetra.streaming.horizon import horizon_batch_step
-
-    acc = ingest.conform_readings(ingest.parse_readings(read_table(spark, small_dir, "messages")), keep=("received_at",))
-    us = F.unix_micros("received_at")
-    mid = acc.select(F.percentile(us, 0.5)).first()[0]
-    first, second = acc.filter(us <= mid), acc.filter(us > mid)
-    dedup = horizon_batch_step(READING_COLUMNS, "received_at", 3600, f"{scratch}/d", f"{scratch}/ds", READING_COLUMNS)
-    dedup(first, 0)
-    dedup(second, 1)
-    once_d = spark.read.parquet(f"{scratch}/d").drop("ingest_batch").collect()
-    # A restart after a failure runs the last batch again with the same id.
-    dedup(second, 1)
-    assert sorted(map(str, spark.read.parquet(f"{scratch}/d").drop("ingest_batch").collect())) == sorted(map(str, once_d))
+def _rows(df):
+    return Counter(map(str, df.select(*READING_COLUMNS).collect()))
+
+
+def test_repeats_go_whatever_the_order_of_files(spark, scratch, small_dir):
+    msgs = read_table(spark, small_dir, "messages")
+    acc = ingest.conform_readings(ingest.parse_readings(msgs), keep=("received_at",))
+    want = _rows(drop_repeats(acc, READING_COLUMNS, "received_at", 3600))
+    part = F.pmod(F.xxhash64("msg_id", "received_at"), F.lit(4))
+    for i in range(4):
+        msgs.filter(part == i).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+    readings, _ = _tables(spark, scratch)
+    _run_once(spark, f"{scratch}/src", readings, f"{scratch}/run")
+    assert _rows(spark.table(readings)) == want
+    ids = jobs.pass_ids_once(read_messages(spark, f"{scratch}/src", options={"maxFilesPerTrigger": 1}), f"{scratch}/ids")
+    once = drop_repeats(msgs, ["msg_id"], "received_at", 3600)
+    assert spark.read.parquet(ids).groupBy("msg_id").count().exceptAll(once.groupBy("msg_id").count()).isEmpty()
+    assert spark.read.parquet(ids).count() == once.count()
+
+
+def test_rows_out_of_order_wait_or_are_set_aside(spark, scratch):
+    src, root = f"{scratch}/src", f"{scratch}/run"
+    readings, _ = _tables(spark, scratch)
+
+    def run():
+        _run_once(spark, src, readings, root, lateness_s=1000)
+        return spark.table(readings).count()
+
+    _drop_file(spark, src, [A, B], 0)
+    assert run() == 0
+    # B comes again, out of order, before the first one is released.
+    _drop_file(spark, src, [C], 1500)
+    _drop_file(spark, src, [B], 400)
+    assert run() == 2
+    assert run() == 2
+    _drop_file(spark, src, [LATE], 450)
+    _drop_file(spark, src, [A, A], 4000)
+    assert run() == 3
+    assert spark.read.parquet(f"{root}/late").select("pi_id", "received_at").collect() == [("pi-a", T0 + dt.timedelta(seconds=450))]
+    _drop_file(spark, src, [BAD], 9000)
+    _drop_file(spark, src, [B], 9000)
+    # The same reading counts again once the horizon has passed.
+    assert run() == 4
+
+
+def test_a_release_that_breaks_off_is_replaced(spark, scratch):
+    src, root = f"{scratch}/src", f"{scratch}/run"
+    readings, _ = _tables(spark, scratch)
+    _drop_file(spark, src, [A, A, B], 0)
+    # A file where a folder should be makes the release fail after its output.
+    os.makedirs(root)
+    open(f"{root}/keys", "w").close()
+    with pytest.raises(Exception, match="keys"):
+        _run_once(spark, src, readings, root)
+    assert spark.table(readings).count() == 2
+    os.remove(f"{root}/keys")
+    _drop_file(spark, src, [B, C], 100)
+    _run_once(spark, src, readings, root)
+    assert sorted(row.pi_id for row in spark.table(readings).collect()) == ["pi-a", "pi-b", "pi-c"]
 
 
 def test_streams_share_a_table(spark, scratch):
