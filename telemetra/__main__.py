@@ -14,9 +14,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from telemetra.plans import analytics, ingest, landing, measurements, streams, transport, wire
+from telemetra.plans import analytics, boards, ingest, landing, measurements, recovery, streams, transport, wire
 
-MODULES = (ingest, landing, measurements, wire, analytics, transport, streams)
+MODULES = (boards, ingest, landing, recovery, measurements, wire, analytics, transport, streams)
 
 
 def jobs() -> dict:

@@ -131,23 +131,22 @@ def top_devices_by_mean_temperature(clean: DataFrame, k: int = 10, start=None, e
 
 
 def device_daily_completeness(readings: DataFrame, interval_s: int = 30) -> DataFrame:
-    """Per device and day of device time: distinct reporting seconds against
-    the slots a board reporting every ``interval_s`` seconds fills in a day.
+    """Per device and day of device time: how many of the day's slots of
+    ``interval_s`` seconds, one for each report of a board, have a reading.
 
-    ``coverage`` is distinct seconds divided by the expected slots; it can
-    exceed 1 when several boards share one id. Repeats of a reading count
-    once. Rows without an id or time are left out.
+    ``coverage`` is their share. Several reports in one slot count once, so
+    they do not make up for a missing one. Rows without an id or time are left out.
     """
     t = F.col("datetime_fetched")
     rows = readings.filter(F.col("pi_id").isNotNull() & t.isNotNull())
     per = rows.groupBy("pi_id", wall_date(t).alias("reading_date")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(wall_floor(t, MICROS_PER_SECOND)).alias("seconds"),
+        F.count_distinct(wall_floor(t, interval_s * MICROS_PER_SECOND)).alias("slots"),
         F.min(t).alias("first_at"),
         F.max(t).alias("last_at"),
     )
     expected = 86400 // interval_s
     return per.select(
-        "pi_id", "reading_date", "rows", "seconds", F.lit(expected).cast("bigint").alias("expected"),
-        (F.col("seconds") / F.lit(float(expected))).alias("coverage"), "first_at", "last_at",
+        "pi_id", "reading_date", "rows", "slots", F.lit(expected).cast("bigint").alias("expected"),
+        (F.col("slots") / F.lit(float(expected))).alias("coverage"), "first_at", "last_at",
     )

@@ -83,20 +83,19 @@ def detect_faults(
     z_limit: float = 6.0,
     crc_share_limit: float = 0.2,
     implausible_share_limit: float = 0.2,
-    stuck_min_readings: int = 20,
-    min_days: int = 5,
 ) -> DataFrame:
     """Device-days whose data look faulty, with the kind of fault and a score.
 
     Normal behaviour is learned per device from its own days: the median and
     median absolute deviation of daily mean temperature and humidity. A day
     is flagged as ``temperature_outlier``/``humidity_outlier`` when its robust
-    z-score exceeds ``z_limit`` (devices with at least ``min_days`` days);
-    ``stuck_sensor`` when a day with at least ``stuck_min_readings`` distinct clean
-    readings shows one temperature and one humidity only;
+    z-score exceeds ``z_limit``; ``stuck_sensor`` when all of several distinct
+    clean readings of a day show one temperature and one humidity;
     ``implausible_values`` when the share of distinct readings no sensor could
     produce exceeds ``implausible_share_limit``; ``crc_errors`` when the share
-    of corrupt frames exceeds ``crc_share_limit``.
+    of corrupt frames exceeds ``crc_share_limit``. ``samples`` tells on how many
+    readings or frames of the day a fault rests, from ``started_at`` to
+    ``ended_at``; few are weak evidence.
     """
     t = F.col("datetime_fetched")
     r = quality.implausible_reason(readings.select(*READING_COLUMNS).distinct()).filter(F.col("pi_id").isNotNull() & t.isNotNull())
@@ -105,6 +104,8 @@ def detect_faults(
     clean_t = F.when(F.col("reason").isNull(), F.col("temperature"))
     clean_rh = F.when(F.col("reason").isNull(), F.col("humidity"))
     per_day = r.groupBy("pi_id", day.alias("day")).agg(
+        F.min(t).alias("started_at"),
+        F.max(t).alias("ended_at"),
         F.count(F.lit(1)).alias("rows"),
         F.sum(bad.cast("int")).alias("implausible"),
         F.avg(clean_t).alias("mean_f"),
@@ -117,31 +118,32 @@ def detect_faults(
     )
     base_t = _robust(per_day.filter(F.col("mean_f").isNotNull()), ["pi_id"], "mean_f", "t")
     base_h = _robust(per_day.filter(F.col("mean_rh").isNotNull()), ["pi_id"], "mean_rh", "h")
-    days = per_day.groupBy("pi_id").agg(F.count(F.lit(1)).alias("days"))
-    feat = per_day.join(base_t, "pi_id", "left").join(base_h, "pi_id", "left").join(days, "pi_id")
+    feat = per_day.join(base_t, "pi_id", "left").join(base_h, "pi_id", "left")
     # 1.4826 scales the MAD to a standard deviation for normal data; a floor keeps flat series sane.
     zt = F.abs(F.col("mean_f") - F.col("t_med")) / (F.greatest(F.col("t_mad"), F.lit(0.05)) * 1.4826)
     zh = F.abs(F.col("mean_rh") - F.col("h_med")) / (F.greatest(F.col("h_mad"), F.lit(0.05)) * 1.4826)
-    enough = F.col("days") >= min_days
+    clean_rows = F.col("clean_rows").alias("samples")
     imp_share = F.col("implausible") / F.col("rows")
     flags = feat.select(
         "pi_id",
         "day",
+        "started_at",
+        "ended_at",
         F.array(
             F.when(
                 imp_share > implausible_share_limit,
-                F.struct(F.lit("implausible_values").alias("kind"), imp_share.alias("score")),
+                F.struct(F.lit("implausible_values").alias("kind"), imp_share.alias("score"), F.col("rows").alias("samples")),
             ),
             F.when(
-                (F.col("clean_rows") >= stuck_min_readings) & (F.col("min_temperature") == F.col("max_temperature"))
+                (F.col("clean_rows") > 1) & (F.col("min_temperature") == F.col("max_temperature"))
                 & (F.col("min_humidity") == F.col("max_humidity")),
-                F.struct(F.lit("stuck_sensor").alias("kind"), F.col("clean_rows").cast("double").alias("score")),
+                F.struct(F.lit("stuck_sensor").alias("kind"), F.col("clean_rows").cast("double").alias("score"), clean_rows),
             ),
-            F.when(enough & (zt > z_limit), F.struct(F.lit("temperature_outlier").alias("kind"), zt.alias("score"))),
-            F.when(enough & (zh > z_limit), F.struct(F.lit("humidity_outlier").alias("kind"), zh.alias("score"))),
+            F.when(zt > z_limit, F.struct(F.lit("temperature_outlier").alias("kind"), zt.alias("score"), clean_rows)),
+            F.when(zh > z_limit, F.struct(F.lit("humidity_outlier").alias("kind"), zh.alias("score"), clean_rows)),
         ).alias("_f"),
     )
-    reading_flags = flags.select("pi_id", "day", F.explode("_f").alias("f")).filter(F.col("f").isNotNull())
+    reading_flags = flags.select("pi_id", "day", "started_at", "ended_at", F.explode("_f").alias("f")).filter(F.col("f").isNotNull())
 
     fr = frames.dropDuplicates(["sample_id"])
     from telemetra.operators import measurements as m
@@ -150,12 +152,15 @@ def detect_faults(
     fr = m.validate_frames(wire.stamp_samples(fr)).filter(F.col("sampled_at").isNotNull())
     corrupt = ~(F.coalesce(F.col("temp_ok"), F.lit(False)) & F.coalesce(F.col("rh_ok"), F.lit(False)))
     crc = fr.groupBy("pi_id", F.to_date("sampled_at").alias("day")).agg(
-        F.avg(corrupt.cast("double")).alias("share"), F.count(F.lit(1)).alias("samples")
+        F.min("sampled_at").alias("started_at"),
+        F.max("sampled_at").alias("ended_at"),
+        F.avg(corrupt.cast("double")).alias("share"),
+        F.count(F.lit(1)).alias("samples"),
     )
-    crc_flags = crc.filter((F.col("share") > crc_share_limit) & (F.col("samples") >= 5)).select(
-        "pi_id", "day", F.struct(F.lit("crc_errors").alias("kind"), F.col("share").alias("score")).alias("f")
+    crc_flags = crc.filter(F.col("share") > crc_share_limit).select(
+        "pi_id", "day", "started_at", "ended_at", F.struct(F.lit("crc_errors").alias("kind"), F.col("share").alias("score"), "samples").alias("f")
     )
     out = reading_flags.unionByName(crc_flags)
-    return out.select("pi_id", "day", F.col("f.kind").alias("kind"), F.col("f.score").alias("score"))
+    return out.select("pi_id", "day", "f.kind", "started_at", "ended_at", "f.samples", "f.score")
 
 

@@ -56,10 +56,12 @@ def pack_envelopes(df: DataFrame, payload: str = "payload", target: str = "body"
     return df.withColumn(target, envelope(F.col(payload)))
 
 
-def posts(bodies: DataFrame) -> DataFrame:
+def posts(bodies: DataFrame, source: str | None = None) -> DataFrame:
     """Request bodies as they lie in a topic: each with an id of its own
-    (``post_id``) and the time it was posted (``posted_at``)."""
-    return bodies.select(F.uuid().alias("post_id"), F.current_timestamp().alias("posted_at"), *bodies.columns)
+    (``post_id``), the time it was posted (``posted_at``) and what it was made from."""
+    return bodies.select(
+        F.uuid().alias("post_id"), F.current_timestamp().alias("posted_at"), F.lit(source).cast("string").alias("source"), *bodies.columns
+    )
 
 
 def unpack_envelopes(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
@@ -72,12 +74,18 @@ def unpack_envelopes(df: DataFrame, body: str = "body", keep: tuple[str, ...] =
     ``bad_base64``. Extra keys, also repeated ones, and layout white space are
     ignored; text after the object makes a body invalid.
     """
-    # Read as the only element of an array, a body with anything behind it
-    # gives no element or more than one.
+    # Text behind the object shows in one of two places: as the only element of
+    # an array, or as the value of a key. Only a closing bracket of the same kind
+    # would hide it.
     listed = F.concat(F.lit("["), F.col(body), F.lit("]"))
+    keyed = F.concat(F.lit('{"body":'), F.col(body), F.lit("}"))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    staged = df.select(*keep, F.from_json(listed, "array<struct<messages: array<variant>>>", strict).alias("_json"))
-    messages = F.when(F.size("_json") == 1, F.get("_json", F.lit(0))["messages"])
+    staged = df.select(
+        *keep,
+        F.from_json(listed, "array<struct<messages: array<variant>>>", strict).alias("_json"),
+        F.from_json(keyed, "body struct<_: int>", strict)["body"].isNotNull().alias("_alone"),
+    )
+    messages = F.when(F.col("_alone") & (F.size("_json") == 1), F.get("_json", F.lit(0))["messages"])
     staged = staged.select(*keep, messages.alias("_arr"))
     staged = staged.select(*keep, F.when(F.size("_arr") > 0, F.col("_arr")).alias("_arr"))
     exploded = staged.select(*keep, F.posexplode_outer("_arr").alias("_pos", "_el"))

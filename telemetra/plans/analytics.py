@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import utc_date, wall_date
-from telemetra.operators import fleet, models, quality, timeseries, transport
+from telemetra.operators import boards, fleet, models, quality, timeseries, transport
 from telemetra.plans.common import accepted_messages, write_and_read
 from telemetra.plans.ingest import ACCEPTED_MESSAGES_SQL
 from telemetra.sources.tables import read_table
@@ -219,8 +219,11 @@ def forecast_device_temperature(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def detect_sensor_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Device-days flagged as faulty from readings and raw frames, with kind and score."""
-    return models.detect_faults(_readings(spark, tables_dir), read_table(spark, tables_dir, "sensor_frames"))
+    """Days of devices that look faulty in readings and raw frames, and faults of
+    boards since their very first sample, from the boards' own logs."""
+    days = models.detect_faults(_readings(spark, tables_dir), read_table(spark, tables_dir, "sensor_frames"))
+    found = boards.board_faults(read_table(spark, tables_dir, "board_log"))
+    return days.drop("day").withColumn("board_serial", F.lit(None).cast("long")).unionByName(found)
 
 
 def reconcile_landed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,8 +257,8 @@ def device_daily_completeness(spark: SparkSession, tables_dir: str, interval_s:
 
 DEVICE_DAILY_COMPLETENESS_SQL = """
 SELECT pi_id, CAST(datetime_fetched AS DATE) AS reading_date, count(*) AS rows,
-       count(DISTINCT date_trunc('second', datetime_fetched)) AS seconds, CAST(2880 AS BIGINT) AS expected,
-       count(DISTINCT date_trunc('second', datetime_fetched)) / 2880.0 AS coverage,
+       count(DISTINCT epoch_us(datetime_fetched) // 30000000) AS slots, CAST(2880 AS BIGINT) AS expected,
+       count(DISTINCT epoch_us(datetime_fetched) // 30000000) / 2880.0 AS coverage,
        min(datetime_fetched) AS first_at, max(datetime_fetched) AS last_at
 FROM readings WHERE pi_id IS NOT NULL AND datetime_fetched IS NOT NULL
 GROUP BY ALL

@@ -53,6 +53,7 @@ def write_split(
     accepted_cols: list[str],
     rejected_cols: list[str],
     partition_by: tuple[str, ...] = (),
+    mode: str = "append",
 ) -> tuple[str, str]:
     """Write accepted and rejected rows to two folders in one pass.
 
@@ -69,7 +70,7 @@ def write_split(
     cols = list(dict.fromkeys([*accepted_cols, *rejected_cols, *partition_by]))
     kind = F.when(ok, F.lit("readings")).otherwise(F.lit("rejects"))
     out = df.select(kind.alias("kind"), *[value(c).alias(c) for c in cols])
-    out.write.mode("append").partitionBy("kind", *partition_by).parquet(path)
+    out.write.mode(mode).partitionBy("kind", *partition_by).parquet(path)
     return f"{path}/kind=readings", f"{path}/kind=rejects"
 
 

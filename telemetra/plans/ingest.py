@@ -94,16 +94,6 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_read(spark, rejects, "rejects")
 
 
-def salvage_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land rejected messages whose values can be read without doubt; the
-    others stay in quarantine under their reason."""
-    rejects = ingest.salvage(ingest.rejects_of(parsed_messages(spark, tables_dir)))
-    path = workspace.run_dir(spark, "salvage")
-    columns = ["msg_id", "reject_reason", *READING_COLUMNS]
-    write_split(rejects, path, F.col("salvaged"), columns, ["msg_id", "received_at", "payload", "reject_reason"])
-    return read_readings(spark, path, rejects.select(columns).schema)
-
-
 def backfill_readings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the whole messages table and write readings in one folder per
     device date; rejects go to their own folder.

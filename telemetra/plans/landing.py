@@ -8,6 +8,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from telemetra.operators import wire
 from telemetra.plans.common import DATABASE
@@ -21,7 +22,7 @@ from telemetra.streaming.batches import per_batch
 from telemetra.streaming.compaction import compact
 
 
-def _lasting_tables(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str, str]:
+def lasting_tables(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str, str]:
     """The job's folder for this input, its readings table and its rejects table."""
     name = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
     root = f"{workspace.work_root(spark)}/telemetra/{job}/{name}"
@@ -35,7 +36,7 @@ def _lasting_tables(spark: SparkSession, job: str, tables_dir: str) -> tuple[str
 def land_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append stored readings, messages, sensor frames and logged requests to
     one readings table."""
-    root, readings, rejects = _lasting_tables(spark, "landing", tables_dir)
+    root, readings, rejects = lasting_tables(spark, "landing", tables_dir)
     sources = {
         "readings": landing.from_readings,
         "messages": landing.from_messages,
@@ -49,23 +50,37 @@ def land_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.table(readings).select(*READING_COLUMNS)
 
 
+def _posted(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
+    """Post what is new in a table to the topic that ingestion reads, and return
+    all that was posted from it."""
+    root, _, _ = lasting_tables(spark, "posted", tables_dir)
+    make = {"sensor_frames": frame_bodies, "readings": reading_bodies}[name]
+    posts = [("path", f"{root}/topic", lambda b, _: wire.posts(b, name))]
+    workspace.make_folder(spark, f"{root}/topic")
+    jobs.await_all([per_batch(stream_table(spark, tables_dir, name), posts, f"{root}/checkpoints/{name}", prepare=make)])
+    schema = StructType([*landing.POSTS.fields, StructField("source", StringType()), StructField("sample_id", LongType())])
+    return spark.read.schema(schema).parquet(f"{root}/topic").filter(F.col("source") == name).select(*columns)
+
+
+def publish_device_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn raw samples into request bodies and post them to the topic that
+    ``publish_and_ingest_samples`` ingests."""
+    return _posted(spark, tables_dir, "sensor_frames", "sample_id", "body")
+
+
+def replay_readings_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post stored readings as request bodies to the topic that
+    ``publish_and_ingest_samples`` ingests."""
+    return _posted(spark, tables_dir, "readings", "body")
+
+
 def publish_and_ingest_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post sensor frames and stored readings to a topic, as boards do, and
     ingest what was posted."""
-    root, readings, rejects = _lasting_tables(spark, "posted", tables_dir)
-    topic = f"{root}/topic"
-    workspace.make_folder(spark, topic)
-    bodies = {"sensor_frames": frame_bodies, "readings": reading_bodies}
-    jobs.await_all([
-        per_batch(
-            stream_table(spark, tables_dir, name),
-            [("path", topic, lambda b, _: wire.posts(b.select("body")))],
-            f"{root}/checkpoints/{name}",
-            prepare=make,
-        )
-        for name, make in bodies.items()
-    ])
-    posts = spark.readStream.schema(landing.POSTS).option("maxFilesPerTrigger", 1000).parquet(topic)
+    publish_device_frames(spark, tables_dir)
+    replay_readings_to_topic(spark, tables_dir)
+    root, readings, rejects = lasting_tables(spark, "posted", tables_dir)
+    posts = spark.readStream.schema(landing.POSTS).option("maxFilesPerTrigger", 1000).parquet(f"{root}/topic")
     jobs.await_all([landing.land(posts, "topic", landing.from_posts, readings, rejects, f"{root}/checkpoints/topic")])
     return spark.read.table(readings).select(*READING_COLUMNS)
 

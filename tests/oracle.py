@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ("messages", "readings", "sensor_frames", "publish_requests")
+TABLES = ("messages", "readings", "sensor_frames", "publish_requests", "board_log", "board_messages")
 
 
 def duck(tables_dir: str, sql: str):

@@ -267,9 +267,11 @@ def test_completeness_is_zone_free(spark):
 
     # Made-up readings in the hour a daylight-saving zone skips, and the hour after it.
     rows = [(dt.datetime(2026, 3, 8, 2, 30, 0), 70.0, 40.0, "x"), (dt.datetime(2026, 3, 8, 3, 30, 0), 70.0, 40.0, "x")]
+    # A second report in a slot does not count.
+    rows.append((dt.datetime(2026, 3, 8, 3, 30, 29), 70.0, 40.0, "x"))
     df = spark.createDataFrame(rows, "datetime_fetched timestamp_ntz, temperature double, humidity double, pi_id string")
     r = fleet.device_daily_completeness(df).collect()[0]
-    assert (r.rows, r.seconds, r.expected) == (2, 2, 2880)
+    assert (r.rows, r.slots, r.expected) == (3, 2, 2880)
 
 
 def test_gaps_across_a_skipped_hour_use_wall_clock_seconds(spark):

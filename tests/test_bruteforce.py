@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from telemetra.plans import analytics, measurements, streams, wire
+from telemetra.plans import analytics, measurements, recovery, streams, wire
 from telemetra.sources.tables import read_table
 from tests.reference_impl import crc8, parse, same_float, unbase64_rule
 
@@ -171,13 +171,13 @@ def test_ingest_request_log(spark, odd_dir):
                 p = parse(payload)
                 if p[0] is None:
                     want.append((r.request_id, pos, *p[1:]))
-    got = [tuple(r) for r in wire.ingest_request_log(spark, odd_dir).collect()]
+    got = [tuple(r) for r in recovery.ingest_request_log(spark, odd_dir).collect()]
     assert len(got) == len(want)
     for a, b in zip(sorted(got, key=lambda x: (x[0], x[1])), sorted(want, key=lambda x: (x[0], x[1]))):
         assert a[:3] == b[:3] and a[5] == b[5]
         assert same_float(a[3], b[3]) and same_float(a[4], b[4])
     stream = streams.stream_ingest_request_log(spark, odd_dir)
-    assert stream.exceptAll(wire.ingest_request_log(spark, odd_dir)).count() == 0
+    assert stream.exceptAll(recovery.ingest_request_log(spark, odd_dir)).count() == 0
     assert stream.count() == len(want)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from telemetra.operators import ingest as rules
 from telemetra.operators import wire as boards
-from telemetra.plans import ingest, landing, streams, wire
+from telemetra.plans import ingest, landing, recovery, streams
 from telemetra.schema import MESSAGES, PUBLISH_REQUESTS, READING_COLUMNS
 from telemetra.sources.tables import read_table, table_path
 
@@ -26,7 +26,7 @@ def _copy(spark, source, target, *names):
 def test_all_sources_share_a_table(spark, scratch, odd_dir):
     _copy(spark, odd_dir, scratch, "readings", "messages", "sensor_frames", "publish_requests")
     want = _counts(read_table(spark, scratch, "readings"))
-    for job in (streams.ingest_messages_stream, streams.stream_calibrate_frames, wire.ingest_request_log):
+    for job in (streams.ingest_messages_stream, streams.stream_calibrate_frames, recovery.ingest_request_log):
         want += _counts(job(spark, scratch))
     assert _counts(landing.land_all_sources(spark, scratch)) == want
     assert _counts(landing.land_all_sources(spark, scratch)) == want
@@ -37,6 +37,42 @@ def test_all_sources_share_a_table(spark, scratch, odd_dir):
     assert sum(again.values()) == sum(want.values()) + 1 and "pi-new" in str(again - want)
 
 
+def test_recovered_readings_share_a_table(spark, scratch, odd_dir):
+    _copy(spark, odd_dir, scratch, "messages", "publish_requests")
+    jobs = (recovery.ingest_request_log, recovery.recover_lost_posts, recovery.salvage_rejects)
+    found = [_counts(job(spark, scratch)) for job in jobs]
+    assert all(found)
+    _, table, _ = landing.lasting_tables(spark, "recovered", scratch)
+    assert _counts(spark.table(table)) == sum(found, Counter())
+    assert [_counts(job(spark, scratch)) for job in jobs] == found
+    assert _counts(spark.table(table)) == sum(found, Counter())
+    # A request made up for the test.
+    payload = spark.createDataFrame([(b"2024-05-01 10:00:00,70.5,40.0,pi-new",)], "payload binary")
+    row = [(-1, T0, 1, 200, boards.pack_envelopes(payload).first().body)]
+    spark.createDataFrame(row, PUBLISH_REQUESTS).write.mode("append").parquet(table_path(scratch, "publish_requests"))
+    new = _counts(recovery.ingest_request_log(spark, scratch)) - found[0]
+    assert sum(new.values()) == 1 and "pi-new" in str(new)
+    assert _counts(spark.table(table)) == sum(found, new)
+
+
+def test_posted_bodies_hold_the_readings(spark, scratch, odd_dir):
+    _copy(spark, odd_dir, scratch, "readings", "sensor_frames")
+    frames = landing.publish_device_frames(spark, scratch)
+    made = boards.frames_to_messages(read_table(spark, scratch, "sensor_frames"))
+    ids = Counter(row.sample_id for row in frames.collect())
+    assert ids == Counter(row.sample_id for row in made.collect()) and ids
+    for bodies, want in (
+        (frames, made),
+        (landing.replay_readings_to_topic(spark, scratch), read_table(spark, scratch, "readings").dropna("any", subset=["pi_id", "datetime_fetched"])),
+    ):
+        unpacked = boards.unpack_envelopes(bodies, keep=())
+        parsed = rules.parse_readings(unpacked)
+        assert parsed.filter("reason IS NOT NULL OR reject_reason IS NOT NULL OR position != 0").isEmpty()
+        for name in READING_COLUMNS:
+            want = want.filter(F.col(name).isNotNull())
+        assert _counts(parsed) == _counts(want.filter(~F.contains("pi_id", F.lit(","))))
+
+
 def test_posted_bodies_are_ingested(spark, scratch, odd_dir):
     _copy(spark, odd_dir, scratch, "readings", "sensor_frames")
     readings = read_table(spark, scratch, "readings")
@@ -75,7 +111,7 @@ def test_salvaged_messages(spark):
 
 
 def test_salvage_job_keeps_only_rejected_messages(spark, odd_dir):
-    salvaged = ingest.salvage_rejects(spark, odd_dir)
+    salvaged = recovery.salvage_rejects(spark, odd_dir)
     assert salvaged.filter("reject_reason IS NULL").count() == 0
     ids = ingest.quarantine_rejects(spark, odd_dir).select("msg_id", "reject_reason")
     assert salvaged.select("msg_id", "reject_reason").exceptAll(ids).count() == 0
@@ -92,5 +128,5 @@ def test_lost_posts(spark, scratch):
     requests = [(body(a), 500), (body(a), 200), (body(b, "x", b), 403), (body(b, "x", b), 500), (body(c), None), ("{", 500)]
     rows = [(i, T0 + dt.timedelta(seconds=i), 1, status, text) for i, (text, status) in enumerate(requests)]
     spark.createDataFrame(rows, PUBLISH_REQUESTS).write.parquet(table_path(scratch, "publish_requests"))
-    got = wire.recover_lost_posts(spark, scratch).select("outcome", "position", "pi_id").collect()
+    got = recovery.recover_lost_posts(spark, scratch).select("outcome", "position", "pi_id").collect()
     assert sorted(map(tuple, got)) == [("failed", 0, "pi-2"), ("refused", 0, "pi-1"), ("refused", 2, "pi-1")]

@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from telemetra.operators import ingest, wire
-from telemetra.plans.wire import request_log_readings
+from telemetra.plans.wire import request_log_parsed, request_log_split
 from telemetra.schema import READING_COLUMNS
 from telemetra.sources.tables import read_table
 from tests.reference_impl import same_float
@@ -34,6 +34,11 @@ BODIES = [
     (8, '{"messages":[{"data":"QQ"},{"data":"QQ==\\n"},{"data":"Q Q=="},{"data":1234},{"x":1},{"data":null}]}',
      [(0, b"A", None), (1, b"A", None), (2, None, "bad_base64"), (3, None, "bad_base64"), (4, None, "bad_base64"), (5, None, "bad_base64")]),
     (9, '{\n  "messages" : [ {"data": "QUJD", "k": 1} ],\n  "extra": true\n}', [(0, b"ABC", None)]),
+    (10, ' {"messages":[{"data":"QQ=="}]}\n', [(0, b"A", None)]),
+]
+BODIES += [
+    (20 + i, '{"messages":[{"data":"QQ=="}]}' + text, [(None, None, "bad_envelope")])
+    for i, text in enumerate(["] x", "} x", ", x", "]", "}", ",{}", "],[", ' "', "x", '],"a":[1', ',"a":1', "}]", "]}"])
 ]
 
 
@@ -69,7 +74,7 @@ def test_request_log_recovers_packed_messages(spark, small_dir):
     bodies = wire.pack_envelopes(parsed).select(
         F.col("msg_id").alias("request_id"), F.lit(200).alias("status"), "body"
     )
-    readings, rejects = request_log_readings(bodies)
+    readings, rejects = request_log_split(request_log_parsed(bodies))
     assert rejects.count() == 0
     a = readings.select(*READING_COLUMNS).exceptAll(parsed.select(*READING_COLUMNS)).count()
     b = parsed.select(*READING_COLUMNS).exceptAll(readings.select(*READING_COLUMNS)).count()
