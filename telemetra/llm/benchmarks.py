@@ -2,7 +2,8 @@
 
 MinHash estimates how alike two sets are, which says little when a short item
 hides in a long document. So items are partitioned by size, and each
-partition looks at documents in overlapping windows of about its own size.
+partition looks at documents in overlapping windows of about its own size. The
+shortest items have too few shingles for that and are looked up by each of them.
 """
 
 from collections import defaultdict
@@ -21,6 +22,8 @@ CONTAINMENT = 0.8
 #: Hash functions of a signature. An item that is contained shares a fifth of
 #: its window or more, so that all of them miss it once in a million times.
 HASHES = 64
+#: Items of up to so many shingles are found by single ones.
+SHORT = 8
 #: Text of benchmark items that is broadcast at once.
 PART_BYTES = 16_000_000
 
@@ -33,9 +36,16 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, bytes]]):
         sets = [(item, np.unique(shingles(word_hashes(text.lower().split()), WORDS))) for item, text in items]
         self.items = [(item, own) for item, own in sets if len(own)]
-        sizes = defaultdict(list)
+        sizes, short = defaultdict(list), []
         for at, (_, own) in enumerate(self.items):
-            sizes[max(8, 1 << (len(own) - 1).bit_length())].append(at)
+            if len(own) > SHORT:
+                sizes[1 << (len(own) - 1).bit_length()].append(at)
+            else:
+                short += [(run, at) for run in own.tolist()]
+        short.sort()
+        #: All shingles of the shortest items, sorted, and whose they are.
+        self.short_runs = np.array([run for run, _ in short], np.uint64)
+        self.short_items = np.array([at for _, at in short], np.int64)
         #: For each upper size: for each hash function the sorted minima and their items.
         self.partitions: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for size, members in sizes.items():
@@ -44,9 +54,18 @@ class ItemIndex:
             self.partitions[size] = [(minima[order[:, j], j], np.array(members)[order[:, j]]) for j in range(HASHES)]
 
     def candidates(self, runs: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of a document and an item that share a minimum. ``runs`` holds
-        the shingles of many documents, which begin at ``starts``."""
+        """Pairs of a document and an item that share a minimum, or any shingle of
+        a short item. ``runs`` holds the shingles of many documents, which begin
+        at ``starts``."""
         found: set[tuple[int, int]] = set()
+        if len(self.short_runs):
+            first = np.searchsorted(self.short_runs, runs)
+            hits = np.flatnonzero(self.short_runs[np.minimum(first, len(self.short_runs) - 1)] == runs)
+            documents = np.searchsorted(starts, hits, side="right") - 1
+            for document, run in set(zip(documents.tolist(), runs[hits].tolist())):
+                last = np.searchsorted(self.short_runs, np.uint64(run), side="right")
+                items = self.short_items[np.searchsorted(self.short_runs, np.uint64(run)) : last]
+                found.update((document, item) for item in items.tolist())
         ends = np.append(starts[1:], len(runs))
         windows = {}
         for size in self.partitions:

@@ -8,6 +8,7 @@ reverse it.
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
@@ -16,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm.text import document_columns, document_rows, document_schema, utf8
+from telemetra.llm.text import document_columns, document_rows, document_schema, slices, utf8
 from telemetra.sources.tables import read_table
 
 ROUNDS = 8
+KEY_SETTING = "spark.telemetra.pseudonym.key"
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 _LETTERS = b"abcdefghijklmnopqrstuvwxyz"
 
@@ -74,6 +76,22 @@ def _card(value: bytes, key: bytes, reverse: bool) -> bytes | None:
     return _refill(value, body + str(_check_digit(body.encode())))
 
 
+def _iban_remainder(value: bytes) -> int:
+    """An account number as a number, its first four characters last, modulo 97."""
+    return int("".join(str(int(chr(byte), 36)) for byte in value[4:] + value[:4])) % 97
+
+
+def _iban(value: bytes, key: bytes, reverse: bool) -> bytes | None:
+    """The country and all letters stay; the check digits are made anew."""
+    text = value.replace(b" ", b"")
+    if not 2 <= int(text[2:4]) <= 98 or _iban_remainder(text) != 1:
+        return None
+    digits = bytes(byte for byte in text[4:] if 48 <= byte <= 57)
+    body = _refill(text[4:], f"{permute(int(digits), 10 ** len(digits), key + b'iban', reverse):0{len(digits)}}") if digits else text[4:]
+    new = iter(text[:2] + b"%02d" % (98 - _iban_remainder(text[:2] + b"00" + body)) + body)
+    return bytes(byte if byte == 32 else next(new) for byte in value)
+
+
 def _phone(value: bytes, key: bytes, reverse: bool) -> bytes:
     """The country code stays, or the zero that starts a national number."""
     start = 1 if value[:1] == b"0" else 0
@@ -163,8 +181,9 @@ KINDS: dict[str, tuple[bytes, Callable[[bytes, bytes, bool], bytes | None]]] = {
         _secret,
     ),
     "date": (rb"(?=\d)(?:%s)" % b"|".join(_DATES), _date),
+    "iban": (rb"(?=[A-Z])(?<![A-Za-z\d])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?![A-Za-z\d])", _iban),
     "phone": (rb"(?=[\d+(])(?:%s)" % b"|".join(_PHONES), _phone),
-    "address": (rb"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", _address),
+    "address": (rb"(?=\d)(?<![\d.vV])(?<![Vv]ersion )\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", _address),
     "card": (rb"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d])", _card),
 }
 _ANY = re.compile(b"|".join(b"(?P<%s>%s)" % (kind.encode(), pattern) for kind, (pattern, _) in KINDS.items()))
@@ -193,16 +212,17 @@ def replace_personal_values(docs: DataFrame, key: bytes, text_column: str = "tex
     """All columns of ``docs`` with pseudonyms in the text, and ``n_replaced``
     (which replaces an input column of that name).
 
-    Card numbers must pass their checksum, network addresses and dates must
+    Card and account numbers must pass their checksum, network addresses and dates must
     exist; numbers that fail, such as order numbers, stay as they are. Mail
     names, phone numbers and quoted hexadecimal secrets are replaced too. Phone
     numbers are international or national ones, dates have a year of four
-    digits first or last and no names of months. A null text stays null. Nothing is shuffled, and equal values need no
-    lookup table to stay linked.
+    digits first or last and no names of months, and four numbers after the word
+    version are no address. A null text stays null. Nothing is shuffled, and
+    equal values need no lookup table to stay linked.
     """
 
     def hidden(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             pairs = [pseudonymise(text, key) for text in utf8(batch.column("text"))]
             texts = pa.array([text for text, _ in pairs], pa.binary(), mask=batch.column("text").is_null().to_numpy(zero_copy_only=False))
             counts = pa.array([count for _, count in pairs], pa.int64())
@@ -214,8 +234,15 @@ def replace_personal_values(docs: DataFrame, key: bytes, text_column: str = "tex
     return result.select(*document_columns(docs, "n_replaced"), "n_replaced")
 
 
-def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: bytes = b"corpus release key") -> DataFrame:
+def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold personal values, and how do their texts read with
-    pseudonyms in place? Pass a secret ``key`` for data that leaves the house."""
+    pseudonyms in place?
+
+    The session's setting KEY_SETTING holds the secret key. Without it each run
+    takes a new one, which nobody keeps: values stay linked within the result
+    but cannot be brought back.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return replace_personal_values(documents, key).select("doc_id", "n_replaced", "text")
+    secret = hashlib.blake2b(key.encode()).digest()[:32] if key else secrets.token_bytes(32)
+    return replace_personal_values(documents, secret).select("doc_id", "n_replaced", "text")

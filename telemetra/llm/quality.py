@@ -1,8 +1,9 @@
 """Text quality by the votes of similar labelled texts.
 
-Texts are compared in a latent semantic space: counts of word forms and of
-their neighbours, weighted by rarity and projected on the main axes of the
-labelled sample.
+Texts are compared in a latent semantic space. It is spanned by the words that
+the labelled sample uses most, and by word forms with their neighbours, weighted
+by rarity; both are projected on the main axes of the sample. Words that the
+sample does not know make a text unlike all of it.
 """
 
 import re
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 from telemetra.llm.text import Remembered, crc_remainder, document_columns, document_rows, document_schema, slices, utf8
 from telemetra.sources.tables import read_table
 
-TERMS = 1024
-AXES = 48
+#: Hashed terms for word forms, and words that count as themselves.
+TERMS, WORDS = 1024, 1000
+AXES = 96
+#: The length that a text's words add to that of its forms, if all are known.
+WORD_WEIGHT = 1.5
 #: Labelled texts kept for comparison, and how many of them vote on a text.
 SAMPLE_ROWS = 4000
 NEIGHBOURS = 15
@@ -49,44 +53,75 @@ def term_counts(text: bytes) -> np.ndarray:
     return counts
 
 
+def word_shares(text: bytes, known: dict[bytes, int]) -> np.ndarray:
+    """The share of each known word among all words of a text."""
+    words = text.split()
+    places = np.fromiter((known.get(word, WORDS) for word in words), np.int64, len(words))
+    return (np.bincount(places, minlength=WORDS + 1)[:WORDS] / max(1, len(words))).astype(np.float32)
+
+
+def features(texts: list[bytes], known: dict[bytes, int]) -> np.ndarray:
+    rows = [np.concatenate([term_counts(text), word_shares(text, known)]) for text in texts]
+    return np.stack(rows) if rows else np.zeros((0, TERMS + WORDS), np.float32)
+
+
 @dataclass
 class Neighbours:
-    """Labelled texts as unit vectors in the latent space, with what maps
-    further texts there. Its size is bounded by SAMPLE_ROWS."""
+    """Labelled texts as vectors in the latent space, with what maps further
+    texts there. Its size is bounded by SAMPLE_ROWS."""
 
+    known: dict[bytes, int]
     rarity: np.ndarray
     axes: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
+    #: What similarity to its neighbours three in four labelled texts exceed.
+    usual: float
 
     @classmethod
-    def of(cls, counts: np.ndarray, labels: np.ndarray) -> "Neighbours":
-        rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-        weighted = _unit(np.log1p(counts) * rarity)
+    def of(cls, known: dict[bytes, int], rows: np.ndarray, labels: np.ndarray) -> "Neighbours":
+        rarity = np.log((1 + len(rows)) / (1 + (rows[:, :TERMS] > 0).sum(axis=0))).astype(np.float32) + 1
+        weighted = _weighted(rows, rarity)
         _, axes = np.linalg.eigh(weighted.T @ weighted)
         axes = np.ascontiguousarray(axes[:, -AXES:], np.float32)
-        return cls(rarity, axes, _unit(weighted @ axes), labels.astype(np.float32))
+        model = cls(known, rarity, axes, weighted @ axes, labels.astype(np.float32), 1.0)
+        if len(rows) > 1:
+            # Each labelled text is its own nearest neighbour, which does not count.
+            parts = [model.nearest(model.vectors[at : at + 512], 1)[1].mean(axis=1) for at in range(0, len(rows), 512)]
+            model.usual = max(float(np.quantile(np.concatenate(parts), 0.25)), 1e-6)
+        return model
+
+    def nearest(self, vectors: np.ndarray, skipped: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest labelled texts and their cosines, without the first ones."""
+        near = vectors @ self.vectors.T
+        count = min(NEIGHBOURS + skipped, len(self.labels))
+        chosen = np.argpartition(-near, count - 1, axis=1)[:, :count]
+        cosines = np.take_along_axis(near, chosen, axis=1)
+        order = np.argsort(-cosines, axis=1, kind="stable")[:, skipped:]
+        return np.take_along_axis(chosen, order, axis=1), np.maximum(np.take_along_axis(cosines, order, axis=1), 1e-6)
 
-    def scores(self, counts: np.ndarray) -> np.ndarray:
+    def scores(self, rows: np.ndarray) -> np.ndarray:
         """The share of label 1 among the nearest labelled texts by cosine,
-        weighted by similarity; 0.5 without any labelled text."""
+        weighted by similarity, and less for a text whose words are unlike them
+        all; 0.5 without any labelled text."""
         if not len(self.labels):
-            return np.full(len(counts), 0.5)
-        near = _unit(_unit(np.log1p(counts) * self.rarity) @ self.axes) @ self.vectors.T
-        count = min(NEIGHBOURS, len(self.labels))
-        chosen = np.argpartition(-near, count - 1, axis=1)[:, :count]
-        weights = np.maximum(np.take_along_axis(near, chosen, axis=1), 1e-6).astype(np.float64) ** 4
-        return np.clip((weights * self.labels[chosen]).sum(axis=1) / weights.sum(axis=1), 0, 1)
+            return np.full(len(rows), 0.5)
+        chosen, cosines = self.nearest(_weighted(rows, self.rarity) @ self.axes)
+        weights = cosines.astype(np.float64) ** 4
+        votes = (weights * self.labels[chosen]).sum(axis=1) / weights.sum(axis=1)
+        unlike = np.minimum(1, cosines.mean(axis=1) / self.usual)
+        return np.clip(votes * np.where(rows.any(axis=1), unlike, 1), 0, 1)
 
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+def _weighted(rows: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Vectors of length 1 if all words are known. Unknown words lie on axes of
+    their own, which no other text shares, and so only make them shorter."""
+    forms = _unit(np.log1p(rows[:, :TERMS]) * rarity)
+    return np.hstack([forms, WORD_WEIGHT * np.sqrt(rows[:, TERMS:])]) / np.float32((1 + WORD_WEIGHT**2) ** 0.5)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = [term_counts(text).tobytes() for text in utf8(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(counts, pa.binary())], ["label", "counts"])
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Neighbours:
@@ -104,9 +139,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
         .limit(sample_rows)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
-    rows = sorted(texts.mapInArrow(_counted, "label int, counts binary").collect())
-    counts = np.frombuffer(b"".join(bytes(row.counts) for row in rows), np.float32).reshape(len(rows), TERMS)
-    return Neighbours.of(counts, np.array([row.label for row in rows]))
+    words = texts.select(F.explode(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+"))).alias("word")).where("word != ''")
+    common = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(WORDS).collect()
+    known = {row.word.encode(): at for at, row in enumerate(common)}
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row.tobytes() for row in features(utf8(batch.column("text")), known)]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], ["label", "features"])
+
+    rows = sorted(texts.mapInArrow(counted, "label int, features binary").collect())
+    values = np.frombuffer(b"".join(bytes(row.features) for row in rows), np.float32).reshape(len(rows), TERMS + WORDS)
+    return Neighbours.of(known, values, np.array([row.label for row in rows]))
 
 
 def score_quality(docs: DataFrame, model: Neighbours, text_column: str = "text", block: int = 512) -> DataFrame:
@@ -122,9 +166,7 @@ def score_quality(docs: DataFrame, model: Neighbours, text_column: str = "text",
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts = utf8(batch.column("text"))
-            scores = [
-                shared.value.scores(np.stack([term_counts(text) for text in texts[i : i + block]])) for i in range(0, len(texts), block)
-            ]
+            scores = [shared.value.scores(features(texts[i : i + block], shared.value.known)) for i in range(0, len(texts), block)]
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(np.concatenate(scores), pa.float64())], ["document", "score"])
 
     rows = document_rows(docs, text_column)

@@ -160,6 +160,21 @@ def test_benchmark_items(spark, docs, texts, none):
     assert benchmarks.find_benchmark_items(docs, benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_short_items_in_long_documents(spark):
+    """Every item of five to nine words is found wherever it hides."""
+    rng = random.Random(11)
+    items = [" ".join(_words(rng, 5 + i % 5)) for i in range(600)]
+    rows = []
+    for i, item in enumerate(items):
+        words = _words(rng, 300)
+        at = rng.randrange(300)
+        rows.append((i, " ".join([*words[:at], item, *words[at:]])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = benchmarks.find_benchmark_items(docs, benchmark).collect()
+    assert all(row.doc_id in {leak.item_id for leak in row.leaks} for row in found)
+
+
 def test_quality_on_held_out_texts(spark, mid_dir, docs, none):
     scored = quality.document_quality(spark, mid_dir).join(spark.read.parquet(f"{mid_dir}/labels.parquet"), "doc_id")
     right = scored.where("held_out").agg(F.avg((F.col("predicted") == F.col("quality")).cast("double"))).first()[0]
@@ -169,6 +184,21 @@ def test_quality_on_held_out_texts(spark, mid_dir, docs, none):
     assert quality.score_quality(none, model).count() == 0
 
 
+def test_texts_of_random_letters_score_lower(spark, mid_dir):
+    documents = spark.read.parquet(f"{mid_dir}/documents.parquet").where("doc_id < 400").select("doc_id", "text")
+    rng = random.Random(6)
+    letters = {low: [chr(low + i) for i in range(26)] for low in (65, 97)}
+
+    def scrambled(text):
+        return "".join(rng.choice(letters[ord(c) & 96 | 1]) if "A" <= c <= "Z" or "a" <= c <= "z" else c for c in text or "")
+
+    rows = documents.collect()
+    others = spark.createDataFrame([(row.doc_id, scrambled(row.text)) for row in rows], documents.schema)
+    model = quality.quality_model(documents, spark.read.parquet(f"{mid_dir}/labels.parquet"))
+    before, after = (quality.score_quality(part, model).agg(F.avg("score")).first()[0] for part in (documents, others))
+    assert after < before - 0.1
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, mid_dir, none):
     rows = perplexity.document_perplexity(spark, mid_dir)
     totals = rows.groupBy("held_out").agg(F.sum("score").alias("score"), F.sum("base_score").alias("base"))

@@ -51,6 +51,27 @@ def test_permutation_hits_every_value():
     assert sorted(pseudonyms.permute(value, 365, KEY) for value in range(365)) == list(range(365))
 
 
+def test_account_numbers_keep_their_checksum():
+    valid, moved = b"GB29 NWBK 6016 1331 9268 19", pseudonyms.pseudonymise(b"GB29 NWBK 6016 1331 9268 19", KEY)[0]
+    assert moved[:2] == b"GB" and moved[5:9] == b"NWBK" and len(moved) == len(valid)
+    digits = "".join(str(int(c, 36)) for c in (moved[4:] + moved[:4]).decode().replace(" ", ""))
+    assert int(digits) % 97 == 1
+    for text in (b"GB28 NWBK 6016 1331 9268 19", b"version 1.2.3.4", b"v1.2.3.4"):
+        assert pseudonyms.pseudonymise(text, KEY) == (text, 0)
+
+
+def test_job_takes_its_key_from_the_session(spark, small_dir):
+    def texts():
+        return {row.doc_id: row.text for row in pseudonyms.pseudonymous_documents(spark, small_dir).where("n_replaced > 0").collect()}
+
+    assert texts() != texts()
+    spark.conf.set(pseudonyms.KEY_SETTING, "made up for the test")
+    try:
+        assert texts() == texts() != {}
+    finally:
+        spark.conf.unset(pseudonyms.KEY_SETTING)
+
+
 def test_pseudonyms(spark):
     # Personal values made up for the test; the second card number fails its checksum.
     card, bad, day = "4111 1111 1111 1111", "4111111111111112", "2024-02-29"
@@ -70,7 +91,7 @@ def test_pseudonyms(spark):
     [
         "+49 30 1234567", "+44 (0)20 7946 0958", "+33123456789", "+353 1 234 5678", "(555) 123-4567", "555-123-4567", "555.123.4567", "030 1234567",
         "0171/2345678", "01 23 45 67 89", "12/03/1999", "12.03.1999", "31.12.1999", "12/31/1999", "3/7/2001", "28-02-2003", "2003/02/28",
-        'api_key: "00112233445566778899aabbccddeeff"',
+        'api_key: "00112233445566778899aabbccddeeff"', "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "FR14 2004 1010 0505 0001 3M02 606",
     ],
 )
 def test_pseudonyms_keep_the_format(value):
