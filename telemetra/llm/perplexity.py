@@ -1,25 +1,29 @@
 """Scoring texts by a hierarchical Pitman-Yor language model of the corpus.
 
-Words are customers in a restaurant for their context, the ending of the word
-before. A table there serves one word and counts as a customer in the parent,
+Words are customers in a restaurant for their context, the word before. Words
+that are too rare to tell what follows them share one with those of the same
+ending. A table there serves one word and counts as a customer in the parent,
 the restaurant of all contexts, whose own parent gives every known word and
 the unknown one the same chance. Who sits where is sampled.
 
 The model is as large as the corpus and is never in one place. Documents are
-dealt out to blocks and words to shards. A block sends each shard the counts of
-its words; the shard seats them all and answers with what the block needs to
-score its texts.
+dealt out to blocks and words to shards. A block sends each shard that has any of
+its words their counts; the shard seats them all and answers with what the block
+needs to score its texts. So there are never more rows than words in blocks.
 """
 
+import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm.text import Remembered, crc_remainder, utf8
+from telemetra.llm.text import Remembered, crc_remainder, slices, utf8
 from telemetra.sources.tables import read_table
 from telemetra.sources.workspace import ensure_checkpoint_dir
 
@@ -28,33 +32,72 @@ DISCOUNT, STRENGTH = 0.75, 1.0
 ROUNDS, KEPT = 8, 5
 BLOCK_BYTES = 24_000_000
 SPLIT, HELD_OUT = 7, 2
-#: Context restaurants. A key holds 52 bits of a word's hash over 12 of a context.
-CONTEXTS = 4096
-_CONTEXT = np.uint64(CONTEXTS - 1)
-
-
-def _token(word: bytes) -> int:
-    """The hash of a word, with the context that it gives the next one in the
-    low bits: the whole word up to three bytes, else its last two."""
-    ending = word if len(word) <= 3 else b"-" + word[-2:]
-    return xxhash.xxh3_64_intdigest(word) & ~(CONTEXTS - 1) | xxhash.xxh32_intdigest(ending) % CONTEXTS
-
-
-_TOKENS = Remembered(_token)
+#: Words used so often as this have a restaurant of their own, up to a million
+#: of them. More text therefore brings more contexts.
+OWN_CONTEXT = 100
+#: Restaurants of the other words, by their ending.
+ENDINGS = 4096
+#: A key holds 44 bits of a word's hash over the number of its context.
+_BITS = np.uint64(20)
+_CONTEXT = np.uint64(2**20 - 1)
 #: Ends every text and comes before its first word; no word has white space.
-_END = np.uint64(_token(b"\n"))
-
-
-def token_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The keys (word and context) of all tokens, and how many each text has."""
-    parts = []
-    for text in texts:
-        words = text.lower().split()
-        tokens = np.empty(len(words) + 2, np.uint64)
-        tokens[0] = tokens[-1] = _END
-        tokens[1:-1] = np.fromiter(map(_TOKENS.__getitem__, words), np.uint64, len(words))
-        parts.append(tokens[1:] & ~_CONTEXT | tokens[:-1] & _CONTEXT)
-    return np.concatenate(parts), np.array([len(part) for part in parts])
+_END = b"\n"
+#: Distinct words a task counts before it passes them on.
+TASK_WORDS = 500_000
+
+
+class Contexts:
+    """Numbers of the words that have a context of their own, after the endings."""
+
+    def __init__(self, words: list[str]):
+        self.own = {word.encode(): ENDINGS + at for at, word in enumerate(words)}
+        self.count = ENDINGS + len(words)
+        self._tokens = None
+
+    def token(self, word: bytes) -> int:
+        """The hash of a word, with the context that it gives the next one in the
+        low bits. An ending is the whole word up to three bytes, else its last two."""
+        ending = word if len(word) <= 3 else b"-" + word[-2:]
+        context = self.own.get(word)
+        if context is None:
+            context = xxhash.xxh32_intdigest(ending) % ENDINGS
+        return xxhash.xxh3_64_intdigest(word) & ~int(_CONTEXT) | context
+
+    def keys(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The keys (word and context) of all tokens, and how many each text has."""
+        # Remembered as long as a worker process keeps this broadcast value.
+        tokens = self._tokens = self._tokens or Remembered(self.token)
+        parts, end = [], np.uint64(self.token(_END))
+        for text in texts:
+            words = text.lower().split()
+            found = np.empty(len(words) + 2, np.uint64)
+            found[0] = found[-1] = end
+            found[1:-1] = np.fromiter(map(tokens.__getitem__, words), np.uint64, len(words))
+            parts.append(found[1:] & ~_CONTEXT | found[:-1] & _CONTEXT)
+        return np.concatenate(parts), np.array([len(part) for part in parts])
+
+
+def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    uses = Counter()
+
+    def rows() -> pa.RecordBatch:
+        words = pa.array(uses.keys(), pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_arrays([words, pa.array(uses.values(), pa.int64())], ["word", "uses"])
+
+    for batch in slices(batches, "text"):
+        for text in utf8(batch.column("text")):
+            uses.update(text.lower().split())
+        if len(uses) > TASK_WORDS:
+            yield rows()
+            uses.clear()
+    yield rows()
+
+
+def frequent_words(texts: DataFrame, least: int) -> list[str]:
+    """Words used ``least`` times or more, the million most used at most."""
+    uses = texts.select("text").mapInArrow(_word_uses, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+    most = int(_CONTEXT) - ENDINGS
+    return [row.word for row in uses.where(F.col("uses") >= least).orderBy(F.desc("uses"), "word").limit(most).select("word").toLocalIterator()]
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -86,7 +129,7 @@ def seated(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) ->
     return tables
 
 
-def seat_shard(keys: np.ndarray, counts: np.ndarray, shards: int, seed: int) -> dict[str, np.ndarray | float]:
+def seat_shard(keys: np.ndarray, counts: np.ndarray, contexts: int, shards: int, seed: int) -> dict[str, np.ndarray | float]:
     """Seat the words of one shard by rounds of Gibbs sampling: the tables of
     each context given the parent, then those of the parent.
 
@@ -95,36 +138,36 @@ def seat_shard(keys: np.ndarray, counts: np.ndarray, shards: int, seed: int) ->
     """
     rng = np.random.default_rng(seed)
     context = (keys & _CONTEXT).astype(np.int64)
-    word = np.cumsum(np.append(False, keys[1:] >> np.uint64(12) != keys[:-1] >> np.uint64(12)))
+    word = np.cumsum(np.append(False, keys[1:] >> _BITS != keys[:-1] >> _BITS))
     known = np.bincount(word, counts)
     words = max(1, np.count_nonzero(known))
     tables = np.minimum(counts, 1).astype(np.float64)
     parent = np.bincount(word, tables)
     upper = np.minimum(parent, 1)
-    means = {"own": np.zeros(len(keys)), "parent": np.zeros(len(known)), "tables": np.zeros(CONTEXTS), "upper": 0.0, "customers": 0.0}
+    means = {"own": np.zeros(len(keys)), "parent": np.zeros(len(known)), "tables": np.zeros(contexts), "upper": 0.0, "customers": 0.0}
     for turn in range(ROUNDS):
         fresh = (STRENGTH + DISCOUNT * upper.sum() * shards) / (words * shards + 1)
         chance = (parent - DISCOUNT * upper + fresh) / (STRENGTH + parent.sum() * shards)
-        pull = (STRENGTH + DISCOUNT * np.bincount(context, tables, CONTEXTS) * shards)[context] * chance[word]
+        pull = (STRENGTH + DISCOUNT * np.bincount(context, tables, contexts) * shards)[context] * chance[word]
         tables = seated(counts, pull, rng)
         parent = np.bincount(word, tables)
         upper = seated(parent.astype(np.int64), np.full(len(parent), fresh), rng)
         if turn >= ROUNDS - KEPT:
             means["own"] += (counts - DISCOUNT * tables) / KEPT
             means["parent"] += (parent - DISCOUNT * upper) / KEPT
-            means["tables"] += np.bincount(context, tables, CONTEXTS) / KEPT
+            means["tables"] += np.bincount(context, tables, contexts) / KEPT
             means["upper"] += upper.sum() / KEPT
             means["customers"] += parent.sum() / KEPT
     return means | {"word": word, "known": known, "context": context}
 
 
-def _counted(shards: int):
+def _counted(contexts: Broadcast, shards: int):
     def count(key: tuple, block: pa.Table) -> pa.Table:
-        keys, sizes = token_keys(utf8(block.column("text")))
+        keys, sizes = contexts.value.keys(utf8(block.column("text")))
         learnt = np.repeat(~block.column("held_out").to_numpy(), sizes)
         keys, place = np.unique(keys, return_inverse=True)
         counts = np.bincount(place[learnt], minlength=len(keys)).astype(np.int64)
-        cuts = np.searchsorted(keys >> np.uint64(12), np.arange(shards + 1, dtype=np.uint64) * np.uint64(2**52 // shards))
+        cuts = np.searchsorted(keys >> _BITS, np.arange(shards + 1, dtype=np.uint64) * np.uint64(2**44 // shards))
         full = [shard for shard in range(shards) if cuts[shard] < cuts[shard + 1]]
         parts = [slice(cuts[shard], cuts[shard + 1]) for shard in full]
         return pa.table(
@@ -139,17 +182,17 @@ def _counted(shards: int):
     return count
 
 
-def _answered(shards: int):
+def _answered(contexts: int, shards: int):
     def answer(key: tuple, requests: pa.Table) -> pa.Table:
         requests = requests.sort_by("block")
         shard, blocks = key[0].as_py(), requests.column("block").to_pylist()
         asked = [np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64) for data in requests.column("keys").to_pylist()]
         counts = np.concatenate([_unpacked(data, np.int64) for data in requests.column("counts").to_pylist()])
         keys, place = np.unique(np.concatenate(asked), return_inverse=True)
-        model = seat_shard(keys, np.bincount(place, counts).astype(np.int64), shards, shard)
+        model = seat_shard(keys, np.bincount(place, counts).astype(np.int64), contexts, shards, shard)
         own, parent = model["own"].astype(np.float32), model["parent"].astype(np.float32)[model["word"]]
         known = model["known"].astype(np.int64)[model["word"]]
-        customers = np.bincount(model["context"], np.bincount(place, counts), CONTEXTS)
+        customers = np.bincount(model["context"], np.bincount(place, counts), contexts)
         parts = np.split(place, np.cumsum([len(part) for part in asked])[:-1])
         totals = [[float(model["known"].sum()), float(np.count_nonzero(model["known"])), model["customers"], model["upper"]], customers, model["tables"]]
         nothing = [None] * len(blocks)
@@ -160,19 +203,27 @@ def _answered(shards: int):
                 "own": pa.array([*(_packed(own[part]) for part in parts), None], pa.binary()),
                 "parent": pa.array([*(_packed(parent[part]) for part in parts), None], pa.binary()),
                 "known": pa.array([*(_packed(known[part]) for part in parts), None], pa.binary()),
-                "totals": pa.array([*nothing, np.concatenate(totals).tolist()], pa.list_(pa.float64())),
+                "totals": pa.array([*nothing, np.concatenate(totals)], pa.list_(pa.float64())),
             }
         )
 
     return answer
 
 
-def _scored(totals: np.ndarray):
-    tokens, words, parents, upper = totals[:4]
-    customers, tables = totals[4 : 4 + CONTEXTS], totals[4 + CONTEXTS :]
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of the ``totals`` of all shards in a group."""
+    total = 0
+    for batch in batches:
+        for row in range(batch.num_rows):
+            total = total + batch.column("totals")[row].values.to_numpy()
+    yield pa.RecordBatch.from_arrays([pa.array([0], pa.int64()), pa.array([total], pa.list_(pa.float64()))], ["part", "totals"])
+
 
+def _scored(contexts: Broadcast, sums: Broadcast):
     def score(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, sizes = token_keys(utf8(block.column("text")))
+        tokens, words, parents, upper = sums.value[:4]
+        customers, tables = sums.value[4:].reshape(2, -1)
+        keys, sizes = contexts.value.keys(utf8(block.column("text")))
         keys, place = np.unique(keys, return_inverse=True)
         answers = answers.sort_by("shard")
         own, parent, known = (
@@ -199,7 +250,14 @@ def _scored(totals: np.ndarray):
     return score
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(
+    docs: DataFrame,
+    held_out: Column,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    block_bytes: int = BLOCK_BYTES,
+    own_context: int = OWN_CONTEXT,
+) -> DataFrame:
     """The log10 probability of each text under a model of all texts for which
     ``held_out`` is false: ``id, held_out, n_tokens, n_known, train_tokens,
     base_score, score``.
@@ -207,7 +265,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     Tokens are words, with A-Z lower-cased, and one end per text. ``n_known``
     counts those that the model has seen; ``base_score`` is what word counts
     alone give, each raised by one. A null or empty text is its end. Rows may
-    repeat ids or have none. Perplexity is 10 ** (-score / n_tokens).
+    repeat ids or have none. Perplexity is 10 ** (-score / n_tokens). What
+    follows a word is learnt for each word that has ``own_context`` uses.
 
     ``block_bytes`` of text and a like share of the word counts are the most
     that a task holds. Every text crosses the network twice.
@@ -219,15 +278,19 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     shards = 1 << int(blocks - 1).bit_length()
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)))
 
-    requests = dealt.groupBy("block").applyInArrow(_counted(shards), "shard long, block long, keys binary, counts binary")
+    spark = docs.sparkSession.sparkContext
+    contexts = Contexts(frequent_words(rows.where("not held_out"), own_context))
+    shared = spark.broadcast(contexts)
+    requests = dealt.groupBy("block").applyInArrow(_counted(shared, shards), "shard long, block long, keys binary, counts binary")
     answer_columns = "block long, shard long, own binary, parent binary, known binary, totals array<double>"
-    answers = requests.groupBy("shard").applyInArrow(_answered(shards), answer_columns).checkpoint()
-    sums = answers.where("block is null").select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("sum")).collect()
-    totals = np.array([row["sum"] for row in sorted(sums)] or np.zeros(4 + 2 * CONTEXTS))
+    answers = requests.groupBy("shard").applyInArrow(_answered(contexts.count, shards), answer_columns).checkpoint()
+    parts = answers.where("block is null").select(F.pmod("shard", F.lit(math.isqrt(shards))).alias("part"), "totals")
+    sums = parts.groupBy("part").applyInArrow(_summed, parts.schema).groupBy().applyInArrow(_summed, parts.schema).toArrow()
+    totals = sums.column("totals").combine_chunks().flatten().to_numpy() if len(sums) else np.zeros(4 + 2 * contexts.count)
 
     schema = f"id {rows.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     replies = answers.where("block is not null").drop("totals")
-    return dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(_scored(totals), schema)
+    return dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(_scored(shared, spark.broadcast(totals)), schema)
 
 
 def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:

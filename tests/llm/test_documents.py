@@ -207,15 +207,36 @@ def test_model_beats_word_counts_on_held_out_texts(spark, mid_dir, none):
     assert perplexity.score_texts(none, F.lit(False)).count() == 0
 
 
-def test_model_is_a_distribution(spark):
-    """The chances of all known words and the unknown one add up to one."""
-    learnt = ["a b a c", "b b a", None, "", "c a a b a"]
-    words = ["a", "b", "c", "unseen"]
-    rows = [(i, text, False) for i, text in enumerate(learnt)] + [(10 + i, word, True) for i, word in enumerate(words)] + [(20, "", True)]
+@pytest.mark.parametrize("own_context", [1, 1000])
+def test_model_is_a_distribution(spark, own_context):
+    """The chances of all known words and the unknown one add up to one.
+
+    The words have one ending. If they also share a context, texts of two words
+    tell the chance of an end after a word, by which texts of one are divided.
+    """
+    learnt = ["aend bend aend cend", "bend bend aend", None, "", "cend aend aend bend aend"]
+    words = ["aend", "bend", "cend", "unseenend"]
+    asked = ["", *words, *(f"{a} {b}" for a in words for b in words)]
+    rows = [(i, text, False) for i, text in enumerate(learnt)] + [(10 + i, text, True) for i, text in enumerate(asked)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, out boolean")
-    found = {row.id: row for row in perplexity.score_texts(docs, F.col("out")).collect()}
-    assert (found[0].train_tokens, found[0].n_tokens, found[13].n_known) == (17, 5, 1)
-    # A text of one word has its chance at the start, times that of an end after it.
-    starts = sum(10 ** found[10 + i].score for i in range(4))
-    assert 0 < starts < 1 - 10 ** found[20].score
-
+    found = {row.id: row for row in perplexity.score_texts(docs, F.col("out"), own_context=own_context).collect()}
+    assert (found[0].train_tokens, found[0].n_tokens, found[14].n_known) == (17, 5, 1)
+    chance = {text: 10 ** found[10 + i].score for i, text in enumerate(asked)}
+    one, two = (sum(chance[text] for text in asked if len(text.split()) == size) for size in (1, 2))
+    assert 0 < two < one < 1 - chance[""]
+    if own_context > 1:
+        assert one / (1 - two / one) == pytest.approx(1 - chance[""])
+
+
+def test_model_learns_what_follows_a_word(spark):
+    """Words of one ending are followed by different ones."""
+    rng = random.Random(9)
+    follows = {"bigend": "left", "badend": "right"}
+    texts = [" ".join(f"{word} {follows[word]}" for word in rng.choices(list(follows), k=20)) for _ in range(60)]
+    rows = [(i, text, False) for i, text in enumerate(texts)] + [(-1, "bigend left", True), (-2, "bigend right", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, out boolean")
+    apart = []
+    for own_context in (10**6, 100):
+        found = {row.id: row.score for row in perplexity.score_texts(docs, F.col("out"), own_context=own_context).collect()}
+        apart.append(found[-1] - found[-2])
+    assert abs(apart[0]) < 0.5 and apart[1] > 1
