@@ -6,7 +6,9 @@ counts, group by group, which an R-tree over the points bounds for whole boxes.
 
 Trees are built only over documents that can be similar. For that the groups
 are taken as blocks of the hash range, a few shingles each: a pair within the
-limit differs in so few shingles that some blocks are the same in both.
+limit differs in so few shingles that some blocks are the same in both. Short
+documents have too few for blocks. They meet by their rarest shingles, of which
+a pair within the limit must share one, so stock phrases bring none together.
 """
 
 from collections.abc import Iterator
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetra.llm.components import components
@@ -27,7 +29,7 @@ from telemetra.sources.workspace import ensure_checkpoint_dir
 BLOCKS = 64
 #: Documents with so few shingles meet by single ones.
 SMALL = 24
-#: Coordinates of a point, and points in a leaf of the tree.
+#: Coordinates of a point, and points or boxes in a box of the tree.
 GROUPS, LEAF = 64, 32
 #: Shingles that one task compares at once.
 TASK_SHINGLES = 8_000_000
@@ -46,8 +48,6 @@ def block_keys(own: np.ndarray, percent: int) -> np.ndarray:
     A document whose larger partners have smaller blocks gets those as well.
     """
     size, keys = len(own), [np.zeros(0, np.uint64)]
-    if size * percent <= SMALL * 100:
-        keys.append(mixed(own))
     if size > SMALL:
         for level in {(size // 3).bit_length() - 1, (size * 100 // percent // 3).bit_length() - 1}:
             for turn in range(max(1, BLOCKS >> level)):
@@ -63,6 +63,28 @@ def block_keys(own: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+class Boxes:
+    """An R-tree over points in order of size: boxes of LEAF neighbours, each
+    known by its largest coordinates, and boxes of LEAF boxes above them."""
+
+    def __init__(self, points: np.ndarray, sizes: np.ndarray, percent: int):
+        self.points, self.sizes, self.percent = points, sizes, percent
+        self.levels = [np.maximum.reduceat(points, np.arange(0, len(points), LEAF))]
+        while len(self.levels[-1]) > LEAF:
+            self.levels.append(np.maximum.reduceat(self.levels[-1], np.arange(0, len(self.levels[-1]), LEAF)))
+
+    def near(self, at: int, first: int) -> np.ndarray:
+        """The points from ``first`` to ``at`` in boxes that can hold one similar
+        to the point ``at``."""
+        nodes, width = np.arange(len(self.levels[-1])), LEAF ** len(self.levels)
+        for level in reversed(self.levels):
+            nodes = nodes[(nodes < len(level)) & (nodes * width < at) & ((nodes + 1) * width > first)]
+            least = self.percent * (self.sizes[at] + self.sizes[np.maximum(nodes * width, first)]) / (100 + self.percent)
+            nodes = nodes[np.minimum(level[nodes], self.points[at]).sum(axis=1) >= least]
+            nodes, width = (nodes[:, None] * LEAF + np.arange(LEAF)).ravel(), width // LEAF
+        return nodes[(nodes >= first) & (nodes < at)]
+
+
 def linked(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between shingle sets that join all those that are similar, found
     by an R-tree. Sets with equal ``labels`` are joined already."""
@@ -70,20 +92,18 @@ def linked(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[tup
     sets, label = [sets[at] for at in order], np.unique(labels[order], return_inverse=True)[1]
     sizes = np.array([len(own) for own in sets])
     points = np.stack([np.bincount((own & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS) for own in sets]).astype(np.int32)
-    boxes = np.maximum.reduceat(points, np.arange(0, len(sets), LEAF))
+    boxes = Boxes(points, sizes, percent)
     links = []
     for at in range(1, len(sets)):
         first = int(np.searchsorted(sizes[:at], -(-percent * sizes[at] // 100)))
         if first == at:
             continue
-        least = percent * (sizes[at] + sizes[first:at]) / (100 + percent)
-        leaves = np.minimum(boxes[first // LEAF : (at - 1) // LEAF + 1], points[at]).sum(axis=1)
-        open_ = (label[first:at] != label[at]) & (leaves[np.arange(first, at) // LEAF - first // LEAF] >= least)
-        rest = first + np.flatnonzero(open_)
+        rest = boxes.near(at, first)
+        rest = rest[label[rest] != label[at]]
         while len(rest):
             some, rest = rest[-LEAF:], rest[:-LEAF]
             bound = np.minimum(points[some], points[at]).sum(axis=1)
-            for other in some[bound >= least[some - first]][::-1]:
+            for other in some[bound >= percent * (sizes[at] + sizes[some]) / (100 + percent)][::-1]:
                 if label[other] == label[at]:
                     continue
                 places = np.minimum(np.searchsorted(sets[at], sets[other]), sizes[at] - 1)
@@ -95,6 +115,15 @@ def linked(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[tup
     return links
 
 
+def _rarest(singles: DataFrame, percent: int) -> DataFrame:
+    """Of the shingles (``id, n_shingles, key``) of short documents the rarest
+    ones: all but ``percent``, and one more."""
+    uses = singles.groupBy("key").agg(F.count("*").alias("uses"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("uses", "key"))
+    count = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    return singles.join(uses, "key").withColumn("rank", rank).where(F.col("rank") <= count).select("id", "key")
+
+
 def similar_documents(
     docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text", task_shingles: int = TASK_SHINGLES
 ) -> DataFrame:
@@ -106,8 +135,8 @@ def similar_documents(
     links with nothing. Rows with a null id have no component; rows that
     repeat an id are joined by it.
 
-    Documents with equal sets count as one from the start. The rest meet by
-    equal blocks; only what is connected that way is compared, a bounded part
+    Ids are whole numbers. Documents with equal sets count as one from the
+    start. The rest meet by equal blocks or rare shingles; only what is connected that way is compared, a bounded part
     per task, and never two documents that are joined already.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -118,17 +147,21 @@ def similar_documents(
             sets = [shingle_set(text, words) for text in utf8(batch.column("text"))]
             digests = pa.array([xxhash.xxh3_128_digest(own.tobytes()) for own in sets], pa.binary())
             keys = pa.array([block_keys(own, percent) for own in sets], pa.list_(pa.int64()))
+            # A short document's partners can be a little longer.
+            short = [mixed(own).view(np.int64) if len(own) * percent <= SMALL * 100 else [] for own in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(own) for own in sets], pa.int64()), digests, keys], ["id", "n_shingles", "digest", "keys"]
+                [batch.column("id"), pa.array([len(own) for own in sets], pa.int64()), digests, keys, pa.array(short, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "digest", "keys", "singles"],
             )
 
-    sketches = rows.mapInArrow(sketched, "id long, n_shingles long, digest binary, keys array<long>").checkpoint()
+    sketches = rows.mapInArrow(sketched, "id long, n_shingles long, digest binary, keys array<long>, singles array<long>").checkpoint()
     usable = sketches.where("id is not null and n_shingles > 0")
     first = usable.groupBy("digest").agg(F.min("id").alias("first"))
     copies = usable.select("id", "digest").join(first, "digest").select("id", "first")
     kept = usable.join(first, "digest").where("id = first")
 
-    keys = kept.select("id", F.explode("keys").alias("key"))
+    singles = kept.select("id", "n_shingles", F.explode("singles").alias("key"))
+    keys = kept.select("id", F.explode("keys").alias("key")).union(_rarest(singles, percent))
     least = keys.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("members")).where("members > 1")
     meeting = components(keys.join(least, "key").where("id > least").select("id", "least"))
 

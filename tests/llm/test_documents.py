@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,17 @@ def test_similar_documents(docs, texts, words, percent, task_shingles):
     assert {row.id: (row.n_shingles, row.component) for row in found} == {i: (len(own), groups[i]) for i, own in enumerate(sets)}
 
 
+def test_stock_phrases_bring_no_documents_together(spark):
+    """Short texts that only share stock phrases are never compared."""
+    rng = random.Random(3)
+    phrases = [" ".join(_words(rng, 7)) for _ in range(5)]
+    texts = [" ".join([*rng.sample(phrases, 2), *_words(rng, 6)]) for _ in range(3000)]
+    sets = [np.unique(similar.shingle_set(text.encode(), 4)) for text in texts]
+    rows = [(i, len(own), int(key)) for i, own in enumerate(sets) for key in own.view(np.int64)]
+    kept = similar._rarest(spark.createDataFrame(rows, "id long, n_shingles long, key long"), 85)
+    assert kept.groupBy("key").count().agg(F.max("count")).first()[0] < 10
+
+
 def test_similar_documents_with_odd_ids(spark, none):
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (4, "A b c d e f")]
     found = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
