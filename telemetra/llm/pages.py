@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 from telemetra.llm.text import slices, utf8
 from telemetra.sources.tables import read_table
+from telemetra.sources.workspace import run_dir
 
-#: Markup that holds no text for readers, with all up to its end tag.
+#: Markup that holds no text for readers, with all up to its end tag. Where that
+#: is missing, scripts and styles hide the rest of the page, others only their tag.
 _HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*(?:/>|(?<!/)>.*?(?:</\1\s*>|\Z))"
+    r"|<(noscript|template|svg|iframe|object|textarea|select|title)\b[^>]*(?:/>|(?<!/)>(?:.*?</\2\s*>)?)",
+    re.DOTALL | re.IGNORECASE,
 )
+#: Links, whose texts differ from page to page in the same menu.
+_LINK = re.compile(r"<a\b[^>]*>.*?</a\s*>", re.DOTALL | re.IGNORECASE)
 _TAG = re.compile(r"""<(/?)([A-Za-z][A-Za-z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""")
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that stay inside a line of text; all others start a block.
@@ -34,7 +40,9 @@ _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'
 #: A class counts as a whole, with or without these words for places and parts: not ``no-sidebar`` or ``comments-open``.
 _WHOLE = r"(?:(?:site|page|main|top|bottom|left|right|global|primary|post|entry)[-_])?(?:%s)(?:[-_](?:area|bar|banner|block|box|buttons|container|form|items|links|list|menu|posts|section|wrapper))?"
 #: Classes of what holds other people's texts or other articles.
-_OTHERS = re.compile(_WHOLE % r"comments?|replies|related")
+_OTHERS = re.compile(
+    _WHOLE % r"(?:(?:user|reader|visitor|blog|fb|facebook)[-_]?)?comments?(?:[-_]?(?:list|thread|feed))?|disqus(?:[-_]thread)?|replies|related"
+)
 #: Classes of what may stand inside an article without being part of it.
 _NOTICE = re.compile(_WHOLE % r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|breadcrumbs?|share|social|newsletter|subscribe|widget")
 #: Classes of what stands around an article.
@@ -62,7 +70,7 @@ class Block(NamedTuple):
 
 
 class Subtree(NamedTuple):
-    """A closed element: a hash of its markup and text, and the blocks that it holds."""
+    """A closed element: a hash of its markup and text without links, and the blocks that it holds."""
 
     digest: int
     first: int
@@ -106,7 +114,8 @@ def page_blocks(page: str, hashed: bool = True) -> tuple[list[Block], dict[int,
         for _ in range(count):
             element = stack.pop()
             if hashed and element.name not in _TEXT and element.first < len(blocks):
-                closed[element.number] = Subtree(_digest(_SPACE.sub(" ", page[element.start : end])), element.first, len(blocks), element.article)
+                markup = _SPACE.sub(" ", _LINK.sub("<a>", page[element.start : end]))
+                closed[element.number] = Subtree(_digest(markup), element.first, len(blocks), element.article)
 
     for tag in _TAG.finditer(page):
         text.append(page[at : tag.start()])
@@ -173,10 +182,6 @@ def _recurring(blocks: list[Block], read: list[bool], closed: dict[int, Subtree]
     return found
 
 
-def _html(pages: pa.Array, column: str) -> list[str]:
-    return [page.decode() for page in utf8(pages.field(column))]
-
-
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         found = [list(set(page_blocks(page.decode())[1].values())) for page in utf8(batch.column("html"))]
@@ -197,7 +202,7 @@ def extract_articles(pages: DataFrame, min_pages: int = 10, min_share: float = 0
     """The main text of ``pages`` (url, html and any other columns).
 
     An element is part of its site's template if the same element, with equal
-    markup and text, stands beside at least ``min_pages`` different texts on
+    markup and text but for its links, stands beside at least ``min_pages`` different texts on
     the host, and beside as many as ``min_share`` of its pages. The longest
     block outside the element tells the texts apart, so an article that many
     pages repeat keeps its paragraphs. Those elements go, inside the article
@@ -213,9 +218,9 @@ def extract_articles(pages: DataFrame, min_pages: int = 10, min_share: float = 0
     a block made one space. A null or empty page has an empty text. Pages
     without a host count as one host.
 
-    Element hashes are counted per host with partial sums, so a host with many
-    pages fills no single task; the pages meet their host's short template in
-    one join.
+    Element hashes are counted per host with partial sums. The templates are
+    written to the shared folder first: as Spark then knows how small they are,
+    it can bring them to the pages and leave those where they lie.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.struct("*").alias("page"), host.alias("host"))
@@ -229,14 +234,17 @@ def extract_articles(pages: DataFrame, min_pages: int = 10, min_share: float = 0
         .groupBy("host")
         .agg(F.collect_list("subtree").alias("template"))
     )
+    folder = run_dir(pages.sparkSession, "templates")
+    templates.write.parquet(folder)
+    templates = pages.sparkSession.read.schema(templates.schema).parquet(folder)
 
     def articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "html"):
             templates = (set(own or ()) for own in batch.column("template").to_pylist())
-            texts = map(_article, _html(batch.column("page"), "html"), templates)
+            texts = map(_article, (page.decode() for page in utf8(batch.column("html"))), templates)
             yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(texts, pa.string())], ["page", "text"])
 
-    joined = rows.join(templates, "host", "left").select("page", "template")
+    joined = rows.join(templates, "host", "left").select("page", F.col("page")["html"].alias("html"), "template")
     kept = [F.col("page")[name].alias(name) for name in pages.columns if name.lower() != "text"]
     return joined.mapInArrow(articles, joined.select("page").schema.add("text", "string")).select(*kept, "text")
 

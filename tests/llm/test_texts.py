@@ -116,6 +116,14 @@ def test_articles(spark):
     assert [found[10 + i] for i in range(12)] == [f"Page {i}" for i in range(12)]
 
 
+def test_menus_recur_whatever_their_links(spark):
+    # Pages made up for the test.
+    page = "<body><div><ul><li><a href='/%d'>Place %d</a></li><li>All places</li></ul></div><div><p>Story %d of the town</p></div>"
+    rows = [(i, "http://a.example/", page % (i, i, i)) for i in range(12)]
+    found = pages.extract_articles(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {row.page_id: row.text for row in found} == {i: f"Story {i} of the town" for i in range(12)}
+
+
 def test_site_blocks_inside_articles(spark):
     # Pages made up for the test.
     own = "<body><nav>Menu</nav><article><p>Story %d of the town and its people</p><div>Call us today</div><p>End %d</p></article>"
@@ -135,6 +143,9 @@ def test_site_blocks_inside_articles(spark):
         '<form id="page"><div class="widget"><article><p>Text</p></article></div><div class="comments"><article>First!</article></div></form>',
         '<main class="widget"><p>Text</p><div class="related"><article>More</article></div></main>',
         '<div class="site-header">Top</div><p>Text</p>',
+        '<svg class="icon"/><iframe src="x" /><p>Text</p>',
+        '<p>Text</p><svg><title>Logo</title></svg><div class="user-comments">First!</div><ol class="commentlist"><li>Me too</ol>',
+        '<object data="x"><p>Text</p><div id="disqus_thread">First!</div>',
     ],
 )
 def test_classes_count_as_a_whole_and_spare_the_article(page):
