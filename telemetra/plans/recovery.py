@@ -21,7 +21,7 @@ from telemetra.streaming import jobs
 from telemetra.streaming.batches import per_batch, write_batch
 
 
-def land_new(
+def _land_new(
     spark: SparkSession, tables_dir: str, job: str, rows: DataFrame, key: str, ok: Column, columns: list[str], rejected: list[str]
 ) -> DataFrame:
     """Land the ``rows`` whose ``key`` no earlier run had: those that are ``ok``
@@ -52,7 +52,7 @@ def ingest_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = request_log_parsed(read_table(spark, tables_dir, "publish_requests"))
     ok = F.col("reject_reason").isNull()
     rejected = ["request_id", "position", "reject_reason"]
-    return land_new(spark, tables_dir, "request_log", parsed, "request_id", ok, ["request_id", "position", *READING_COLUMNS], rejected)
+    return _land_new(spark, tables_dir, "request_log", parsed, "request_id", ok, ["request_id", "position", *READING_COLUMNS], rejected)
 
 
 def recover_lost_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def recover_lost_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parsed_bodies(posts, ("first_posted_at", "outcome", "body", "post"))
     columns = ["first_posted_at", "outcome", "position", *READING_COLUMNS]
     ok = F.col("reject_reason").isNull()
-    return land_new(spark, tables_dir, "lost_posts", parsed, "post", ok, columns, ["body", "position", "reject_reason"])
+    return _land_new(spark, tables_dir, "lost_posts", parsed, "post", ok, columns, ["body", "position", "reject_reason"])
 
 
 def salvage_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,4 +90,4 @@ def salvage_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_unsent_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the samples in the boards' logs that no readable message brought."""
     unsent = boards.undelivered_samples(accepted_board_messages(spark, tables_dir), read_table(spark, tables_dir, "board_log"))
-    return land_new(spark, tables_dir, "unsent_samples", unsent, "log_id", F.lit(True), ["log_id", *READING_COLUMNS], ["log_id"])
+    return _land_new(spark, tables_dir, "unsent_samples", unsent, "log_id", F.lit(True), ["log_id", *READING_COLUMNS], ["log_id"])
