@@ -10,7 +10,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +39,8 @@ class PieceModel:
         if any("\n" in piece or MARK in piece.lstrip(MARK) for piece in self.ids):
             raise ValueError("pieces that span words are not supported")
         self.bytes = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        #: The id of each piece as it stands in an array of int32.
+        self.codes = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
         self.texts = [b""] * len(pieces)
         for i in plain:
             self.texts[i] = pieces[i].replace(MARK, " ").encode()
@@ -47,7 +48,7 @@ class PieceModel:
             self.texts[i] = bytes([byte])
         self.edges = lru_cache(None)(self._edges)
         self.follows = lru_cache(500_000)(self._follows)
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
 
     def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
         """The first and the last part of a piece while it is merged from its
@@ -86,17 +87,18 @@ class PieceModel:
                 return True
             i, j = (i + 1, j) if next_a <= next_b else (i, j + 1)
 
-    def encode_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
-        """The piece ids of marked words.
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """The piece ids of marked words, as the bytes of an int32 array.
 
         The words are visited in sorted order, which walks their trie depth
         first. ``ends[i]`` is the last piece of the best way to write the
         first ``i`` characters: the one way whose neighbouring pieces are
         stable under merging. It depends on those characters alone, so a word
         starts from the states of the prefix that it shares with the word before.
+        One more character mostly makes that piece longer, so this is tried first.
         """
         found, ends, last = {}, [""], ""
-        ids_of, follows = self.ids, self.follows
+        codes, follows = self.codes, self.follows
         for word in sorted(words):
             shared = 0
             for a, b in zip(word, last):
@@ -104,21 +106,29 @@ class PieceModel:
                     break
                 shared += 1
             del ends[shared + 1 :]
+            piece = ends[-1]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(end - 1, -1, -1):
-                    piece = word[start:end]
-                    if (piece in ids_of or start == end - 1) and follows(ends[start], piece):
-                        ends.append(piece)
-                        break
+                piece += word[end - 1]
+                if piece not in codes or not follows(ends[end - len(piece)], piece):
+                    for start in range(end - 1, -1, -1):
+                        piece = word[start:end]
+                        if (piece in codes or start == end - 1) and follows(ends[start], piece):
+                            break
+                ends.append(piece)
             ids, end = [], len(word)
             while end:
                 piece = ends[end]
-                ids.append([self.ids[piece]] if piece in self.ids else [self.bytes[byte] for byte in piece.replace(_LITERAL, MARK).encode()])
+                ids.append(codes.get(piece) or self._spelled(piece))
                 end -= len(piece)
-            found[word] = tuple(i for own in reversed(ids) for i in own)
+            ids.reverse()
+            found[word] = b"".join(ids)
             last = word
         return found
 
+    def _spelled(self, character: str) -> bytes:
+        """The ids of the bytes of a character that is no piece."""
+        return np.array([self.bytes[byte] for byte in character.replace(_LITERAL, MARK).encode()], np.int32).tobytes()
+
     def encode(self, texts: list[bytes], most_words: int = 200_000) -> list[np.ndarray]:
         """Piece ids of each text. Words are encoded once and remembered, up
         to ``most_words`` from earlier calls."""
@@ -127,7 +137,7 @@ class PieceModel:
             self.words.clear()
         self.words |= self.encode_words({word for words in marked for word in words} - self.words.keys())
         known = self.words
-        return [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in marked]
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in marked]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of piece ids, without the mark put before it."""
