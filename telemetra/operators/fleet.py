@@ -102,13 +102,6 @@ def approx_distinct_by_day(df: DataFrame, day, source: str, lg_k: int = 14) -> D
     )
 
 
-def approx_quantiles(df: DataFrame, keys, value: str, probs, names, accuracy: int = 10000) -> DataFrame:
-    """Approximate quantiles per key (rank error at most 1/accuracy of n)."""
-    q = F.percentile_approx(value, list(probs), accuracy)
-    out = df.groupBy(*keys).agg(q.alias("_q"))
-    return out.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
-
 def top_devices_by_mean_temperature(clean: DataFrame, k: int = 10, start=None, end=None) -> DataFrame:
     """The k devices with the highest mean temperature over a date range.
 

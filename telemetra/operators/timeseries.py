@@ -1,17 +1,17 @@
 """Per-device time series: outages, sessions, jumps and a regular minute grid.
 
-All of these need each reading's neighbour in device time; they use
-``sequence.with_neighbours``, which never gathers a device's whole history in
-one task.
+All of these need each reading's neighbour in device time. One shared id can
+carry a third of all rows, so no window spans a device's readings: windows run
+over an hour or a day of a device, or over one row for each of its spans.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.functions.timecols import MICROS_PER_SECOND, wall_floor, wall_hour, wall_micros, wall_minute
-from telemetra.operators.sequence import with_neighbours
+from telemetra.functions.timecols import MICROS_PER_SECOND, wall_floor, wall_micros, wall_minute
 
-DAY_MICROS = 86_400 * MICROS_PER_SECOND
+HOUR_MICROS = 3_600 * MICROS_PER_SECOND
+DAY_MICROS = 24 * HOUR_MICROS
 
 
 def device_times(readings: DataFrame) -> DataFrame:
@@ -71,19 +71,23 @@ def device_uptime_sessions(readings: DataFrame, gap_s: int = 300) -> DataFrame:
 
 def temperature_jumps(clean: DataFrame, max_jump_f: float = 18.0, within_s: int = 600) -> DataFrame:
     """Readings whose temperature differs by more than ``max_jump_f`` from the
-    device's previous reading at most ``within_s`` seconds earlier."""
-    t = F.col("datetime_fetched")
-    n = with_neighbours(
-        clean.select("pi_id", "datetime_fetched", "temperature", "humidity"),
-        ["pi_id"],
-        ["datetime_fetched", "temperature", "humidity"],
-        [],
-        wall_hour(t),
-    )
+    device's previous reading at most ``within_s`` seconds earlier.
+
+    Readings are compared by device and hour. Those of the last ``within_s``
+    seconds of an hour are copied to the next one, where they may be the
+    previous reading of its first ones.
+    """
+    at, within = wall_micros(F.col("datetime_fetched")), within_s * MICROS_PER_SECOND
+    width = F.lit(max(HOUR_MICROS, within))
+    own, last = F.floor(at / width), F.floor((at + F.lit(within)) / width)
+    order = ["datetime_fetched", "temperature", "humidity"]
+    spread = clean.select("pi_id", *order, own.alias("own"), F.explode(F.sequence(own, last)).alias("hour"))
+    prev = F.lag(F.struct("datetime_fetched", "temperature")).over(Window.partitionBy("pi_id", "hour").orderBy(*order))
     prev_t, prev_f = F.col("prev.datetime_fetched"), F.col("prev.temperature")
-    near = prev_t.isNotNull() & (_diff_micros(t, prev_t) <= F.lit(within_s * MICROS_PER_SECOND))
+    near = _diff_micros(F.col("datetime_fetched"), prev_t) <= F.lit(within)
     jump = F.col("temperature") - prev_f
-    return n.filter(near & (F.abs(jump) > F.lit(max_jump_f))).select(
+    found = spread.withColumn("prev", prev).filter((F.col("hour") == F.col("own")) & near & (F.abs(jump) > F.lit(max_jump_f)))
+    return found.select(
         "pi_id", prev_t.alias("prev_at"), "datetime_fetched", prev_f.alias("prev_f"), "temperature", jump.alias("jump_f")
     )
 
@@ -96,21 +100,26 @@ def resample_minute_grid(clean: DataFrame, max_fill_min: int = 10, chunk_minutes
     (``filled`` true); longer runs give null values and null ``filled``. Long
     runs are cut into chunks of ``chunk_minutes`` and spread over tasks
     before they are expanded, so a device with a years-long hole does not
-    expand in one task.
+    expand in one task. The minute that follows is looked up within each day;
+    the last one of a day is followed by the first of the device's next day.
     """
     minute_us = 60 * MICROS_PER_SECOND
     obs = clean.groupBy("pi_id", wall_minute(F.col("datetime_fetched")).alias("minute")).agg(
         F.avg("temperature").alias("mean_f"), F.avg("humidity").alias("mean_rh")
     )
     m = F.col("minute")
-    n = with_neighbours(obs, ["pi_id"], ["minute"], ["mean_f", "mean_rh"], wall_floor(m, DAY_MICROS))
-    observed = n.select("pi_id", "minute", "mean_f", "mean_rh", F.lit(False).alias("filled"))
-
-    nxt = F.col("next.minute")
-    missing = (F.floor((wall_micros(nxt) - wall_micros(m)) / F.lit(minute_us)) - 1).cast("bigint")
-    holes = n.filter(nxt.isNotNull()).select(
-        "pi_id", "minute", "mean_f", "mean_rh", F.col("next.mean_f").alias("nf"), F.col("next.mean_rh").alias("nrh"),
-        missing.alias("missing"),
+    observed = obs.withColumn("filled", F.lit(False))
+
+    row = F.struct("minute", "mean_f", "mean_rh")
+    placed = obs.select("pi_id", wall_floor(m, DAY_MICROS).alias("day"), row.alias("row"))
+    within = F.lead("row").over(Window.partitionBy("pi_id", "day").orderBy("row.minute"))
+    days = placed.groupBy("pi_id", "day").agg(F.min("row").alias("first"), F.max("row").alias("row"))
+    across = F.lead("first").over(Window.partitionBy("pi_id").orderBy("day"))
+    steps = placed.select("pi_id", "row", within.alias("next")).union(days.select("pi_id", "row", across.alias("next")))
+
+    missing = (F.floor((wall_micros(F.col("next.minute")) - wall_micros(F.col("row.minute"))) / F.lit(minute_us)) - 1).cast("bigint")
+    holes = steps.select(
+        "pi_id", "row.*", F.col("next.mean_f").alias("nf"), F.col("next.mean_rh").alias("nrh"), missing.alias("missing")
     ).filter(F.col("missing") > 0)
 
     short = holes.filter(F.col("missing") <= max_fill_min)
@@ -142,17 +151,3 @@ def resample_minute_grid(clean: DataFrame, max_fill_min: int = 10, chunk_minutes
         F.lit(None).cast("boolean").alias("filled"),
     )
     return observed.unionByName(fills).unionByName(empty)
-
-
-def consecutive_silences(events: DataFrame, time_col: str, silence_s: float) -> DataFrame:
-    """Pairs of consecutive distinct times of a device more than ``silence_s`` apart
-    (batch form; ``time_col`` is an instant)."""
-    times = events.select("pi_id", time_col).filter(F.col("pi_id").isNotNull()).distinct()
-    t = F.col(time_col)
-    bucket = F.floor(F.unix_micros(t) / F.lit(3_600 * MICROS_PER_SECOND))
-    n = with_neighbours(times, ["pi_id"], [time_col], [], bucket)
-    prev = F.col(f"prev.{time_col}")
-    d = (F.unix_micros(t) - F.unix_micros(prev)) / F.lit(float(MICROS_PER_SECOND))
-    return n.filter(prev.isNotNull() & (d > F.lit(float(silence_s)))).select(
-        "pi_id", prev.alias("silent_from"), t.alias("silent_until"), d.alias("silence_s")
-    )

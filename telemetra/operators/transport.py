@@ -5,11 +5,14 @@ broker redelivers an unacknowledged message) and late (after a subscriber
 outage). Posts are logged at the broker's edge with their HTTP status.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import utc_date, utc_hour, wall_micros
 
+#: Values that a sketch for quantiles keeps.
+SKETCH = 4096
+
 
 def repost_rate_by_device(accepted: DataFrame) -> DataFrame:
     """Redeliveries (rows beyond distinct msg_id) and re-posts (msg_ids beyond
@@ -41,18 +44,15 @@ def first_delivery(messages: DataFrame) -> DataFrame:
     )
 
 
-def delivery_latency_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
+def delivery_latency_quantiles(messages: DataFrame) -> DataFrame:
     """Daily approximate latency percentiles from broker acceptance to first receipt."""
     first = first_delivery(messages)
     lat = first.select(
         utc_date(F.col("publish_time")).alias("publish_date"),
         ((F.unix_micros("received_at") - F.unix_micros("publish_time")) / F.lit(1e6)).alias("latency_s"),
     )
-    q = quantiles(lat, ["publish_date"], "latency_s", [0.5, 0.9, 0.99], ["p50_s", "p90_s", "p99_s"], accuracy)
-    top = lat.groupBy("publish_date").agg(F.max("latency_s").alias("max_s"))
-    return q.join(top, "publish_date").select(
-        "publish_date", F.col("n").alias("messages"), "p50_s", "p90_s", "p99_s", "max_s"
-    )
+    names = {"latency_s": ["p50_s", "p90_s", "p99_s"]}
+    return quantiles(lat, "publish_date", names, [0.5, 0.9, 0.99], "messages", max_s=F.max("latency_s"))
 
 
 def exact_rank_value(df: DataFrame, keys: list[str], value: str, rank, extra_aggs: tuple = ()) -> DataFrame:
@@ -79,53 +79,25 @@ def exact_rank_value(df: DataFrame, keys: list[str], value: str, rank, extra_agg
     return totals.join(found, keys)
 
 
-def exact_lower_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Exact lower median (the value at position ceil(n/2)) per key, with ``n``."""
-    out = exact_rank_value(df, keys, value, F.ceil(F.col("n") / F.lit(2)))
-    return out.withColumnRenamed("value_at_rank", "median")
-
-
-def quantiles(
-    df: DataFrame,
-    keys: list[str],
-    value,
-    probs: list[float],
-    names,
-    accuracy: int = 10000,
-    exact_below: int = 100,
-) -> DataFrame:
-    """Quantiles per key: value at rank ceil(q * n), within 1 % of n in rank.
-
-    ``value`` is a column name or a list of them (``names`` then holds one
-    list of output names per column); all are computed in one aggregation.
-    ``percentile_approx`` errs by up to ceil(n / accuracy) ranks, which is
-    never below one rank, so groups smaller than ``exact_below`` are answered
-    exactly from their (at most ``exact_below``) rows; larger groups keep the
-    mergeable approximate summary. Also returns ``n``.
+def quantiles(df: DataFrame, key: str, names: dict[str, list[str]], probs: list[float], count: str, **more: Column) -> DataFrame:
+    """Approximate quantiles per ``key``: the value at rank ceil(q * n).
+
+    ``names`` maps each column to the names of its quantiles at ``probs``. Also
+    returned are the number of rows as ``count`` and the aggregates ``more``.
+
+    One pass over mergeable sketches. A sketch keeps up to SKETCH values as they
+    are, so small groups are exact; in others the rank is off by about 0.1 % of
+    n. A column without any value in a group has null quantiles.
     """
-    values = [value] if isinstance(value, str) else list(value)
-    out_names = [names] if isinstance(value, str) else list(names)
-    approx = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.percentile_approx(v, list(probs), accuracy).alias(f"_q{j}") for j, v in enumerate(values)],
-    )
-    small = approx.filter(F.col("n") < exact_below).select(*keys, "n")
-    rows = df.select(*keys, *values).join(small, on=keys, how="inner")
-    exact = rows.groupBy(*keys).agg(
-        F.first("n").alias("_n"), *[F.array_sort(F.collect_list(v)).alias(f"_v{j}") for j, v in enumerate(values)]
-    )
-    picks = []
-    for j in range(len(values)):
-        for i, q in enumerate(probs):
-            pos = F.greatest(F.lit(1), F.ceil(F.lit(q) * F.col("_n"))).cast("int")
-            picks.append(F.element_at(f"_v{j}", pos).alias(f"_e{j}_{i}"))
-    exact = exact.select(*keys, *picks)
-    out = approx.join(exact, on=keys, how="left")
-    cols = []
-    for j in range(len(values)):
-        for i, name in enumerate(out_names[j]):
-            cols.append(F.coalesce(F.col(f"_e{j}_{i}"), F.col(f"_q{j}")[i]).alias(name))
-    return out.select(*keys, "n", *cols)
+    sketches = [F.kll_sketch_agg_double(value, F.lit(SKETCH)).alias(f"{value}_sketch") for value in names]
+    counts = [F.count(value).alias(f"{value}_count") for value in names]
+    found = df.groupBy(key).agg(F.count(F.lit(1)).alias(count), *sketches, *counts, *[own.alias(name) for name, own in more.items()])
+    ranks = F.array(*[F.lit(q) for q in probs])
+    for value in names:
+        at_ranks = F.kll_sketch_get_quantile_double(f"{value}_sketch", ranks)
+        found = found.withColumn(value, F.when(F.col(f"{value}_count") > 0, at_ranks))
+    picked = [F.col(value)[i].alias(name) for value, own in names.items() for i, name in enumerate(own)]
+    return found.select(key, count, *picked, *more)
 
 
 def device_clock_skew(accepted: DataFrame, unset_below_s: float = -31536000.0) -> DataFrame:

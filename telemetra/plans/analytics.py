@@ -169,12 +169,8 @@ def approx_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate temperature and humidity percentiles per device."""
-    clean = _clean(spark, tables_dir)
-    probs = [0.05, 0.5, 0.95]
-    q = transport.quantiles(
-        clean, ["pi_id"], ["temperature", "humidity"], probs, [["p05_f", "p50_f", "p95_f"], ["p05_rh", "p50_rh", "p95_rh"]]
-    )
-    return q.select("pi_id", F.col("n").alias("readings"), "p05_f", "p50_f", "p95_f", "p05_rh", "p50_rh", "p95_rh")
+    names = {"temperature": ["p05_f", "p50_f", "p95_f"], "humidity": ["p05_rh", "p50_rh", "p95_rh"]}
+    return transport.quantiles(_clean(spark, tables_dir), "pi_id", names, [0.05, 0.5, 0.95], "readings")
 
 
 def temperature_jumps(spark: SparkSession, tables_dir: str, max_jump_f: float = 18.0, within_s: int = 600) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -61,8 +62,8 @@ def test_exact_lower_median_with_ties_and_a_hot_key(spark):
     rows += [("equal", 2.5)] * 60_000
     df = spark.createDataFrame(rows, "k string, v double")
     got = {
-        r.k: (r.n, r.median)
-        for r in transport.exact_lower_median(df, ["k"], "v").collect()
+        r.k: (r.n, r.value_at_rank)
+        for r in transport.exact_rank_value(df, ["k"], "v", F.ceil(F.col("n") / 2)).collect()
     }
     for key, vals in (("hot", sorted(hot)), ("small", [1.0, 2.0, 3.0, 5.0]), ("one", [7.0]), ("equal", [2.5] * 60_000)):
         n = len(vals)
@@ -218,15 +219,28 @@ def test_latest_reading_matches_sql(spark, odd_dir):
     assert ok, why
 
 
-def test_silences_batch_form(spark, odd_dir):
-    acc = accepted_messages(spark, odd_dir)
-    got = timeseries.consecutive_silences(acc, "received_at", 600.0).count()
-    pdf = acc.select("pi_id", F.unix_micros("received_at").alias("t")).toPandas().dropna().drop_duplicates()
-    n = 0
-    for _, g in pdf.groupby("pi_id"):
-        t = np.sort(g.t.values)
-        n += int(np.sum(np.diff(t) > 600_000_000))
-    assert got == n
+def test_neighbours_across_hours_and_days_with_a_hot_device(spark):
+    rng = random.Random(11)
+    start = dt.datetime(2026, 8, 1)
+    # Made-up readings: one device reports for days, often right at the change of an hour; others rarely.
+    seconds = [rng.randrange(400_000) for _ in range(4000)] + [3600 * i + d for i in range(100) for d in (-600, -1, 0, 1, 599)]
+    rows = [("hot", s) for s in seconds if s >= 0] + [(k, rng.randrange(400_000)) for k in "abc" for _ in range(4)]
+    rows = [(k, start + dt.timedelta(seconds=s), rng.uniform(0, 90), 50.0) for k, s in dict.fromkeys(rows)]
+    df = spark.createDataFrame(rows, "pi_id string, datetime_fetched timestamp_ntz, temperature double, humidity double")
+    for within_s in (600, 5000):
+        want = []
+        for key in ("hot", "a", "b", "c"):
+            own = sorted(r[1:] for r in rows if r[0] == key)
+            for (t0, f0, _), (t1, f1, _) in zip(own, own[1:]):
+                if (t1 - t0).total_seconds() <= within_s and abs(f1 - f0) > 18:
+                    want.append((key, t0, t1, f0, f1, f1 - f0))
+        assert sorted(map(tuple, timeseries.temperature_jumps(df, within_s=within_s).collect())) == sorted(want)
+    minutes = {(k, t.replace(second=0)) for k, t, _, _ in rows}
+    for r in timeseries.resample_minute_grid(df).groupBy("pi_id").agg(
+        F.count("*").alias("n"), F.count_distinct("minute").alias("minutes"), F.sum(F.expr("int(NOT filled)")).alias("seen")
+    ).collect():
+        own = [t for k, t in minutes if k == r.pi_id]
+        assert r.n == r.minutes == (max(own) - min(own)).total_seconds() // 60 + 1 and r.seen == len(own)
 
 
 def test_reconcile_counts_multiset_differences(spark):

@@ -6,6 +6,7 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from telemetra.operators import ingest
@@ -15,7 +16,6 @@ from telemetra.sources.tables import read_table
 from telemetra.streaming import jobs
 from telemetra.streaming.horizon import drop_repeats
 from telemetra.streaming.state import silences
-from telemetra.operators import timeseries
 
 T0 = dt.datetime(2026, 10, 1, 12, 0, 0)
 
@@ -106,7 +106,11 @@ def test_monitors_equal_their_batch_forms(spark, scratch, small_dir):
     stream = read_messages(spark, src, options={"maxFilesPerTrigger": 1})
     jobs.await_all([jobs.silent_devices(stream, f"{scratch}/silent", f"{scratch}/ck1", 600.0)])
     acc = ingest.conform_readings(ingest.parse_readings(spark.read.parquet(src)), keep=("received_at",))
-    want = timeseries.consecutive_silences(acc, "received_at", 600.0)
+    times = acc.select("pi_id", "received_at").filter("pi_id IS NOT NULL").distinct()
+    before = F.lag("received_at").over(Window.partitionBy("pi_id").orderBy("received_at"))
+    want = times.select("pi_id", before.alias("silent_from"), F.col("received_at").alias("silent_until")).filter(
+        F.unix_micros("silent_until") - F.unix_micros("silent_from") > 600_000_000
+    )
     spans = jobs.latest_versions(spark, f"{scratch}/silent", ["pi_id", "span"], ["pi_id", "span", "first", "last"])
     got = silences(spans, 600.0)
     cols = ["pi_id", "silent_from", "silent_until"]
