@@ -86,8 +86,8 @@ def publish_and_ingest_samples(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def compact_readings_table(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
-    """Land messages in several runs on one checkpoint, and merge the small
-    files of the readings table after each."""
+    """Land messages in several runs on one checkpoint, merge the small files of
+    the readings table after each, and read the table through the merged ones."""
     root = workspace.run_dir(spark, "compacted")
     name = workspace.catalog_name("compacted")
     readings, rejects = f"{DATABASE}.{name}", f"{DATABASE}.{name}_rejects"
@@ -96,5 +96,5 @@ def compact_readings_table(spark: SparkSession, tables_dir: str, runs: int = 3)
     for i in range(runs):
         publish_messages(messages.filter(run == i), f"{root}/topic")
         jobs.drain_backlog(spark, f"{root}/topic", readings, rejects, f"{root}/checkpoint", root)
-        compact(spark, readings)
-    return spark.read.table(readings).select(*READING_COLUMNS)
+        compact(spark, readings, running=False)
+    return spark.read.table(f"{readings}_compact").select(*READING_COLUMNS)

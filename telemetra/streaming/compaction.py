@@ -1,108 +1,83 @@
-"""Merging the small files that micro-batches leave in a landing table.
+"""Fewer and larger files for a table that micro-batches append to.
 
-The rows of many batches are written once more into few files beside the table.
-A ledger then notes which batches they stand for, as one file that is there or
-not: until it is, nothing has changed. Last the table is pointed to the merged
-files in place of the old ones. A run that breaks off in between is completed
-by the next one. The old files stay on disk, as queries may still read them.
+Each run writes the batches landed since the last one into a table of their
+own, ``<table>_merged``, as one partition named after the last batch in it. The
+view ``<table>_compact`` shows these rows and those of newer batches. The landing
+table stays whole, so streams and their restarts need not know of any of this.
 """
 
 import logging
 import math
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.sources.workspace import make_folder
-
-BATCH_COLUMN = "ingest_batch"
-QUERY_COLUMN = "ingest_query"
-MERGED = "merged-"
-_LEDGER = f"merged STRING, {QUERY_COLUMN} STRING, {BATCH_COLUMN} BIGINT"
+from telemetra.schema import READING_COMMENTS
+from telemetra.sources.connectors import ensure_table
+from telemetra.streaming.batches import BATCH_COLUMN, QUERY_COLUMN, table_location
 
 log = logging.getLogger(__name__)
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    details = spark.sql(f"DESCRIBE EXTENDED {table}")
-    return details.filter("col_name = 'Location'").first()["data_type"]
-
-
-def merged_batches(spark: SparkSession, location: str) -> DataFrame:
-    """Which batches of the table at ``location`` lie in which merged files."""
-    folder = f"{location}-merged/ledger"
-    make_folder(spark, folder)
-    return spark.read.schema(_LEDGER).parquet(folder)
-
-
-def is_merged(spark: SparkSession, location: str, query: str, batch_id: int) -> bool:
-    found = merged_batches(spark, location).filter((F.col(QUERY_COLUMN) == query) & (F.col(BATCH_COLUMN) == batch_id))
-    return not found.isEmpty()
+def _last_batches(spark: SparkSession, table: str) -> dict[str, int]:
+    """The last batch of each streaming query, by the table's partitions."""
+    last: dict[str, int] = {}
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        query, batch = (part.split("=", 1)[1] for part in row.partition.split("/"))
+        last[query] = max(int(batch), last.get(query, -1))
+    return last
 
 
-def _partition(query: str, batch_id: int) -> str:
-    return f"PARTITION ({QUERY_COLUMN} = '{query}', {BATCH_COLUMN} = {batch_id})"
+def _merged(upto: dict[str, int]) -> str:
+    """The condition for rows of batches that are merged."""
+    return " OR ".join(f"({QUERY_COLUMN} = '{query}' AND {BATCH_COLUMN} <= {batch})" for query, batch in upto.items()) or "false"
 
 
-def _folder(location: str, query: str, batch_id: int) -> str:
-    if query.startswith(MERGED):
-        return f"{location}-merged/{query}"
-    return f"{location}/{QUERY_COLUMN}={query}/{BATCH_COLUMN}={batch_id}"
+def _files(rows: DataFrame) -> tuple[int, int]:
+    """Number and bytes of the files that hold rows."""
+    files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+    found = files.agg(F.count("*"), F.coalesce(F.sum("file_size"), F.lit(0))).first()
+    return found[0], found[1]
 
 
-def _partitions(spark: SparkSession, table: str) -> set[tuple[str, int]]:
-    specs = [row.partition.split("/") for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-    return {(query.split("=", 1)[1], int(batch.split("=", 1)[1])) for query, batch in specs}
+def show_compact(spark: SparkSession, table: str, upto: dict[str, int]) -> None:
+    """Let the view take the batches ``upto`` those given from the merged files.
+    This one step puts them in place of the small ones."""
+    columns = ", ".join(name for name in spark.table(table).columns if name not in (QUERY_COLUMN, BATCH_COLUMN))
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {table}_compact AS SELECT {columns} FROM {table}_merged WHERE {_merged(upto)} "
+        f"UNION ALL SELECT {columns} FROM {table} WHERE NOT ({_merged(upto)})"
+    )
 
 
-def use_merged_files(spark: SparkSession, table: str) -> None:
-    """Point the table to its merged files in place of the batches in them.
+def compact(spark: SparkSession, table: str, running: bool = True, file_bytes: int = 128 << 20) -> tuple[int, int]:
+    """Merge what has landed since the last run into files of about
+    ``file_bytes``, and return the number of files behind the view before and after.
 
-    One line per micro-batch is read, as many as the catalog has partitions.
+    The newest batch of a query waits for the next run while streams are
+    ``running``, as a restarted stream writes it again. A run that breaks off
+    leaves the view as it was; run again, it replaces what was half done. Runs
+    must not overlap.
     """
-    location = table_location(spark, table)
-    ledger = merged_batches(spark, location).collect()
-    replaced = {(row[QUERY_COLUMN], row[BATCH_COLUMN]) for row in ledger}
-    there = _partitions(spark, table)
-    for merged in sorted({row.merged for row in ledger}):
-        if (merged, 0) not in replaced | there:
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {_partition(merged, 0)} LOCATION '{_folder(location, merged, 0)}'")
-    old = sorted(replaced & there)
-    if old:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(_partition(*key) for key in old)}")
-    spark.catalog.refreshTable(table)
-
-
-def _files(spark: SparkSession, folder: str) -> tuple[int, int]:
-    """Number and bytes of the data files in a folder."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*.parquet")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return len(found), sum(file.getLen() for file in found)
-
-
-def compact(spark: SparkSession, table: str, file_bytes: int = 128 << 20) -> tuple[int, int]:
-    """Merge files smaller than ``file_bytes`` and return the number of files
-    before and after. Streams may go on writing to the table."""
-    use_merged_files(spark, table)
-    location = table_location(spark, table)
-    files = {key: _files(spark, _folder(location, *key)) for key in _partitions(spark, table)}
-    before = sum(count for count, _ in files.values())
-    small = {key: (count, size) for key, (count, size) in files.items() if size < count * file_bytes}
-    count = sum(count for count, _ in small.values())
-    wanted = max(1, math.ceil(sum(size for _, size in small.values()) / file_bytes))
-    if count <= wanted:
-        log.info("%s: nothing to merge in %d files", table, before)
-        return before, before
-
-    merged = f"{MERGED}{uuid.uuid4().hex}"
-    columns = [f for f in spark.table(table).schema.fields if f.name not in (QUERY_COLUMN, BATCH_COLUMN)]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
-    rows = spark.read.schema(schema).parquet(*[_folder(location, *key) for key in sorted(small)])
-    rows.coalesce(wanted).write.parquet(_folder(location, merged, 0))
-    ledger = spark.createDataFrame([(merged, *key) for key in sorted(small)], _LEDGER)
-    ledger.coalesce(1).write.mode("append").parquet(f"{location}-merged/ledger")
-    use_merged_files(spark, table)
-    after = before - count + _files(spark, _folder(location, merged, 0))[0]
-    log.info("%s: %d files merged into %d", table, before, after)
+    ensure_table(
+        spark, f"{table}_merged", f"{table_location(spark, table)}-merged", spark.table(table).schema,
+        READING_COMMENTS, partition_by=(QUERY_COLUMN, BATCH_COLUMN),
+    )
+    landed, merged = spark.table(table), spark.table(f"{table}_merged")
+    upto = _last_batches(spark, f"{table}_merged")
+    before = after = _files(merged)[0] + _files(landed.filter(f"NOT ({_merged(upto)})"))[0]
+    for query, newest in _last_batches(spark, table).items():
+        last = newest - 1 if running else newest
+        batch = F.col(BATCH_COLUMN)
+        rows = landed.filter((F.col(QUERY_COLUMN) == query) & (batch > upto.get(query, -1)) & (batch <= last))
+        count, size = _files(rows)
+        wanted = math.ceil(size / file_bytes)
+        if count > wanted:
+            rows.drop(QUERY_COLUMN, BATCH_COLUMN).coalesce(wanted).createOrReplaceTempView("landed_batches")
+            partition = f"{QUERY_COLUMN} = '{query}', {BATCH_COLUMN} = {last}"
+            spark.sql(f"INSERT OVERWRITE {table}_merged PARTITION ({partition}) SELECT * FROM landed_batches")
+            upto[query] = last
+            after += wanted - count
+    show_compact(spark, table, upto)
+    log.info("%s: %d files before, %d after", table, before, after)
     return before, after

@@ -4,6 +4,7 @@ import datetime as dt
 import uuid
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from telemetra.schema import MESSAGES, READING_COLUMNS
@@ -55,45 +56,47 @@ def test_compaction(spark, scratch, monkeypatch):
 
     def land(first, checkpoint="ck"):
         # Messages made up for the test, one to a file.
-        rows = [(i, T0, T0, b"2024-05-01 10:00:00,70.5,40.0,pi-%d" % i) for i in range(first, first + 3)]
-        spark.createDataFrame(rows, MESSAGES).repartition(3, "msg_id").write.mode("append").parquet(f"{scratch}/src")
+        for i in range(first, first + 3):
+            row = (i, T0, T0, b"2024-05-01 10:00:00,70.5,40.0,pi-%d" % i)
+            spark.createDataFrame([row], MESSAGES).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
         drain(checkpoint)
 
     def drain(checkpoint="ck"):
         jobs.drain_backlog(spark, f"{scratch}/src", readings, rejects, f"{scratch}/{checkpoint}", scratch, {"maxFilesPerTrigger": 1})
 
-    def rows():
-        return sorted(r.pi_id for r in spark.table(readings).select(*READING_COLUMNS).collect())
+    def rows(table=f"{readings}_compact"):
+        return sorted(r.pi_id for r in spark.table(table).select(*READING_COLUMNS).collect())
+
+    def compact(**how):
+        return compaction.compact(spark, readings, **how)
 
     land(0)
-    columns = spark.sql(f"DESCRIBE {readings}").collect()
-    before, after = compaction.compact(spark, readings)
-    assert before > after == 1 and rows() == ["pi-0", "pi-1", "pi-2"]
-    assert compaction.compact(spark, readings) == (1, 1)
+    # The newest batch waits while its stream may write it again.
+    assert compact() == (3, 2) and rows() == ["pi-0", "pi-1", "pi-2"]
+    assert compact() == (2, 2)
     land(3)
     assert rows() == [f"pi-{i}" for i in range(6)]
 
-    # Broken off after the ledger was written: nothing lost, and the next run completes it.
-    switch = compaction.use_merged_files
-    calls = []
-
+    # Broken off after the merged files were written: nothing changes, and the next run completes it.
     def break_off(*args):
-        calls.append(args)
-        if len(calls) == 2:
-            raise RuntimeError("lost")
-        switch(*args)
-
-    monkeypatch.setattr(compaction, "use_merged_files", break_off)
-    try:
-        compaction.compact(spark, readings)
-    except RuntimeError:
-        pass
-    monkeypatch.undo()
-    assert len(calls) == 2 and rows() == [f"pi-{i}" for i in range(6)]
-    assert compaction.compact(spark, readings) == (1, 1) and rows() == [f"pi-{i}" for i in range(6)]
-
-    # A table made anew over the files, as in a later session, finds the same rows.
-    spark.sql(f"DROP TABLE {readings}")
-    drain()
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(compaction, "show_compact", break_off)
+        with pytest.raises(RuntimeError):
+            compact(running=False)
     assert rows() == [f"pi-{i}" for i in range(6)]
-    assert spark.sql(f"DESCRIBE {readings}").collect() == columns
+    assert compact(running=False) == (2, 2) and rows() == [f"pi-{i}" for i in range(6)]
+
+    # A second stream over the same messages: its files are merged apart from those of the first.
+    drain("other")
+    assert compact(running=False) == (8, 3) and rows() == sorted(2 * [f"pi-{i}" for i in range(6)])
+    assert rows(readings) == rows()
+
+    # Tables made anew over the files, as in a later session, find the same rows.
+    columns = spark.sql(f"DESCRIBE {readings}_compact").collect()
+    assert columns == spark.sql(f"DESCRIBE {readings}").collect()[: len(columns)]
+    for name in (readings, f"{readings}_merged"):
+        spark.sql(f"DROP TABLE {name}")
+    drain()
+    assert compact(running=False) == (12, 2) and rows() == rows(readings) == sorted(2 * [f"pi-{i}" for i in range(6)])
