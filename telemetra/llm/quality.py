@@ -7,6 +7,7 @@ sample does not know make a text unlike all of it.
 """
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,8 @@ WORD_WEIGHT = 1.5
 SAMPLE_ROWS = 4000
 NEIGHBOURS = 15
 HOLD_OUT = 5
+#: Rows worked on at a time, so that what is computed on the way stays small.
+BLOCK = 512
 
 _CLASSES = bytes(
     ord("A") if 65 <= byte <= 90 else ord("9") if 48 <= byte <= 57 else ord("a") if 97 <= byte <= 122 or byte >= 128 else byte
@@ -80,14 +83,16 @@ class Neighbours:
 
     @classmethod
     def of(cls, known: dict[bytes, int], rows: np.ndarray, labels: np.ndarray) -> "Neighbours":
+        """Learn from the features of labelled texts. These are weighted in
+        place, so that the driver holds them only once."""
         rarity = np.log((1 + len(rows)) / (1 + (rows[:, :TERMS] > 0).sum(axis=0))).astype(np.float32) + 1
-        weighted = _weighted(rows, rarity)
-        _, axes = np.linalg.eigh(weighted.T @ weighted)
-        axes = np.ascontiguousarray(axes[:, -AXES:], np.float32)
-        model = cls(known, rarity, axes, weighted @ axes, labels.astype(np.float32), 1.0)
+        for at in range(0, len(rows), BLOCK):
+            rows[at : at + BLOCK] = _weighted(rows[at : at + BLOCK], rarity)
+        axes = main_axes(rows.T @ rows, AXES).astype(np.float32)
+        model = cls(known, rarity, axes, rows @ axes, labels.astype(np.float32), 1.0)
         if len(rows) > 1:
             # Each labelled text is its own nearest neighbour, which does not count.
-            parts = [model.nearest(model.vectors[at : at + 512], 1)[1].mean(axis=1) for at in range(0, len(rows), 512)]
+            parts = [model.nearest(model.vectors[at : at + BLOCK], 1)[1].mean(axis=1) for at in range(0, len(rows), BLOCK)]
             model.usual = max(float(np.quantile(np.concatenate(parts), 0.25)), 1e-6)
         return model
 
@@ -113,6 +118,28 @@ class Neighbours:
         return np.clip(votes * np.where(rows.any(axis=1), unlike, 1), 0, 1)
 
 
+def main_axes(products: np.ndarray, count: int) -> np.ndarray:
+    """The eigenvectors of the ``count`` largest eigenvalues of a symmetric
+    matrix without negative ones, as columns.
+
+    Twice as many directions are multiplied by the matrix until those wanted
+    stay as they are. Working out all eigenvectors would take several times the
+    memory of the matrix.
+    """
+    products = products.astype(np.float64)
+    basis = np.random.default_rng(0).standard_normal((len(products), min(2 * count, len(products))))
+    for _ in range(100):
+        basis, _ = np.linalg.qr(basis)
+        moved = products @ basis
+        values, turn = np.linalg.eigh(basis.T @ moved)
+        values, turn = values[-count:], turn[:, -count:]
+        axes = basis @ turn
+        if np.linalg.norm(moved @ turn - axes * values, axis=0).max() <= 1e-10 * values[-1]:
+            break
+        basis = moved
+    return axes
+
+
 def _weighted(rows: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """Vectors of length 1 if all words are known. Unknown words lie on axes of
     their own, which no other text shares, and so only make them shorter."""
@@ -145,11 +172,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row.tobytes() for row in features(utf8(batch.column("text")), known)]
+            rows = [zlib.compress(row.tobytes(), 1) for row in features(utf8(batch.column("text")), known)]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], ["label", "features"])
 
-    rows = sorted(texts.mapInArrow(counted, "label int, features binary").collect())
-    values = np.frombuffer(b"".join(bytes(row.features) for row in rows), np.float32).reshape(len(rows), TERMS + WORDS)
+    rows = texts.mapInArrow(counted, "label int, features binary").collect()
+    rows.sort(key=lambda row: (row.label, zlib.decompress(row.features)))
+    values = np.empty((len(rows), TERMS + WORDS), np.float32)
+    for at, row in enumerate(rows):
+        values[at] = np.frombuffer(zlib.decompress(row.features), np.float32)
     return Neighbours.of(known, values, np.array([row.label for row in rows]))
 
 

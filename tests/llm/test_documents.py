@@ -1,6 +1,7 @@
 """Corpus operators on small texts, against plain Python statements of their rules."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -196,6 +197,30 @@ def test_quality_on_held_out_texts(spark, mid_dir, docs, none):
     assert quality.score_quality(none, model).count() == 0
 
 
+def test_quality_model_takes_little_memory_beside_its_sample():
+    rng = np.random.default_rng(3)
+    shape = (quality.SAMPLE_ROWS, quality.TERMS + quality.WORDS)
+    rows = (rng.random(shape, np.float32) < 0.995 ** np.arange(shape[1])).astype(np.float32)
+    labels = rng.integers(0, 2, len(rows))
+    tracemalloc.start()
+    try:
+        model = quality.Neighbours.of({}, rows, labels)
+        _, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model.vectors.shape == (len(rows), quality.AXES)
+    assert most < 2.5 * rows.nbytes
+
+
+def test_main_axes_are_those_of_the_largest_eigenvalues():
+    rng = np.random.default_rng(4)
+    rows = rng.standard_normal((300, 80)) * 0.9 ** np.arange(80)
+    products = rows.T @ rows
+    axes, (_, expected) = quality.main_axes(products, 10), np.linalg.eigh(products)
+    assert np.abs(axes.T @ expected[:, -10:]) == pytest.approx(np.eye(10), abs=1e-6)
+    assert not np.isnan(quality.main_axes(np.zeros((5, 5)), 10)).any()
+
+
 def test_texts_of_random_letters_score_lower(spark, mid_dir):
     documents = spark.read.parquet(f"{mid_dir}/documents.parquet").where("doc_id < 400").select("doc_id", "text")
     rng = random.Random(6)
