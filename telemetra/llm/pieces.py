@@ -47,7 +47,7 @@ class PieceModel:
         for byte, i in enumerate(self.bytes):
             self.texts[i] = bytes([byte])
         self.edges = lru_cache(None)(self._edges)
-        self.follows = lru_cache(500_000)(self._follows)
+        self.follows = lru_cache(250_000)(self._follows)
         self.words: dict[str, bytes] = {}
 
     def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
@@ -165,7 +165,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text") -
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(proto.value)
-        for batch in slices(batches, "text", 4_000_000):
+        for batch in slices(batches, "text", 1_000_000):
             ids = model.encode(utf8(batch.column("text")))
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: Distinct words a task remembers before it starts over.
-CACHE_WORDS = 300_000
+#: Distinct words remembered before starting over. Python workers keep them from
+#: one stage to the next, so each such memory has to be small.
+CACHE_WORDS = 50_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 

@@ -5,11 +5,12 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from telemetra.llm import benchmarks, components, fingerprints, lines, perplexity, quality, similar
+from telemetra.llm import benchmarks, components, fingerprints, lines, perplexity, quality, similar, text
 
 SCHEMA = "doc_id long, text string, score string, n_lines string, document string, leaks string, row string"
 
@@ -131,6 +132,30 @@ def test_texts_with_many_copies_keep_their_lines(spark):
     assert found == {i: rows[i].removesuffix("\nAll rights reserved") for i in (0, 12, *range(24, 37))}
 
 
+def test_shortening_texts_takes_little_memory_beside_their_batch():
+    texts = ["\n".join(f"line {i} of {at}" for i in range(1000)) for at in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"document": range(2000), "text": texts, "shared": [[1]] * 2000})
+    tracemalloc.start()
+    try:
+        counts = [part.column("n_lines").to_pylist() for part in lines._reassembled(iter([batch]), False)]
+        _, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(counts, []) == [1000] * 2000
+    assert most < batch.column("text").nbytes
+
+
+def test_remembered_words_take_little_memory():
+    remembered = text.Remembered(len)
+    tracemalloc.start()
+    try:
+        assert sum(remembered[b"%d" % i] for i in range(100_000, 400_000)) == 6 * 300_000
+        now, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert now < 10_000_000
+
+
 def test_fingerprints(docs, texts):
     other = docs.select((F.col("doc_id") + 7).alias("doc_id"), F.col("text").alias("other"))
     a, b = fingerprints.fingerprint(F.col("text")), fingerprints.fingerprint(F.col("other"))
